@@ -1,0 +1,67 @@
+"""The performance of agents, levels and teams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.operators import agents
+from desklens.plans import reports
+from desklens.sources.scratch import materialize
+from desklens.sources.warehouse import Warehouse
+
+
+def agent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's resolved volume and mean weekly KPIs, the most satisfying first."""
+    return agents.agent_summary(_agent_totals(spark, data_dir))
+
+
+def top_agents_csat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten agents with the highest satisfaction."""
+    return agents.top_agents_csat(_agent_totals(spark, data_dir))
+
+
+def agent_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's quadrant of satisfaction against breach rate."""
+    return agents.agent_matrix(materialize(_agent_totals(spark, data_dir)))
+
+
+def level_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junior, mid and senior agents compared on their weekly KPIs."""
+    return agents.level_performance(SupportData(spark, data_dir).agent_weeks())
+
+
+def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams compared on their agents' weekly KPIs."""
+    return agents.team_performance(SupportData(spark, data_dir).agent_weeks())
+
+
+def weekly_team_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's resolved volume, satisfaction and breach rate week by week."""
+    return agents.weekly_team_trend(SupportData(spark, data_dir).agent_weeks())
+
+
+def pivot_csat_week_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Satisfaction as a week by team grid."""
+    return agents.pivot_week_team(weekly_team_trend(spark, data_dir), "avg_csat")
+
+
+def pivot_breach_week_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate as a week by team grid."""
+    return agents.pivot_week_team(weekly_team_trend(spark, data_dir), "breach_rate")
+
+
+def tenure_vs_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SLA performance by the agent's level and years of tenure at ticket time."""
+    data = SupportData(spark, data_dir)
+    return agents.tenure_vs_sla(data.ticket_facts(), data.staged("agents"))
+
+
+def agent_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight agent tables and return the key findings."""
+    weekly = SupportData(spark, data_dir).agent_weeks()
+    return reports.agent_report(weekly, Warehouse.scratch(spark))
+
+
+def _agent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agents.agent_totals(SupportData(spark, data_dir).agent_weeks())

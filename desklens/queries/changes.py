@@ -1,0 +1,53 @@
+"""Team history over time, and the change feeds of teams and tickets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.operators import team_history
+from desklens.plans import merges
+from desklens.sources.warehouse import Warehouse
+
+
+def tickets_team_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket with the team that its agent was in when it was opened."""
+    data = SupportData(spark, data_dir)
+    agents, history = data.staged("agents"), data.staged("agent_team_history")
+    return team_history.tickets_team_asof(data.ticket_facts(), agents, history)
+
+
+def team_breach_current_vs_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's volume and breach rate by its members today and by its members at the time."""
+    data = SupportData(spark, data_dir)
+    agents, history = data.staged("agents"), data.staged("agent_team_history")
+    return team_history.team_breach_current_vs_asof(data.ticket_facts(), agents, history)
+
+
+def scd2_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported team moves as type 2 validity periods."""
+    return team_history.periods_from_changes(SupportData(spark, data_dir).staged("team_changes"))
+
+
+def scd2_merge_team_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the team history, merge the reported moves into it, and return it."""
+    data, warehouse = SupportData(spark, data_dir), Warehouse.scratch(spark)
+    merges.store_team_history(data.staged("agent_team_history"), warehouse)
+    return merges.merge_team_changes(data.landing.read("team_changes"), warehouse)
+
+
+def tickets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tickets, merge the change feed into them, and return those that survive."""
+    data, warehouse = SupportData(spark, data_dir), Warehouse.scratch(spark)
+    merges.store_tickets(data.staged("tickets"), warehouse)
+    return merges.merge_ticket_updates(data.staged("ticket_updates"), warehouse)
+
+
+def agent_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weekly agent KPIs, then recompute only the weeks that the change feed touches."""
+    data, warehouse = SupportData(spark, data_dir), Warehouse.scratch(spark)
+    agents = data.current_agents()
+    merges.store_tickets(data.staged("tickets"), warehouse)
+    merges.refresh_agent_performance(agents, warehouse)
+    merges.merge_ticket_updates(data.staged("ticket_updates"), warehouse)
+    return merges.refresh_agent_performance(agents, warehouse)

@@ -1,0 +1,30 @@
+"""How customers use support."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.operators import customers
+from desklens.queries import DEFAULT_AS_OF
+
+
+def customer_latest_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest category, latest satisfaction score and most common category."""
+    return customers.customer_latest_category(SupportData(spark, data_dir).staged("tickets"))
+
+
+def repeat_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each customer opens several tickets on one day."""
+    return customers.repeat_contact_rate(SupportData(spark, data_dir).ticket_facts())
+
+
+def mrr_by_health_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each plan's recurring revenue sits in each health tier."""
+    health = SupportData(spark, data_dir).customer_health(DEFAULT_AS_OF, corrected=True)
+    return customers.mrr_by_health_tier(health)
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers and agents per month, per year and overall."""
+    return customers.monthly_active_customers(SupportData(spark, data_dir).ticket_facts())

@@ -1,0 +1,61 @@
+"""The training set and the features that the models see."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.ml import category, examples, text
+from desklens.ml.escalation import EscalationFeatures
+from desklens.ml.split import with_split
+from desklens.sources.scratch import materialize
+
+
+def first_customer_comment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's first customer comment, which usually describes the problem."""
+    return examples.first_customer_comments(SupportData(spark, data_dir).staged("ticket_comments"))
+
+
+def ml_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets with their labels and first customer comment."""
+    return SupportData(spark, data_dir).examples()
+
+
+def training_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category counts, escalation rate and class imbalance of the training set."""
+    return examples.training_set_profile(SupportData(spark, data_dir).examples())
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each example's side of the two 80/20 splits, by category and by escalation."""
+    labels = SupportData(spark, data_dir).examples().select("ticket_id", "category", "is_escalated")
+    by_category = with_split(materialize(labels), "category", "category_split")
+    return with_split(by_category, "is_escalated", "escalation_split")
+
+
+def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and word pairs of each first customer comment, without stop words."""
+    data = SupportData(spark, data_dir)
+    documents = text.with_terms(data.examples(), data.stop_words())
+    return documents.select("ticket_id", "tokens", "bigrams")
+
+
+def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5,000 most frequent words and word pairs, with their inverse document frequencies."""
+    data = SupportData(spark, data_dir)
+    documents = text.with_terms(data.examples(), data.stop_words())
+    return text.select_vocabulary(documents, category.VOCABULARY)
+
+
+def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised TF-IDF weight of each vocabulary term in each first customer comment."""
+    data = SupportData(spark, data_dir)
+    comments = materialize(data.examples().select("ticket_id", "first_comment"))
+    return text.TfIdf.fit(comments, data.stop_words(), category.VOCABULARY).weights(comments)
+
+
+def escalation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The escalation model's inputs: four coded ticket fields and up to 500 text features."""
+    data = SupportData(spark, data_dir)
+    rows = materialize(data.examples())
+    return EscalationFeatures.fit(rows, data.stop_words()).table(rows)

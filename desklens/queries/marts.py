@@ -1,0 +1,73 @@
+"""The marts, singly and as whole builds."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.ml.store import ModelStore
+from desklens.operators import marts
+from desklens.plans import build, load, refresh
+from desklens.queries import DEFAULT_AS_OF
+from desklens.sources.landing import Landing
+from desklens.sources.warehouse import Warehouse
+
+
+def dim_agents(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The type 2 agent dimension: one row per agent and period in a team."""
+    data = SupportData(spark, data_dir)
+    rows = marts.dim_agents(data.staged("agents"), data.staged("agent_team_history"), as_of)
+    return _publish("dim_agents", rows)
+
+
+def fct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket with its agent, customer, calendar fields and SLA performance."""
+    return _publish("fct_tickets", SupportData(spark, data_dir).fct_tickets())
+
+
+def fct_agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, speed, satisfaction, breaches and escalations per agent and week."""
+    return _publish("fct_agent_performance", SupportData(spark, data_dir).agent_weeks())
+
+
+def fct_customer_health(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Customer health by the classic definition, which overcounts breaches."""
+    return _publish("fct_customer_health", SupportData(spark, data_dir).customer_health(as_of))
+
+
+def fct_customer_health_corrected(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Customer health with true breach counts and a tier for customers without tickets."""
+    rows = SupportData(spark, data_dir).customer_health(as_of, corrected=True)
+    return _publish("fct_customer_health_corrected", rows)
+
+
+def fct_ticket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed model score beside its ticket, with a route and a high-value alert."""
+    data, warehouse = SupportData(spark, data_dir), Warehouse.scratch(spark)
+    scored = build.publish_scores(data.landing.read("model_scores"), warehouse)
+    return build.build_score_mart(scored, data.fct_tickets(), warehouse)
+
+
+def build_support_marts(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build and check five views and four marts; one row per model with its size and failures."""
+    warehouse = Warehouse.scratch(spark)
+    raw_names = load.attach_landed_tables(Landing(spark, data_dir), warehouse)
+    return build.build_support_marts(raw_names, warehouse, as_of)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Load, build, train, score and build the score mart; one row per stored table."""
+    warehouse, store = Warehouse.scratch(spark), ModelStore.scratch(spark)
+    return refresh.full_refresh(Landing(spark, data_dir), warehouse, store, as_of)
+
+
+def _publish(name: str, rows: DataFrame) -> DataFrame:
+    return build.publish_mart(name, rows, Warehouse.scratch(rows.sparkSession))

@@ -1,0 +1,80 @@
+"""Data checks, and lists of the rows behind their failures."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.operators import audits, checks, scores
+from desklens.plans import build, quality
+from desklens.queries import DEFAULT_AS_OF
+from desklens.sources.warehouse import Warehouse
+
+
+def dq_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the 14 checks on the raw tables."""
+    return checks.evaluate(SupportData(spark, data_dir).raw_tables()).drop("layer")
+
+
+def dq_staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the 16 checks on the staging models."""
+    return checks.evaluate(SupportData(spark, data_dir).staging_models()).drop("layer")
+
+
+def dq_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the 17 checks on the five marts, as built and stored."""
+    warehouse = _with_marts(spark, SupportData(spark, data_dir))
+    return checks.evaluate(quality.stored_marts(warehouse)).drop("layer")
+
+
+def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of all 47 checks pass and fail, per layer and in total."""
+    data = SupportData(spark, data_dir)
+    return quality.run_suite(data.raw_tables(), _with_marts(spark, data))
+
+
+def dq_null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that fail a not-null check."""
+    return audits.null_key_rows(SupportData(spark, data_dir).raw_tables())
+
+
+def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key values that occur more than once in a raw table."""
+    return audits.duplicate_keys(SupportData(spark, data_dir).raw_tables())
+
+
+def dq_unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged labels outside their accepted lists, with their frequencies."""
+    return audits.unaccepted_values(SupportData(spark, data_dir).staging_models())
+
+
+def dq_unreadable_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and list the dates and times that staging cannot read."""
+    raw = SupportData(spark, data_dir).raw_tables()
+    return quality.quarantine_unreadable_times(raw, Warehouse.scratch(spark))
+
+
+def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown agents, customers and tickets that other rows refer to."""
+    data = SupportData(spark, data_dir)
+    model_scores = data.landing.read("model_scores")
+    return audits.orphan_references({**data.raw_tables(), "model_scores": model_scores})
+
+
+def dq_team_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's count of current periods, gaps and overlaps, and whether its history is sound."""
+    data = SupportData(spark, data_dir)
+    return audits.team_history_integrity(data.staged("agents"), data.staged("agent_team_history"))
+
+
+def sla_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets whose stored target, hours or breach flag disagree with priority and times."""
+    return audits.sla_field_audit(SupportData(spark, data_dir).landing.read("tickets"))
+
+
+def _with_marts(spark: SparkSession, data: SupportData) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    build.publish_support_marts(data.staging_models(), warehouse, DEFAULT_AS_OF)
+    score_mart = scores.fct_ticket_scores(data.scores(), warehouse.read("marts", "fct_tickets"))
+    build.publish_mart("fct_ticket_scores", score_mart, warehouse)
+    return warehouse

@@ -1,0 +1,71 @@
+"""Publishing, judging and acting on the landed model scores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.operators import evaluation, scores
+from desklens.plans import build
+from desklens.sources.landing import Landing
+from desklens.sources.warehouse import Warehouse
+
+
+def publish_ticket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model outputs with their decisions and risk tiers as the score table."""
+    outputs = Landing(spark, data_dir).read("model_scores")
+    return build.publish_scores(outputs, Warehouse.scratch(spark)).read()
+
+
+def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of scored tickets in each escalation risk tier."""
+    return scores.risk_tier_counts(SupportData(spark, data_dir).scores())
+
+
+def category_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the category predictions, per class and overall."""
+    return evaluation.classification_report(evaluation.confusion_counts(_judged(spark, data_dir)))
+
+
+def category_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories the predictions take for which."""
+    return evaluation.confusion_matrix(evaluation.confusion_counts(_judged(spark, data_dir)))
+
+
+def escalation_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix, precision, recall and F1 of the escalation scores at 0.5."""
+    return evaluation.escalation_report(_judged(spark, data_dir))
+
+
+def escalation_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ROC-AUC of the escalation probabilities."""
+    return evaluation.roc_auc(evaluation.roc_counts(_judged(spark, data_dir)))
+
+
+def escalation_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of the escalation probabilities, one point per distinct value."""
+    return evaluation.roc_curve(evaluation.roc_counts(_judged(spark, data_dir)))
+
+
+def escalation_threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert thresholds that catch 80, 90, 95 and 99% of escalations, and their precision."""
+    return evaluation.thresholds_for_recall(evaluation.roc_counts(_judged(spark, data_dir)))
+
+
+def high_value_at_risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work queue per team of valuable customers' open tickets that are likely to escalate."""
+    data = SupportData(spark, data_dir)
+    tickets, customers = data.staged("tickets"), data.staged("customers")
+    return scores.high_value_at_risk_queue(data.scores(), tickets, customers)
+
+
+def routing_recommendation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended team against handling team, and how those tickets fared."""
+    data = SupportData(spark, data_dir)
+    tickets, agents = data.staged("tickets"), data.current_agents()
+    return scores.routing_recommendation_audit(data.scores(), tickets, agents)
+
+
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = SupportData(spark, data_dir)
+    return scores.with_outcomes(data.scores(), data.staged("tickets"))

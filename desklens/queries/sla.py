@@ -1,0 +1,73 @@
+"""SLA breaches and their effect on satisfaction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.data import SupportData
+from desklens.operators import satisfaction, sla
+from desklens.plans import reports
+from desklens.sources.warehouse import Warehouse
+
+
+def sla_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, speed and breaches by priority, target and SLA bucket."""
+    return sla.sla_overview(SupportData(spark, data_dir).ticket_facts())
+
+
+def breach_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate, response time and volume per priority, most urgent first."""
+    return sla.breach_by_priority(SupportData(spark, data_dir).ticket_facts())
+
+
+def breach_by_team_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate and satisfaction of each team on each channel."""
+    data = SupportData(spark, data_dir)
+    return sla.breach_by_team_channel(data.ticket_facts(), data.current_agents())
+
+
+def pivot_breach_team_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rates as a team by channel grid, for a heat map."""
+    return sla.pivot_breach_team_channel(breach_by_team_channel(spark, data_dir))
+
+
+def team_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's breach rate and satisfaction with every channel weighing the same."""
+    return sla.team_mean_rates(breach_by_team_channel(spark, data_dir))
+
+
+def sla_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, breach rate, response time and satisfaction month by month."""
+    return sla.sla_trend_monthly(SupportData(spark, data_dir).ticket_facts())
+
+
+def team_volume_vs_breach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a team breaches more in its busy weeks."""
+    data = SupportData(spark, data_dir)
+    return sla.team_volume_vs_breach(data.ticket_facts(), data.current_agents())
+
+
+def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of first response time per month and priority."""
+    return sla.response_time_percentiles(SupportData(spark, data_dir).ticket_facts())
+
+
+def csat_by_priority_breach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean satisfaction within and outside the SLA for each priority."""
+    return satisfaction.csat_by_priority_breach(SupportData(spark, data_dir).ticket_facts())
+
+
+def csat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Satisfaction scores of breached and unbreached tickets, in 20 bins each."""
+    return satisfaction.csat_histogram(SupportData(spark, data_dir).ticket_facts())
+
+
+def csat_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A two-sample t-test of whether a breach changes satisfaction."""
+    return satisfaction.csat_ttest(SupportData(spark, data_dir).ticket_facts())
+
+
+def sla_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine SLA tables and return the headline figures."""
+    data = SupportData(spark, data_dir)
+    return reports.sla_report(data.ticket_facts(), data.current_agents(), Warehouse.scratch(spark))

@@ -1,0 +1,47 @@
+"""What each query computes, stated a second time in plain DuckDB SQL for the tests.
+
+``<name>.sql`` is one SELECT over the landed tables. It may build on other files, which its
+``-- uses:`` line names; they are put in front of it as common table expressions. A ``$name(x)``
+stands for one of the small formulas below, applied to a column.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+_FILES = resources.files(__name__)
+
+_FORMULAS = {
+    "instant": (
+        r"CASE WHEN regexp_full_match({0}, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{{1,6}})?"
+        r"(Z|[+-]\d\d:\d\d)?') THEN "
+        r"try_cast(regexp_replace({0}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) - "
+        r"coalesce(try_cast(ltrim(regexp_extract({0}, '[+-]\d\d:\d\d$'), '+') || ':00' "
+        r"AS INTERVAL), INTERVAL 0 HOUR) END"
+    ),
+    "date": r"CASE WHEN regexp_full_match({0}, '\d{{4}}-\d\d-\d\d') THEN try_cast({0} AS DATE) END",
+    "number": "CASE WHEN NOT isnan({0}) THEN {0} END",
+}
+
+
+def names() -> list[str]:
+    """The queries, and the building blocks of queries, that have SQL."""
+    files = (entry.name for entry in _FILES.iterdir())
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """The SQL of a query as one self-contained statement."""
+    texts = _with_inputs(name, {})
+    tables = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in texts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def _with_inputs(name: str, texts: dict[str, str]) -> dict[str, str]:
+    text = (_FILES / f"{name}.sql").read_text(encoding="utf-8")
+    for used in " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE)).split():
+        if used not in texts:
+            _with_inputs(used, texts)
+    texts[name] = re.sub(r"\$(\w+)\((\w+)\)", lambda m: _FORMULAS[m[1]].format(m[2]), text)
+    return texts

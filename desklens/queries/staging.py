@@ -1,0 +1,46 @@
+"""The raw layer and the staging views."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from desklens.plans import build, load
+from desklens.sources.landing import Landing
+from desklens.sources.warehouse import Warehouse
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five exports, and list each stored column with its type, rows and nulls."""
+    stored = load.load_raw_tables(Landing(spark, data_dir), Warehouse.scratch(spark))
+    return load.describe_columns(stored)
+
+
+def stg_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents with a typed hire date and creation time."""
+    return _staging_view(spark, data_dir, "agents")
+
+
+def stg_agent_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team assignment periods with typed dates."""
+    return _staging_view(spark, data_dir, "agent_team_history")
+
+
+def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer accounts with a typed creation time."""
+    return _staging_view(spark, data_dir, "customers")
+
+
+def stg_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets with three typed times and an SLA target in whole hours."""
+    return _staging_view(spark, data_dir, "tickets")
+
+
+def stg_ticket_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments with a typed creation time, repeated deliveries included."""
+    return _staging_view(spark, data_dir, "ticket_comments")
+
+
+def _staging_view(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    raw_names = load.attach_landed_tables(Landing(spark, data_dir), warehouse, (table,))
+    return build.publish_staging_view(table, raw_names[table], warehouse)

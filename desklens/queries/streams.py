@@ -1,0 +1,60 @@
+"""Each stream run until it has worked off the landed files, and the live table it leaves."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from desklens.data import SupportData
+from desklens.ml.store import ModelStore
+from desklens.plans import training
+from desklens.sources.landing import Landing
+from desklens.sources.warehouse import Warehouse
+from desklens.streaming import comments, tickets
+
+
+def stream_comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment with a ticket and a readable time, typed and stored exactly once."""
+    stored = _drain(spark, data_dir, comments.ingest_comments, comments.COMMENTS)
+    return stored.drop("comment_month")
+
+
+def stream_first_customer_comment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's first customer comment, kept current as comments arrive out of order."""
+    return _drain(spark, data_dir, comments.track_first_comments, comments.FIRST_COMMENTS)
+
+
+def stream_ticket_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the category model, then route each ticket as its first comment arrives."""
+    store = ModelStore.scratch(spark)
+    store.save(training.train_category(*SupportData(spark, data_dir).training_inputs()).model)
+    return _drain(spark, data_dir, partial(comments.route_tickets, store=store), comments.ROUTES)
+
+
+def stream_ticket_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live state of every ticket in the change feed, deleted ones included."""
+    return _drain(spark, data_dir, tickets.track_ticket_state, tickets.TICKET_STATE)
+
+
+def stream_sla_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, breaches and response time per priority, kept current as tickets arrive."""
+    return _drain(spark, data_dir, tickets.monitor_sla, tickets.SLA_DAILY)
+
+
+def stream_customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's health tier, kept current as tickets arrive."""
+    return _drain(spark, data_dir, tickets.track_customer_health, tickets.CUSTOMER_HEALTH)
+
+
+def _drain(
+    spark: SparkSession,
+    data_dir: str,
+    start_stream: Callable[[Landing, Warehouse], StreamingQuery],
+    table: str,
+) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    start_stream(Landing(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.read("live", table)

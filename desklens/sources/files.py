@@ -42,6 +42,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def size(self) -> int:
+        """The bytes of this file or of all files in this folder; 0 if there is nothing here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def fingerprint(self) -> list[int]:
         """File count, bytes and modification time, which change with a new delivery."""
         file_system, path = self._resolve()
