@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from desklens.ml.examples import training_set
+from desklens.ml.examples import example_labels, training_set
 from desklens.ml.text import stop_word_list
 from desklens.operators import marts
 from desklens.operators.scores import ticket_ml_scores
 from desklens.operators.staging import stage, staging_name
+from desklens.operators.team_history import team_timeline
 from desklens.sources.landing import Landing
 from desklens.sources.schemas import RAW_TABLES
 from desklens.sources.scratch import materialize
@@ -39,6 +40,10 @@ class SupportData:
         """Name, level and current team of each agent."""
         return marts.current_agents(self.staged("agents"), self.staged("agent_team_history"))
 
+    def team_timeline(self) -> DataFrame:
+        """The team that each agent was in at any time."""
+        return team_timeline(self.staged("agents"), self.staged("agent_team_history"))
+
     def ticket_facts(self) -> DataFrame:
         """Tickets with their calendar and SLA fields."""
         return marts.ticket_facts(self.staged("tickets"))
@@ -65,6 +70,10 @@ class SupportData:
         """Tickets with their first customer comment."""
         return training_set(self.staged("tickets"), self.staged("ticket_comments"))
 
+    def example_labels(self) -> DataFrame:
+        """The same tickets as ``examples``, without the comments."""
+        return example_labels(self.staged("tickets"), self.staged("ticket_comments"))
+
     def stop_words(self) -> list[str]:
         """The words that text features leave out."""
         return stop_word_list(self.landing.read("stop_words"))

@@ -5,18 +5,23 @@ catalog views, and a view is stored as text. DataFrame code uses the same text v
 """
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?"
+_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 def instant_sql(column: str) -> str:
     """ISO time text as an instant: no zone means UTC, and unreadable text gives null.
 
-    The pattern keeps out what Spark's lenient cast would guess at, such as a bare year or a bare
-    time of day. Appending ``Z`` keeps the session time zone out of the result.
+    The patterns keep out what Spark's lenient cast would guess at, such as a bare year or a bare
+    time of day. Text without a zone is counted from the epoch rather than cast, which keeps the
+    session time zone out of the result.
     """
-    has_zone = f"endswith({column}, 'Z') OR substr({column}, -6, 1) IN ('+', '-')"
-    zoned = f"IF({has_zone}, {column}, concat({column}, 'Z'))"
-    return rf"IF({column} RLIKE r'^{_TIME}\z', try_cast({zoned} AS TIMESTAMP), NULL)"
+    since_epoch = f"try_cast({column} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
+    as_utc = f"timestamp_seconds(CAST({since_epoch} AS DECIMAL(18, 6)))"
+    return (
+        rf"CASE WHEN {column} RLIKE r'^{_TIME}\z' THEN {as_utc} "
+        rf"WHEN {column} RLIKE r'^{_TIME}{_ZONE}\z' THEN try_cast({column} AS TIMESTAMP_LTZ) END"
+    )
 
 
 def date_sql(column: str) -> str:
@@ -31,4 +36,4 @@ def number_sql(column: str) -> str:
 
 def whole_number_sql(column: str) -> str:
     """A double rounded half away from zero to a bigint; a plain cast would truncate it."""
-    return f"try_cast(round({number_sql(column)}) AS BIGINT)"
+    return f"try_cast({column} + signum({column}) / 2 AS BIGINT)"

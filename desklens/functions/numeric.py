@@ -10,8 +10,12 @@ TOLERANCE = 1e-9
 
 
 def rounded(value: Column, decimals: int) -> Column:
-    """Round half away from zero, so that 2.675 and 2.6749999999999998 both give 2.68."""
-    return F.round(value + F.signum(value) * TOLERANCE, decimals)
+    """Round half away from zero, so that 2.675 and 2.6749999999999998 both give 2.68.
+
+    Unlike ``round``, this builds no decimal object per row. Adding 0 turns -0.0 into 0.0.
+    """
+    scale = 10.0**decimals
+    return F.rint((value + F.signum(value) * TOLERANCE) * scale) / scale + 0.0
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -5,21 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.ml.fitting import SCORE_DECIMALS, TicketModel, for_many_passes
+from desklens.ml.regression import fit_regression
 from desklens.ml.text import TfIdf, VocabularyRule
 from desklens.operators.bounded import collect_small, literal_rows
 
 VOCABULARY = VocabularyRule(size=5000, min_documents=2)
-MAX_ITERATIONS = 1000
-
-# Weight of the summed log loss against half the sum of squared coefficients.
-INVERSE_PENALTY = 1.0
 
 _MAX_CATEGORIES = 1000
 _ROWS_PER_TASK = range(10_000, 1_000_000)
@@ -71,7 +67,8 @@ def top_terms(coefficients: DataFrame, count: int = 15) -> DataFrame:
     """The ``count`` terms of ``fit_coefficients`` that speak most for each category."""
     strongest = Window.partitionBy("category").orderBy(F.desc("coefficient"), "term")
     rank = F.row_number().over(strongest).alias("rank")
-    return coefficients.select("category", rank, "term", "coefficient").where(F.col("rank") <= count)
+    ranked = coefficients.select("category", rank, "term", "coefficient")
+    return ranked.where(F.col("rank") <= count)
 
 
 def _category_sizes(examples: DataFrame) -> dict[str, int]:
@@ -84,13 +81,7 @@ def _fit(examples: DataFrame, text: TfIdf, sizes: Mapping[str, int]) -> Category
     text_stages = text.stages()
     indexer = StringIndexerModel.from_labels(categories, "category", "label")
     vectors = PipelineModel([*text_stages, indexer]).transform(examples.dropna(subset="category"))
-    regression = LogisticRegression(
-        featuresCol="tfidf",
-        family="multinomial",
-        maxIter=MAX_ITERATIONS,
-        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-        regParam=1 / (INVERSE_PENALTY * count),
-        standardization=False,
-    ).fit(for_many_passes(vectors.select("tfidf", "label"), count, _ROWS_PER_TASK))
+    laid_out = for_many_passes(vectors.select("ticket_id", "tfidf", "label"), count, _ROWS_PER_TASK)
+    regression = fit_regression(laid_out, count)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     return CategoryModel(PipelineModel([*text_stages, regression, naming]), text.terms)

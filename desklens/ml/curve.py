@@ -21,6 +21,8 @@ from desklens.operators.evaluation import roc_auc, roc_counts
 # Boosting ends once this many trees in a row have brought no better ROC-AUC.
 PATIENCE = 20
 
+_CURVE = "boosting_round int, validation_auc double, is_best boolean"
+
 
 @dataclass(frozen=True)
 class TrainingCurve:
@@ -33,7 +35,7 @@ class TrainingCurve:
         """One row per tree, with the first greatest ROC-AUC marked."""
         best = _best_count(self.aucs)
         rows = ((number, auc, number == best) for number, auc in enumerate(self.aucs, start=1))
-        return literal_rows(spark, rows, "boosting_round int, validation_auc double, is_best boolean")
+        return literal_rows(spark, rows, _CURVE)
 
 
 def boost_until_auc_stalls(
@@ -91,11 +93,11 @@ def first_trees(
     spark: SparkSession, trees: GBTClassificationModel, count: int
 ) -> GBTClassificationModel:
     """The ensemble of the first ``count`` trees, through a constructor that only the JVM has."""
-    whole, jvm = trees._java_obj, spark._jvm
-    shortened = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+    whole = trees._java_obj
+    shortened = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
         trees.uid,
-        jvm.java.util.Arrays.copyOf(whole.trees(), count),
-        jvm.java.util.Arrays.copyOf(whole.treeWeights(), count),
+        whole.trees()[:count],
+        whole.treeWeights()[:count],
         trees.numFeatures,
         trees.numClasses,
     )

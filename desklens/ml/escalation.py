@@ -158,6 +158,7 @@ class TrainingRows:
             PipelineModel(stages)
             .transform(rows)
             .select(
+                "ticket_id",
                 "features",
                 F.col("is_escalated").cast("double").alias("label"),
                 F.when(F.col("is_escalated"), positive_weight).otherwise(1.0).alias("weight"),

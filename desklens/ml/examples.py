@@ -39,6 +39,12 @@ def training_set(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     return tickets.select(*_TICKET_COLUMNS).join(bodies, "ticket_id")
 
 
+def example_labels(tickets: DataFrame, comments: DataFrame) -> DataFrame:
+    """``training_set`` without the text, which is emptied before it would be shuffled."""
+    emptied = comments.withColumn("body", F.when(F.col("body").isNotNull(), ""))
+    return training_set(tickets, emptied).drop("first_comment")
+
+
 def training_set_profile(examples: DataFrame) -> DataFrame:
     """Size, escalation rate and class imbalance of each category and of the whole set."""
     counts = examples.rollup("category").agg(

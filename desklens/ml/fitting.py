@@ -31,12 +31,15 @@ class TicketModel:
 
 
 def for_many_passes(rows: DataFrame, count: int, rows_per_task: range) -> DataFrame:
-    """Spread ``count`` feature rows evenly and checkpoint them for an iterative fit.
+    """Spread ``count`` feature rows evenly by ticket and checkpoint them for an iterative fit.
 
     Each pass waits for its slowest task and pays for every task it starts, so all cores are used
     only if each gets a worthwhile share. The checkpoint keeps the text stages out of every task's
-    closure, and lets a lost executor's rows be read back rather than derived again.
+    closure, and lets a lost executor's rows be read back rather than derived again. Sorting makes
+    the fit independent of how the input was laid out.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(count / rows_per_task.start))
-    return freeze(rows.repartition(max(worthwhile, math.ceil(count / rows_per_task.stop))))
+    tasks = max(worthwhile, math.ceil(count / rows_per_task.stop))
+    spread = rows.repartition(tasks, "ticket_id").sortWithinPartitions("ticket_id")
+    return freeze(spread.drop("ticket_id"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from desklens.operators.bounded import broadcast_if_small
+from desklens.operators.joins import broadcast_if_small, look_up
+from desklens.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
@@ -31,9 +32,10 @@ def with_split(
     ticket = F.col("ticket_id")
     draw = F.struct(F.xxhash64(F.lit(seed), F.lit(label), ticket).alias("hash"), ticket)
     draws = examples.where(F.col(label).isNotNull()).select(label, draw.alias("draw"))
-    cutoffs = broadcast_if_small(_last_test_draws(draws, label, test_share))
+    cutoffs = materialize(_last_test_draws(draws, label, test_share))
     split = F.when(draw <= F.col("last_test_draw"), TEST).when(F.col(label).isNotNull(), TRAIN)
-    return examples.join(cutoffs, label, "left").select(*examples.columns, split.alias(output))
+    judged = look_up(examples, cutoffs, label, spread_by="ticket_id")
+    return judged.select(*examples.columns, split.alias(output))
 
 
 def _last_test_draws(draws: DataFrame, label: str, test_share: float) -> DataFrame:
@@ -52,7 +54,7 @@ def _last_test_draws(draws: DataFrame, label: str, test_share: float) -> DataFra
         .where(F.col("still_needed").between(1, F.col("count")))
     )
     return (
-        banded.join(broadcast_if_small(last_bands), [label, "band"])
+        banded.join(broadcast_if_small(materialize(last_bands)), [label, "band"])
         .withColumn("position", F.row_number().over(in_class.orderBy("draw")))
         .where(F.col("position") == F.col("still_needed"))
         .select(label, F.col("draw").alias("last_test_draw"))

@@ -39,8 +39,8 @@ def agent_matrix(totals: DataFrame) -> DataFrame:
     The exact medians stay cheap because Spark counts per distinct value and both measures are
     rounded. ``totals`` is read twice and should be stored.
     """
-    rated = totals.select("agent_id", "agent_level", "total_resolved", "avg_csat", "avg_breach_rate")
-    rated = rated.dropna(subset=["avg_csat", "avg_breach_rate"])
+    axes = ["avg_csat", "avg_breach_rate"]
+    rated = totals.select("agent_id", "agent_level", "total_resolved", *axes).dropna(subset=axes)
     medians = F.struct(
         F.median("avg_csat").alias("median_csat"),
         F.median("avg_breach_rate").alias("median_breach_rate"),

@@ -5,7 +5,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,7 +109,7 @@ def team_history_integrity(agents: DataFrame, history: DataFrame) -> DataFrame:
     last_end = F.col("last_end")
     next_start = F.lead(start).over(Window.partitionBy("agent_id").orderBy(start.asc_nulls_last()))
 
-    def pairs(against_own_start: str, fault) -> Column:
+    def pairs(against_own_start: str, fault: Callable[[Column, Column], Column]) -> Column:
         def of_longest(following: Column) -> Column:
             return fault(last_end, following).eqNullSafe(True).cast("int")
 
@@ -161,7 +163,8 @@ def _failing_cells(table: str, rows: DataFrame, faults: Mapping[str, Column]) ->
         for column, fault in faults.items()
     ]
     return (
-        rows.select(F.col(id_column(table)).alias("row_id"), F.inline(F.array(cells)))
+        rows.where(reduce(or_, faults.values()))
+        .select(F.col(id_column(table)).alias("row_id"), F.inline(F.array(cells)))
         .where(F.col("column_name").isNotNull())
         .select(F.lit(table).alias("table_name"), "column_name", "row_id", "raw_value")
     )

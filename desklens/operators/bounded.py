@@ -1,4 +1,4 @@
-"""Size checks in front of everything that is broadcast or collected."""
+"""Moving small, bounded sets of rows between Python and Spark."""
 
 from __future__ import annotations
 
@@ -6,24 +6,15 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from desklens.sources.scratch import freeze
-
 # Narrow rows, such as labels or words, that may safely be held in one process.
 SMALL_ROWS = 100_000
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
-    """Compute a join side and mark it for broadcast if it is small; if not, Spark shuffles it."""
-    computed = freeze(rows)
-    return F.broadcast(computed) if computed.count() <= limit else computed
-
-
 def collect_small(rows: DataFrame, what: str, limit: int = SMALL_ROWS) -> list[Row]:
-    """Collect rows that become part of a model, refusing more than a model can hold."""
+    """Collect rows that become part of a model or a filter, refusing more than ``limit``."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
         raise ValueError(f"there are more than {limit:,} {what}")

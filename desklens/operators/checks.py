@@ -102,11 +102,11 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check] | None = N
     checks = checks_on(tables) if checks is None else checks
     weight = F.when(F.col("value").isNull(), F.col("occurrences")).otherwise(1)
     counted = _failing_values(tables, checks).groupBy("check").agg(F.sum(weight).alias("failures"))
-    failures = F.coalesce("failures", F.lit(0))
     return (
         _describe(tables, checks)
         .join(F.broadcast(counted), "check", "left")
-        .select("layer", *CHECK_COLUMNS, failures.alias("failures"), (failures == 0).alias("passed"))
+        .select("layer", *CHECK_COLUMNS, F.coalesce("failures", F.lit(0)).alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 

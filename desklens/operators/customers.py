@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from desklens import domain
 from desklens.functions.dates import month_label
-from desklens.functions.numeric import percent, rate
+from desklens.functions.numeric import percent, rate, rounded
 
 # HyperLogLog sketches of 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -63,6 +64,29 @@ def mrr_by_health_tier(health: DataFrame) -> DataFrame:
     return tiers.withColumn("plan_mrr_pct", percent("total_mrr", plan_mrr))
 
 
+def sla_by_customer_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Breaches and satisfaction of each plan's high-value and other customers that have tickets."""
+    high_value = (F.col("mrr") > domain.HIGH_VALUE_MRR).eqNullSafe(True)
+    return (
+        facts.groupBy("customer_id")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count_if("sla_breached").alias("breached"),
+            F.sum("csat_score").alias("csat_sum"),
+            F.count("csat_score").alias("csat_count"),
+        )
+        .join(customers, "customer_id")
+        .groupBy("plan", high_value.alias("is_high_value"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(F.col("breached") > 0).alias("breached_customers"),
+            F.sum("tickets").alias("tickets"),
+            rate(F.sum("breached"), F.sum("tickets")).alias("breach_rate"),
+            rounded(F.try_divide(F.sum("csat_sum"), F.sum("csat_count")), 2).alias("avg_csat"),
+        )
+    )
+
+
 def monthly_active_customers(facts: DataFrame) -> DataFrame:
     """Estimated distinct customers and agents per month, per year and overall.
 

@@ -33,9 +33,9 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:
     """``confusion_counts`` filled up with zeros to a square over the labels of either side."""
-    labels = counts.select(F.explode(F.array("actual_category", "predicted_category")).alias("label"))
     empty_cells = (
-        labels.agg(F.collect_set("label").alias("labels"))
+        counts.select(F.explode(F.array("actual_category", "predicted_category")).alias("label"))
+        .agg(F.collect_set("label").alias("labels"))
         .select(F.explode("labels").alias("actual_category"), "labels")
         .select("actual_category", F.explode("labels").alias("predicted_category"))
         .withColumn("tickets", F.lit(0))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.functions.numeric import TOLERANCE, flag_rate, rounded
+from desklens.functions.numeric import TOLERANCE, rate, rounded
 
 
-def sla_findings(
-    facts: DataFrame, by_priority: DataFrame, team_rates: DataFrame, ttest: DataFrame
-) -> DataFrame:
+def sla_findings(by_priority: DataFrame, team_rates: DataFrame, ttest: DataFrame) -> DataFrame:
     """The overall breach rate, the worst priority and team, and the effect on satisfaction."""
     standard_priorities = by_priority.where(F.col("display_order").isNotNull())
     effect = F.struct(
@@ -18,11 +16,9 @@ def sla_findings(
         rounded(F.col("mean_breached"), 3).alias("breached_mean_csat"),
         "significant",
     )
-    totals = facts.agg(
-        F.count("*").alias("total_tickets"),
-        F.count_if("sla_breached").alias("breached_tickets"),
-        flag_rate("sla_breached").alias("breach_rate"),
-    )
+    counts = ("total_tickets", "breached_tickets")
+    sums = by_priority.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    totals = sums.withColumn("breach_rate", rate("breached_tickets", "total_tickets"))
     return totals.withColumn("effect", ttest.select(effect).scalar()).select(
         *totals.columns,
         _leader(standard_priorities, "priority", "breach_rate").alias("worst_priority"),

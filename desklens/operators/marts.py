@@ -1,8 +1,8 @@
 """The support marts, built from the staging models.
 
-Agents and customers grow with the business, so no join here forces a broadcast: Spark broadcasts
-a side whose measured size is small, and otherwise splits a hot key's partition adaptively. Marts
-that summarise tickets aggregate first and join the summary.
+Agents and customers grow with the business, and one of either may own much of the tickets. So
+tickets reach them through ``look_up``, and marts that summarise tickets aggregate first and join
+the summary.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from desklens.functions import rules
 from desklens.functions.dates import month_boundaries, utc_date, week_label
 from desklens.functions.numeric import rate, rounded
 from desklens.operators.groups import last_per_key
+from desklens.operators.joins import broadcast_if_small, look_up
 
 AGENT_CONTEXT = ("agent_first_name", "agent_last_name", "agent_level", "assigned_team")
 
@@ -27,7 +28,8 @@ def dim_agents(agents: DataFrame, history: DataFrame, as_of: date) -> DataFrame:
     An open period is measured up to ``as_of``. Faults of the history are kept, not repaired.
     """
     period_end = F.coalesce("effective_to", F.lit(as_of))
-    return history.join(agents.drop("team"), "agent_id").select(
+    periods = look_up(history, agents.drop("team"), "agent_id", spread_by="history_id", how="inner")
+    return periods.select(
         rules.surrogate_key("history_id").alias("agent_key"),
         "agent_id",
         "first_name",
@@ -89,8 +91,9 @@ def fct_tickets(tickets: DataFrame, agents: DataFrame, customers: DataFrame) ->
         F.col("country").alias("customer_country"),
         F.col("mrr").alias("customer_mrr"),
     )
-    joined = tickets.join(agents, "agent_id", "left").join(accounts, "customer_id", "left")
-    return ticket_facts(joined.select(*tickets.columns, *AGENT_CONTEXT, *accounts.columns[1:]))
+    staffed = look_up(tickets, agents, "agent_id", spread_by="ticket_id")
+    joined = look_up(staffed, accounts, "customer_id", spread_by="ticket_id", keys_from=tickets)
+    return ticket_facts(joined)
 
 
 def fct_agent_performance(facts: DataFrame, agents: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def fct_agent_performance(facts: DataFrame, agents: DataFrame) -> DataFrame:
             F.count_if("is_escalated").alias("escalations"),
         )
     )
-    return weeks.join(agents, "agent_id", "left").select(
+    return weeks.join(broadcast_if_small(agents), "agent_id", "left").select(
         rules.surrogate_key("agent_id", "ticket_week").alias("performance_key"),
         "agent_id",
         *AGENT_CONTEXT,
@@ -140,7 +143,8 @@ def fct_customer_health(
         "first_ticket_at": F.min("created_at"),
         "last_ticket_at": F.max("created_at"),
         "latest_csat": F.max_by("csat_score", scored_at),
-        "days_with_tickets": F.count_distinct("ticket_date"),
+        # The calendar bounds this set, and it spares the second shuffle of a distinct count.
+        "days_with_tickets": F.size(F.collect_set("ticket_date")).cast("bigint"),
     }
     stats = (
         facts.where(F.col("customer_id").isNotNull())

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from desklens import domain
 from desklens.functions import rules
-from desklens.functions.numeric import rate
+from desklens.functions.numeric import flag_rate, rate, rounded
+from desklens.operators.joins import broadcast_if_small, look_up
 from desklens.operators.ordering import with_position
 from desklens.sources.schemas import TICKET_ML_SCORES, enforce
 
@@ -60,24 +61,45 @@ def risk_tier_counts(scores: DataFrame) -> DataFrame:
     return tiers.orderBy("escalation_risk_tier")
 
 
+def risk_tier_calibration(judged: DataFrame) -> DataFrame:
+    """Each risk tier's predicted and actual escalation rate, from ``with_outcomes``.
+
+    A model that favours recall overstates probabilities; this shows what a tier really means.
+    """
+    return (
+        judged.where(F.col("is_escalated").isNotNull())
+        .groupBy("escalation_risk_tier")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count_if("is_escalated").alias("escalated"),
+            rounded(F.avg("escalation_probability") * 100, 1).alias("predicted_rate"),
+            flag_rate("is_escalated").alias("escalation_rate"),
+        )
+    )
+
+
 def high_value_at_risk_queue(
     scores: DataFrame, tickets: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Every unresolved, risky ticket of a valuable customer, ranked within its recommended team."""
     risky = scores.where(F.col("escalation_risk_tier").isin(*domain.ALERT_TIERS))
-    valuable = customers.where(F.col("mrr") > domain.HIGH_VALUE_MRR)
-    queue = (
-        tickets.where(~rules.is_resolved(F.col("status")))
-        .join(risky, "ticket_id")
-        .join(valuable, "customer_id")
-        .select(
-            "ticket_id",
-            "customer_id",
-            F.col("mrr").alias("customer_mrr"),
-            "escalation_probability",
-            "escalation_risk_tier",
-            rules.recommended_team(F.col("predicted_category")).alias("recommended_team"),
-        )
+    accounts = customers.select("customer_id", F.col("mrr").alias("customer_mrr"))
+    valuable = accounts.where(F.col("customer_mrr") > domain.HIGH_VALUE_MRR)
+    unresolved = tickets.where(~rules.is_resolved(F.col("status")))
+    queue = look_up(
+        unresolved.join(risky, "ticket_id"),
+        valuable,
+        "customer_id",
+        spread_by="ticket_id",
+        how="inner",
+        keys_from=unresolved,
+    ).select(
+        "ticket_id",
+        "customer_id",
+        "customer_mrr",
+        "escalation_probability",
+        "escalation_risk_tier",
+        rules.recommended_team(F.col("predicted_category")).alias("recommended_team"),
     )
     urgency = [F.desc("escalation_probability"), F.desc("customer_mrr"), F.asc("ticket_id")]
     return with_position(queue, ["recommended_team"], urgency, "queue_position")
@@ -99,7 +121,7 @@ def routing_recommendation_audit(
         )
     )
     return (
-        per_agent.join(agents, "agent_id", "left")
+        per_agent.join(broadcast_if_small(agents), "agent_id", "left")
         .groupBy("recommended_team", "assigned_team")
         .agg(
             F.sum("tickets").alias("tickets"),

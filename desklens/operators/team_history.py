@@ -2,38 +2,66 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.functions.numeric import rate
 from desklens.operators.groups import last_per_key
+from desklens.operators.joins import broadcast_if_small, look_up
 from desklens.operators.marts import current_agents
 
-_AGENT_DAY = ("agent_id", "ticket_date")
 _AGENT_START = ("agent_id", "effective_from")
 
 
-def tickets_team_asof(facts: DataFrame, agents: DataFrame, history: DataFrame) -> DataFrame:
-    """Each ticket with the team its agent was in on the day it was opened, and is in now."""
-    teams = _with_teams(facts.select(*_AGENT_DAY).distinct(), agents, history).alias("teams")
-    same_day = [F.col(f"ticket.{key}").eqNullSafe(F.col(f"teams.{key}")) for key in _AGENT_DAY]
+def team_timeline(agents: DataFrame, history: DataFrame) -> DataFrame:
+    """Each known agent's time, cut into stretches that neither overlap nor leave gaps.
+
+    A stretch runs from ``valid_from`` up to ``valid_to``; the first has no start and the last no
+    end. It carries the period in force, if any, and the agent's current team. Of overlapping
+    periods the latest start wins, then the greatest id. Settling that here, among an agent's
+    distinct dates, lets every ticket match exactly one row.
+    """
+    start, end, day = F.col("effective_from"), F.col("effective_to"), F.col("valid_from")
+    known = history.join(broadcast_if_small(agents), "agent_id", "semi")
+    turning_points = F.explode(F.array(F.lit(None), start, end)).alias("valid_from")
+    periods = _unhidden(known).withColumnRenamed("agent_id", "member")
+    in_force = [F.col("agent_id") == F.col("member"), start <= day, end.isNull() | (day < end)]
+    current = current_agents(agents, history).select("agent_id", "assigned_team")
     return (
-        facts.select("ticket_id", *_AGENT_DAY)
-        .alias("ticket")
-        .join(teams, same_day, "left")
-        .select("ticket.*", "history_id", "team_at_ticket", "current_team")
-        .withColumn("team_differs", F.col("team_at_ticket") != F.col("current_team"))
+        known.select("agent_id", turning_points)
+        .distinct()
+        .join(periods, in_force, "left")
+        .groupBy("agent_id", day)
+        .agg(F.max(F.struct(start, "history_id", "team")).alias("period"))
+        .join(current, "agent_id", "left")
+        .select(
+            "agent_id",
+            day,
+            F.lead(day).over(Window.partitionBy("agent_id").orderBy(day)).alias("valid_to"),
+            "period.history_id",
+            F.col("period.team").alias("team_at_ticket"),
+            F.col("assigned_team").alias("current_team"),
+        )
     )
 
 
-def team_breach_current_vs_asof(
-    facts: DataFrame, agents: DataFrame, history: DataFrame
-) -> DataFrame:
+def tickets_team_asof(facts: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Each ticket with the team its agent was in on the day it was opened, and is in now."""
+    tickets = facts.select("ticket_id", "agent_id", "ticket_date")
+    differs = F.col("team_at_ticket") != F.col("current_team")
+    return _with_teams(tickets, timeline).withColumn("team_differs", differs)
+
+
+def team_breach_current_vs_asof(facts: DataFrame, timeline: DataFrame) -> DataFrame:
     """Each team's volume and breach rate by current membership and by membership at the time."""
-    days = facts.groupBy(*_AGENT_DAY).agg(
-        F.count("*").alias("tickets"), F.count_if("sla_breached").alias("breached")
+    pairs = (
+        _with_teams(facts.select("ticket_id", "agent_id", "ticket_date", "sla_breached"), timeline)
+        .groupBy("current_team", "team_at_ticket")
+        .agg(F.count("*").alias("tickets"), F.count_if("sla_breached").alias("breached"))
     )
-    roles = _with_teams(days, agents, history).unpivot(
+    roles = pairs.unpivot(
         ["tickets", "breached"],
         [F.col("current_team").alias("current"), F.col("team_at_ticket").alias("asof")],
         "role",
@@ -52,7 +80,7 @@ def team_breach_current_vs_asof(
 
 
 def periods_from_changes(changes: DataFrame) -> DataFrame:
-    """Staged team moves as validity periods. Of an agent's moves on one day the last reported wins."""
+    """Staged team moves as validity periods. Of an agent's moves on a day the last report wins."""
     moves = accepted_changes(changes).select(*_AGENT_START, "change_id", "team")
     return _chain(last_per_key(moves, _AGENT_START, ["change_id"]))
 
@@ -90,7 +118,7 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         "effective_from",
     )
     movers = moves.select("agent_id", F.lit(True).alias("moved")).distinct()
-    marked = stored.join(movers, "agent_id", "left")
+    marked = look_up(stored, movers, "agent_id", spread_by="source_id")
     rechained = F.col("moved").isNotNull() & F.col("effective_from").isNotNull()
 
     change_id = F.when(F.col("origin") == "change", F.col("source_id").try_cast("bigint"))
@@ -101,34 +129,30 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _chain(starts: DataFrame) -> DataFrame:
     """End each period where the next starts. An agent has at most one row per calendar day here."""
-    next_start = F.lead("effective_from").over(Window.partitionBy("agent_id").orderBy("effective_from"))
+    in_time_order = Window.partitionBy("agent_id").orderBy("effective_from")
+    next_start = F.lead("effective_from").over(in_time_order)
     return starts.withColumns({"effective_to": next_start, "is_current": next_start.isNull()})
 
 
-def _with_teams(days: DataFrame, agents: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the covering period and the current team to rows that are unique by agent and day.
+def _unhidden(history: DataFrame) -> DataFrame:
+    """The periods that outlast all with the same start and a greater id; no other can win a day.
 
-    Of overlapping periods the latest start wins, then the greatest id. Both sides of the range
-    join hold distinct dates per agent, so the calendar bounds its work, not the number of rows.
+    However many rows an agent has, this leaves it only a few for each calendar day.
     """
-    known = history.join(agents, "agent_id", "semi").drop("is_current")
-    periods = last_per_key(known, [*_AGENT_START, "effective_to"], ["history_id"])
-    day, end = F.col("ticket_date"), F.col("effective_to")
-    covers = (
-        (F.col("agent_id") == F.col("member"))
-        & (F.col("effective_from") <= day)
-        & (end.isNull() | (day < end))
-    )
-    current = current_agents(agents, history).select("agent_id", "assigned_team")
-    return (
-        days.join(periods.withColumnRenamed("agent_id", "member"), covers, "left")
-        .groupBy(*days.columns)
-        .agg(F.max(F.struct("effective_from", "history_id", "team")).alias("period"))
-        .join(current, "agent_id", "left")
-        .select(
-            *days.columns,
-            "period.history_id",
-            F.col("period.team").alias("team_at_ticket"),
-            F.col("assigned_team").alias("current_team"),
-        )
+    distinct = last_per_key(history, [*_AGENT_START, "effective_to"], ["history_id"])
+    end = F.coalesce("effective_to", F.lit(date.max))
+    rivals = (
+        Window.partitionBy(*_AGENT_START)
+        .orderBy(F.desc("history_id"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    marked = distinct.withColumn("hidden", end <= F.max(end).over(rivals))
+    return marked.where("hidden IS NOT TRUE").drop("hidden")
+
+
+def _with_teams(tickets: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Add each ticket's stretch. Without a date it falls into the first, which has no period."""
+    day, start, end = F.col("ticket_date"), F.col("valid_from"), F.col("valid_to")
+    within = (start.isNull() | (start <= day)) & (end.isNull() | day.isNull() | (day < end))
+    matched = look_up(tickets, timeline, "agent_id", spread_by="ticket_id", where=within)
+    return matched.drop("valid_from", "valid_to")

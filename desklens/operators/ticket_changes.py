@@ -27,6 +27,12 @@ def derived_sla_fields() -> dict[str, Column]:
     }
 
 
+def ticket_durations(tickets: DataFrame) -> DataFrame:
+    """Each staged ticket's SLA fields as they follow from its priority and times."""
+    fields = (value.alias(name) for name, value in derived_sla_fields().items())
+    return tickets.select("ticket_id", *fields)
+
+
 def exported_versions(tickets: DataFrame) -> DataFrame:
     """Staged tickets as ticket versions that are older than any update."""
     return tickets.withColumns(

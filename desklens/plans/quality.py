@@ -19,7 +19,7 @@ _log = logging.getLogger(__name__)
 
 
 def run_checks(tables: Mapping[str, DataFrame]) -> list[Row]:
-    """Evaluate the declared checks of the tables, log the failed ones, and return a row for each."""
+    """Evaluate the tables' declared checks, log the failed ones, and return a row for each."""
     results = checks.evaluate(tables).collect() if tables else []
     for result in results:
         if not result.passed:

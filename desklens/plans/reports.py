@@ -31,9 +31,13 @@ def publish_reports(warehouse: Warehouse, **tables: DataFrame) -> dict[str, Data
     return in_parallel(warehouse.spark, writes)
 
 
+def sla_snapshot(facts: DataFrame) -> DataFrame:
+    """A stored copy of what ``sla_report`` reads, for ticket facts that are not stored yet."""
+    return materialize(facts.select(*_SLA_COLUMNS))
+
+
 def sla_report(facts: DataFrame, current_agents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the nine SLA tables from one narrow copy of the ticket facts; return the headlines."""
-    facts = materialize(facts.select(*_SLA_COLUMNS))
+    """Write the nine SLA tables and return the headlines; stored ``facts`` make them all agree."""
     stored = publish_reports(
         warehouse,
         sla_overview=sla.sla_overview(facts),
@@ -50,13 +54,12 @@ def sla_report(facts: DataFrame, current_agents: DataFrame, warehouse: Warehouse
         team_mean_rates=sla.team_mean_rates(stored["breach_by_team_channel"]),
     )
     return findings.sla_findings(
-        facts, stored["breach_by_priority"], stored["team_mean_rates"], stored["csat_ttest"]
+        stored["breach_by_priority"], stored["team_mean_rates"], stored["csat_ttest"]
     )
 
 
 def agent_report(weekly: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the eight agent tables from one copy of the weekly KPIs; return the key findings."""
-    weekly = materialize(weekly.drop("performance_key"))
+    """Write the eight agent tables from stored weekly KPIs, and return the key findings."""
     stored = publish_reports(
         warehouse,
         agent_summary=agents.agent_summary(agents.agent_totals(weekly)),

@@ -80,20 +80,27 @@ def report_category(trained: Trained, warehouse: Warehouse) -> DataFrame:
     return sizes.join(class_scores, "category", "left").fillna(0)
 
 
-def report_escalation(trained: Trained, warehouse: Warehouse) -> None:
-    """Write held-out ROC-AUC, ROC points, confusion matrix with class scores, and importances."""
+def report_escalation(trained: Trained, warehouse: Warehouse) -> DataFrame:
+    """Write held-out ROC-AUC, ROC points, confusion matrix with class scores, and importances.
+
+    Returns the confusion matrix and class scores, with the ROC-AUC beside them.
+    """
     held_out = materialize(trained.held_out().select("is_escalated", "escalation_probability"))
     counts = evaluation.roc_counts(held_out)
-    publish_reports(
+    stored = publish_reports(
         warehouse,
         escalation_holdout_auc=evaluation.roc_auc(counts),
         escalation_holdout_roc=evaluation.roc_curve(counts),
         escalation_holdout_report=evaluation.escalation_report(held_out),
         escalation_feature_importance=trained.model.structured_importances(warehouse.spark),
     )
+    auc = stored["escalation_holdout_auc"].select("roc_auc").scalar()
+    return stored["escalation_holdout_report"].withColumn("roc_auc", auc)
 
 
-def trace_escalation(examples: DataFrame, stop_words: Sequence[str], store: ModelStore) -> DataFrame:
+def trace_escalation(
+    examples: DataFrame, stop_words: Sequence[str], store: ModelStore
+) -> DataFrame:
     """Boost until held-out ROC-AUC stalls, save the model at its best, and return the curve."""
     split = with_split(examples, "is_escalated")
     curve = boost_until_auc_stalls(_side(split, TRAIN), _side(split, TEST), stop_words)

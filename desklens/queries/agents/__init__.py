@@ -59,7 +59,7 @@ def tenure_vs_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight agent tables and return the key findings."""
-    weekly = SupportData(spark, data_dir).agent_weeks()
+    weekly = materialize(SupportData(spark, data_dir).agent_weeks().drop("performance_key"))
     return reports.agent_report(weekly, Warehouse.scratch(spark))
 
 

@@ -13,15 +13,13 @@ from desklens.sources.warehouse import Warehouse
 def tickets_team_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket with the team that its agent was in when it was opened."""
     data = SupportData(spark, data_dir)
-    agents, history = data.staged("agents"), data.staged("agent_team_history")
-    return team_history.tickets_team_asof(data.ticket_facts(), agents, history)
+    return team_history.tickets_team_asof(data.ticket_facts(), data.team_timeline())
 
 
 def team_breach_current_vs_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's volume and breach rate by its members today and by its members at the time."""
     data = SupportData(spark, data_dir)
-    agents, history = data.staged("agents"), data.staged("agent_team_history")
-    return team_history.team_breach_current_vs_asof(data.ticket_facts(), agents, history)
+    return team_history.team_breach_current_vs_asof(data.ticket_facts(), data.team_timeline())
 
 
 def scd2_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ def mrr_by_health_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.mrr_by_health_tier(health)
 
 
+def sla_by_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the customers who pay most get their responses in time more often than others."""
+    data = SupportData(spark, data_dir)
+    return customers.sla_by_customer_value(data.ticket_facts(), data.staged("customers"))
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and agents per month, per year and overall."""
     return customers.monthly_active_customers(SupportData(spark, data_dir).ticket_facts())

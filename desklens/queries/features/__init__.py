@@ -23,13 +23,14 @@ def ml_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counts, escalation rate and class imbalance of the training set."""
-    return examples.training_set_profile(SupportData(spark, data_dir).examples())
+    return examples.training_set_profile(SupportData(spark, data_dir).example_labels())
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's side of the two 80/20 splits, by category and by escalation."""
-    labels = SupportData(spark, data_dir).examples().select("ticket_id", "category", "is_escalated")
-    by_category = with_split(materialize(labels), "category", "category_split")
+    tickets = SupportData(spark, data_dir).example_labels()
+    labels = materialize(tickets.select("ticket_id", "category", "is_escalated"))
+    by_category = with_split(labels, "category", "category_split")
     return with_split(by_category, "is_escalated", "escalation_split")
 
 

@@ -54,6 +54,12 @@ def escalation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.predictions().select("ticket_id", "is_escalated", "split", probability, decision)
 
 
+def escalation_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the escalation model, and give its held-out precision, recall and ROC-AUC."""
+    trained = training.train_escalation(*SupportData(spark, data_dir).training_inputs())
+    return training.report_escalation(trained, Warehouse.scratch(spark))
+
+
 def escalation_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC-AUC after each tree of the escalation model, until it stops improving."""
     examples, stop_words = SupportData(spark, data_dir).training_inputs()

@@ -62,7 +62,7 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_team_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's count of current periods, gaps and overlaps, and whether its history is sound."""
+    """Each agent's current periods, gaps and overlaps, and whether its history is sound."""
     data = SupportData(spark, data_dir)
     return audits.team_history_integrity(data.staged("agents"), data.staged("agent_team_history"))
 

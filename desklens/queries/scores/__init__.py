@@ -22,6 +22,11 @@ def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.risk_tier_counts(SupportData(spark, data_dir).scores())
 
 
+def risk_tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the tickets of each risk tier really escalated, against what was predicted."""
+    return scores.risk_tier_calibration(_judged(spark, data_dir))
+
+
 def category_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the category predictions, per class and overall."""
     return evaluation.classification_report(evaluation.confusion_counts(_judged(spark, data_dir)))

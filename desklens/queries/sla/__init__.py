@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens.data import SupportData
-from desklens.operators import satisfaction, sla
+from desklens.operators import satisfaction, sla, ticket_changes
 from desklens.plans import reports
 from desklens.sources.warehouse import Warehouse
 
 
+def ticket_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's target, durations and breach flag, derived from its priority and times."""
+    return ticket_changes.ticket_durations(SupportData(spark, data_dir).staged("tickets"))
+
+
 def sla_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, speed and breaches by priority, target and SLA bucket."""
     return sla.sla_overview(SupportData(spark, data_dir).ticket_facts())
@@ -52,6 +57,11 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.response_time_percentiles(SupportData(spark, data_dir).ticket_facts())
 
 
+def escalation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often tickets escalate at each priority, within and outside the SLA."""
+    return sla.escalation_drivers(SupportData(spark, data_dir).ticket_facts())
+
+
 def csat_by_priority_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean satisfaction within and outside the SLA for each priority."""
     return satisfaction.csat_by_priority_breach(SupportData(spark, data_dir).ticket_facts())
@@ -70,4 +80,5 @@ def csat_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def sla_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine SLA tables and return the headline figures."""
     data = SupportData(spark, data_dir)
-    return reports.sla_report(data.ticket_facts(), data.current_agents(), Warehouse.scratch(spark))
+    facts = reports.sla_snapshot(data.ticket_facts())
+    return reports.sla_report(facts, data.current_agents(), Warehouse.scratch(spark))

@@ -75,6 +75,11 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

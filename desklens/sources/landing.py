@@ -29,7 +29,10 @@ class Landing:
 
     def validate(self, table: str) -> None:
         """Raise ``SchemaError`` if the delivery lacks a declared column or mistypes it."""
-        delivered = self.spark.read.parquet(self.location(table).path, mergeSchema=True)
+        source = self.location(table)
+        if not source.exists():
+            raise FileNotFoundError(f"{table} has not been delivered to {source.path}")
+        delivered = self.spark.read.parquet(source.path, mergeSchema=True)
         enforce(delivered, LANDED[table], table)
 
     def read(self, table: str) -> DataFrame:

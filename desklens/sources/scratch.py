@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from desklens.sources.files import Location
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -36,12 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor.
 
     Later readers all see the same rows, read only the columns they need, and plan their joins on
-    the true size.
+    the true size. The table's folder is made here, and is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Location(spark, scratch_path(spark, "rows"))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def freeze(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Parquet tables that are replaced, appended to and upserted into without a half-written state."""
+"""Parquet tables that are replaced, appended to and upserted into without a half-written state.
+
+Spark's overwrite mode deletes the old files before the new ones exist, and plain Parquet has no
+merge. So each write here is an ordinary Parquet write into a new folder, published when complete.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from desklens.operators.groups import last_per_key
+from desklens.operators.joins import broadcast_if_small
 from desklens.sources.files import Location
 from desklens.sources.schemas import enforce
+from desklens.sources.sizes import GIGABYTE, input_bytes
 from desklens.sources.versions import VERSION, VersionedFolder
 
+# A table made from less data than this is not partitioned: that would only yield small files.
+PARTITIONING_BYTES = 8 * GIGABYTE
+
+# With this many appends or upserts pending they are merged into one, so reads list few folders.
+MAX_PENDING = 64
+
 _REMOVED = "_removed"
 
 
@@ -31,6 +43,7 @@ class TableState:
     columns: dict[str, Any]
     key: list[str]
     partition_by: list[str]
+    is_partitioned: bool
     notes: dict[str, Any]
 
     @property
@@ -72,7 +85,8 @@ class Table:
         full, changes = self._scan(state, versions[:1]), self._scan(state, versions[1:])
         same_key = [full[column].eqNullSafe(changes[column]) for column in state.key]
         changed = last_per_key(changes, state.key, [VERSION]).where(~F.col(_REMOVED))
-        return full.join(changes, same_key, "anti").unionByName(changed).select(state.schema.names)
+        untouched = full.join(broadcast_if_small(changes), same_key, "anti")
+        return untouched.unionByName(changed).select(state.schema.names)
 
     def written_after(self, version: int) -> DataFrame:
         """Every row appended or upserted after ``version``, one of ``state().versions``."""
@@ -88,15 +102,22 @@ class Table:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows`` the whole table. ``notes`` are published in the same step as the rows."""
-        columns = rows.schema.toNullable().jsonValue()
-        self._write(rows, TableState([], columns, list(key), list(partition_by), dict(notes or {})))
+        state = TableState(
+            versions=[],
+            columns=rows.schema.toNullable().jsonValue(),
+            key=list(key),
+            partition_by=list(partition_by),
+            is_partitioned=bool(partition_by) and input_bytes(rows) >= PARTITIONING_BYTES,
+            notes=dict(notes or {}),
+        )
+        self._write(rows, state)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows, creating the table with the given partitioning if it does not exist."""
         if not self.exists():
             self.replace(rows, partition_by=partition_by)
             return
-        state = self._state_with_key([])
+        state = self._state_to_extend([])
         self._write(enforce(rows, state.schema, self.location.path), state)
 
     def upsert(
@@ -114,7 +135,7 @@ class Table:
         if not self.exists():
             self.replace(rows.where(~removed), key, notes=notes)
             return
-        state = self._state_with_key(list(key))
+        state = self._state_to_extend(list(key))
         changes = enforce(rows, state.schema, self.location.path).withColumn(_REMOVED, removed)
         self._write(changes, dataclasses.replace(state, notes={**state.notes, **(notes or {})}))
 
@@ -122,7 +143,7 @@ class Table:
         """Fold the appends and upserts into one full version, which is faster to read."""
         state = self.state()
         if len(state.versions) > 1:
-            self._write(self.read(), dataclasses.replace(state, versions=[]))
+            self.replace(self.read(), state.key, state.partition_by, state.notes)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""
@@ -130,11 +151,17 @@ class Table:
         unused = (n for n in self.folder.numbers() if n < live[-1] and n not in live)
         return [self.folder.location(number).path for number in unused]
 
-    def _state_with_key(self, key: list[str]) -> TableState:
+    def _state_to_extend(self, key: list[str]) -> TableState:
         state = self.state()
         if state.key != key:
             raise ValueError(f"{self.location.path} has the key {state.key}, not {key}")
-        return state
+        full, *pending = state.versions
+        if len(pending) < MAX_PENDING:
+            return state
+        changes = self._scan(state, pending)
+        merged = last_per_key(changes, key, [VERSION]) if key else changes
+        self._write(merged.drop(VERSION), dataclasses.replace(state, versions=[full]))
+        return self.state()
 
     def _scan(self, state: TableState, versions: Sequence[int]) -> DataFrame:
         schema = state.schema.add(_REMOVED, "boolean").add(VERSION, "long")
@@ -143,9 +170,10 @@ class Table:
 
     def _write(self, rows: DataFrame, state: TableState) -> None:
         number = self.folder.next_number()
-        if state.partition_by:
+        partition_by = state.partition_by if state.is_partitioned else []
+        if partition_by:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *state.partition_by)
-        rows.write.partitionBy(*state.partition_by).parquet(self.folder.location(number).path)
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(self.folder.location(number).path)
         published = dataclasses.replace(state, versions=[*state.versions, number])
         self.folder.publish(number, dataclasses.asdict(published))

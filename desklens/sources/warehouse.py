@@ -82,6 +82,15 @@ class Warehouse:
             raise ValueError(f"{table.location.path} has pending changes; compact it first")
         return self.declare(layer, name, table.folder.location(state.versions[0]), state.schema)
 
+    def attach_all(self) -> dict[tuple[str, str], str]:
+        """Attach every stored table that has no pending changes; its name by layer and table."""
+        return {
+            (layer, name): self.attach(layer, name)
+            for layer, schema in self.schemas.items()
+            for name in (self.root / schema).names()
+            if (table := self.table(layer, name)).exists() and len(table.state().versions) == 1
+        }
+
     def declare(self, layer: str, name: str, files: Location, schema: StructType) -> str:
         """Point a catalog name at Parquet files in a single step, and return the name.
 

@@ -58,7 +58,13 @@ def ingest_comments(
         _append_unseen(accepted, warehouse.table("live", COMMENTS), [_MONTH])
         _append_unseen(rejected, warehouse.table("quality", REJECTED_COMMENTS))
 
-    return start(COMMENTS, judged, write, warehouse, pace)
+    def write_cached(batch: DataFrame) -> None:
+        try:
+            write(batch.persist())
+        finally:
+            batch.unpersist()
+
+    return start(COMMENTS, judged, write_cached, warehouse, pace)
 
 
 def track_first_comments(
@@ -83,19 +89,17 @@ def route_tickets(
     model = store.load(CategoryModel)
 
     def write(batch: DataFrame) -> None:
-        routes = model.predict(batch.dropna(subset="first_comment")).select(
+        has_body = F.col("first_comment").isNotNull()
+        comments = batch.withColumn("comment_id", F.when(has_body, F.col("comment_id")))
+        routes = model.predict(comments.fillna({"first_comment": ""})).select(
             "ticket_id",
             "comment_id",
             "predicted_category",
             "category_confidence",
             rules.recommended_team(F.col("predicted_category")).alias("recommended_team"),
         )
-        withdrawn = batch.where(F.isnull("first_comment")).select("ticket_id")
-        warehouse.table("live", ROUTES).upsert(
-            routes.unionByName(withdrawn, allowMissingColumns=True),
-            ["ticket_id"],
-            remove_if=F.isnull("comment_id"),
-        )
+        table = warehouse.table("live", ROUTES)
+        table.upsert(routes, ["ticket_id"], remove_if=F.isnull("comment_id"))
 
     return start(ROUTES, _first_comments(landing, pace), write, warehouse, pace)
 

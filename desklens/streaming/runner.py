@@ -50,24 +50,15 @@ def start(
     """Start handing each micro-batch's new or changed rows to ``write``.
 
     A batch is replayed if the stream stops before Spark records it, so ``write`` has to give the
-    same table when it gets the same rows twice.
+    same table when it gets the same rows twice. If the stream has state, ``write`` has to read the
+    batch in full and once, since that is what commits the state.
     """
-
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The batch is computed in full and once, so every state partition commits, whatever part
-        # of it the writer's plan reads and however often.
-        batch.persist().count()
-        try:
-            write(batch)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.root / "streams" / name).path)
         .trigger(**trigger)
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, _number: write(batch))
     )
     with _state_defaults(changes.sparkSession):
         return writer.start()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from desklens.functions import rules
 from desklens.functions.numeric import flag_rate, rounded_mean
+from desklens.operators.joins import broadcast_if_small
 from desklens.operators.marts import ticket_facts
 from desklens.operators.staging import stage
 from desklens.operators.ticket_changes import ticket_states
@@ -33,7 +34,7 @@ def track_ticket_state(
 def monitor_sla(
     landing: Landing, warehouse: Warehouse, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Keep daily volume, breaches and response time per priority; late tickets correct past days."""
+    """Keep volume, breaches and response time per day and priority; late tickets correct a day."""
     key = ["ticket_date", "priority"]
     days = (
         _arriving_tickets(landing, pace)
@@ -60,6 +61,9 @@ def track_customer_health(
 
     Tickets are summed per customer first; only the customers that changed are then looked up.
     """
+    accounts = landing.read("customers").select(
+        "customer_id", "plan", "mrr", F.lit(True).alias("is_known")
+    )
     totals = (
         _arriving_tickets(landing, pace)
         .where(F.col("customer_id").isNotNull())
@@ -72,13 +76,14 @@ def track_customer_health(
         )
         .withColumn("health_tier", rules.health_tier(F.col("escalated_tickets"), F.col("avg_csat")))
     )
+    # An inner join may stop reading its input early, which would leave state uncommitted.
+    health = totals.join(broadcast_if_small(accounts), "customer_id", "left")
 
     def write(batch: DataFrame) -> None:
-        accounts = landing.read("customers").select("customer_id", "plan", "mrr")
-        changed = accounts.join(batch, "customer_id")
-        warehouse.table("live", CUSTOMER_HEALTH).upsert(changed, ["customer_id"])
+        known = batch.where("is_known").select("customer_id", "plan", "mrr", *totals.columns[1:])
+        warehouse.table("live", CUSTOMER_HEALTH).upsert(known, ["customer_id"])
 
-    return start(CUSTOMER_HEALTH, totals, write, warehouse, pace)
+    return start(CUSTOMER_HEALTH, health, write, warehouse, pace)
 
 
 def _arriving_tickets(landing: Landing, pace: Pace) -> DataFrame:
