@@ -94,7 +94,9 @@ def monthly_active_customers(facts: DataFrame) -> DataFrame:
     """
 
     def sketch(ids: str) -> Column:
-        return F.hll_sketch_agg(ids, _SKETCH_BITS).alias(ids)
+        # Hashed first, because the sketch would skip an id that is the empty text.
+        hashed = F.when(F.col(ids).isNotNull(), F.xxhash64(ids))
+        return F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(ids)
 
     def estimate(ids: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(ids))

@@ -33,7 +33,9 @@ def land(folder: Path, **tables: Iterable[Record]) -> str:
         target = folder / f"{table}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(list(rows), to_arrow_schema(LANDED[table]))
-        pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(content, target / "_arriving")
+        (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
