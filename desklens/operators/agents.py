@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from desklens import domain
 from desklens.functions.numeric import rate, rounded, rounded_mean
+from desklens.operators.groups import keep_where
+from desklens.operators.joins import broadcast_if_small
 from desklens.operators.marts import AGENT_CONTEXT
 from desklens.operators.ordering import top_ranked
 
@@ -116,12 +118,15 @@ def tenure_vs_sla(facts: DataFrame, agents: DataFrame) -> DataFrame:
     def mean(measure: str) -> Column:
         return rounded(F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count")), 2)
 
-    return (
+    days = (
         facts.groupBy("agent_id", "ticket_date")
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .join(agents, "agent_id")
-        .where(tenure.isNotNull())
-        .groupBy("agent_level", tenure.alias("tenure_years"))
+        .join(broadcast_if_small(agents), "agent_id")
+        .withColumn("tenure_years", tenure)
+    )
+    return (
+        keep_where(days, F.isnotnull("tenure_years"))
+        .groupBy("agent_level", "tenure_years")
         .agg(
             _agent_count(),
             F.sum("tickets").alias("tickets"),

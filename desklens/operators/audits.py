@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.operators import checks
-from desklens.operators.groups import stack
+from desklens.operators.groups import keep_where, stack
 from desklens.operators.staging import TIME_CASTS
 from desklens.operators.ticket_changes import derived_sla_fields
 from desklens.sources.schemas import id_column
@@ -35,7 +35,7 @@ def null_key_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     def of_table(table: str) -> DataFrame:
         required = checks.checks_on([table], checks.NOT_NULL)
-        return _failing_cells(table, raw[table], {c.column: c.suspects() for c in required})
+        return _failing_cells(table, raw[table], {c.column: c.fault() for c in required})
 
     return _count_copies(stack(map(of_table, raw)).drop("raw_value"))
 
@@ -148,13 +148,8 @@ def sla_field_audit(tickets: DataFrame) -> DataFrame:
         "resolution_differs": _hours_differ("resolution_hours", "expected_resolution_hours"),
         "breach_differs": ~F.equal_null("sla_breached", "expected_breached"),
     }
-    return (
-        tickets.withColumns(times)
-        .withColumns(expected)
-        .withColumns(flags)
-        .where(F.greatest(*flags))
-        .select("ticket_id", *expected, *flags)
-    )
+    compared = tickets.withColumns(times).withColumns(expected).withColumns(flags)
+    return keep_where(compared.select("ticket_id", *expected, *flags), F.greatest(*flags))
 
 
 def _failing_cells(table: str, rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:

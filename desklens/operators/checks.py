@@ -1,9 +1,11 @@
-"""Declared data checks, and a way to evaluate any number of them in one pass over each table."""
+"""Declared data checks, and a way to evaluate any number of them as one query."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +33,14 @@ class Check:
     kind: str
     accepted: tuple[str, ...] = ()
 
-    def suspects(self) -> Column:
-        """Which rows may count against this check."""
+    def fault(self) -> Column:
+        """Whether a row fails a ``not_null`` or ``accepted_values`` check."""
         value = F.col(self.column)
-        if self.kind == NOT_NULL:
-            return value.isNull()
-        if self.kind == ACCEPTED_VALUES:
-            return ~value.isin(*self.accepted)
-        return value.isNotNull()
+        return value.isNull() if self.kind == NOT_NULL else ~value.isin(*self.accepted)
+
+    def value(self) -> Column:
+        """The checked column as text."""
+        return F.col(self.column).cast("string").alias("value")
 
 
 def declare(
@@ -125,26 +127,43 @@ def summarize(results: DataFrame) -> DataFrame:
 
 
 def _failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Failing values by the check's number. Only keys and faults, pre-counted, are shuffled."""
-
-    def suspects(table: str) -> DataFrame:
-        entries = [
-            F.struct(
-                F.when(check.suspects(), number).alias("check"),
-                F.col(check.column).cast("string").alias("value"),
-            )
-            for number, check in enumerate(checks)
-            if check.table == table
-        ]
-        return tables[table].select(F.inline(F.array(entries))).where(F.col("check").isNotNull())
-
-    unique = [number for number, check in enumerate(checks) if check.kind == UNIQUE]
-    return (
-        stack(suspects(table) for table in dict.fromkeys(check.table for check in checks))
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("occurrences"))
-        .where(~F.col("check").isin(unique) | (F.col("occurrences") > 1))
+    """Failing values and their row counts, by the check's position in ``checks``."""
+    keys_by_layer: dict[str, dict[int, Check]] = {}
+    others_by_table: dict[str, dict[int, Check]] = {}
+    for number, check in enumerate(checks):
+        if check.kind == UNIQUE:
+            keys_by_layer.setdefault(check.layer, {})[number] = check
+        else:
+            others_by_table.setdefault(check.table, {})[number] = check
+
+    found = [_repeated_keys(tables, numbered) for numbered in keys_by_layer.values()]
+    if others_by_table:
+        faults = stack(_faults(tables[t], numbered) for t, numbered in others_by_table.items())
+        found.append(faults.groupBy("check", "value").count())
+    return stack(found).withColumnRenamed("count", "occurrences")
+
+
+def _repeated_keys(tables: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> DataFrame:
+    """One shuffle for a layer's keys.
+
+    They are tagged by their place within the layer, so while staging passes the raw keys through
+    unchanged, both layers have the same plan and Spark shuffles the keys only once.
+    """
+    keys = (
+        tables[check.table].select(F.lit(place).alias("place"), check.value())
+        for place, check in enumerate(checks.values())
     )
+    counts = stack(keys).where(F.isnotnull("value")).groupBy("place", "value").count()
+    number = F.lit(list(checks))[F.col("place")]
+    return counts.where(F.col("count") > 1).select(number.alias("check"), "value", "count")
+
+
+def _faults(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """One filtered scan for a table's other checks; clean row groups are skipped unread."""
+    faults = {number: check.fault() for number, check in checks.items()}
+    entries = [F.struct(F.when(faults[n], n).alias("check"), c.value()) for n, c in checks.items()]
+    faulty = rows.where(reduce(or_, faults.values()))
+    return faulty.select(F.inline(F.array(entries))).where(F.isnotnull("check"))
 
 
 def _describe(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

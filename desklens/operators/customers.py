@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from desklens import domain
 from desklens.functions.dates import month_label
 from desklens.functions.numeric import percent, rate, rounded
+from desklens.operators.groups import keep_where
 
 # HyperLogLog sketches of 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -38,10 +39,9 @@ def customer_latest_category(tickets: DataFrame) -> DataFrame:
 def repeat_contact_rate(facts: DataFrame) -> DataFrame:
     """The share of each customer's tickets that were not its first of the day."""
     tickets, days = F.sum("count"), F.count("*")
+    per_day = facts.where(F.isnotnull("customer_id")).groupBy("customer_id", "ticket_date").count()
     return (
-        facts.where(F.col("customer_id").isNotNull() & F.col("ticket_date").isNotNull())
-        .groupBy("customer_id", "ticket_date")
-        .count()
+        keep_where(per_day, F.isnotnull("ticket_date"))
         .groupBy("customer_id")
         .agg(
             tickets.alias("tickets"),

@@ -1,4 +1,4 @@
-"""Picking one row per key, and stacking frames."""
+"""Picking rows, one per key or by a costly condition, and stacking frames."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _pick(rows, key, order, F.max_by)
 
 
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to derive, such as parsed times.
+
+    Spark pushes a plain ``where`` down to the scan, which derives each column again for every
+    mention and skips no data in return. It does not move a generator.
+    """
+    once_if_true = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_kept", once_if_true).drop("_kept")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
