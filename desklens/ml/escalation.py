@@ -26,7 +26,7 @@ VOCABULARY = VocabularyRule(size=500)
 MISSING_LABEL = "None"
 
 # The tree learner holds about 2 KB per row.
-_ROWS_PER_TASK = range(2_500, 100_000)
+_ROWS_PER_TASK = range(10_000, 100_000)
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,11 @@ from desklens.sources.tables import Table
 LAYERS = ("raw", "staging", "marts", "reports", "quality", "live")
 
 
+def catalog_is_shared(spark: SparkSession) -> bool:
+    """Whether other applications see the table names that this session creates."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 class Warehouse:
     """Tables under ``<root>/<schema>/<table>``.
 
@@ -46,8 +51,7 @@ class Warehouse:
         Where the catalog is shared with other applications it gets schema names of its own, so
         that a one-off run never repoints the tables that others read.
         """
-        private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        suffix = "" if private else f"_scratch_{uuid.uuid4().hex[:8]}"
+        suffix = f"_scratch_{uuid.uuid4().hex[:8]}" if catalog_is_shared(spark) else ""
         schemas = {layer: layer + suffix for layer in LAYERS}
         return cls(spark, scratch_path(spark, "warehouse"), schemas)
 

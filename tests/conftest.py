@@ -7,12 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from desklens.operators import joins
 from desklens.session import get_session
-from desklens.sources import tables
 from desklens.sources.warehouse import Warehouse
 from tests import messy
-from tests.helpers import land, session_settings
+from tests.helpers import FAR_FROM_UTC, land, paths_for_large_data, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +21,13 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        # Hundreds of tiny queries gain nothing from the optimising compiler or call-site capture.
+        # The rest only shortens the start-up of thousands of tiny jobs.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
         ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = get_session("desklens-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -35,12 +35,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    """Sample tables with 350 tickets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with 3,500 tickets."""
@@ -59,15 +53,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Take the paths meant for large data: salted joins, no broadcasts, partitioned tables."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(tables, "PARTITIONING_BYTES", 0)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with paths_for_large_data(spark):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield

@@ -13,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +23,8 @@ from desklens.sources.versions import VersionedFolder
 
 Record = dict[str, Any]
 
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -52,10 +55,9 @@ def by_sql(name: str, data_dir: str) -> pa.Table:
 
 def records(rows: DataFrame | pa.Table) -> list[Record]:
     """The rows as dictionaries, with instants as naive UTC times."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return [
         {name: v.replace(tzinfo=None) if isinstance(v, datetime) else v for name, v in row.items()}
-        for row in table.to_pylist()
+        for row in _as_arrow(rows).to_pylist()
     ]
 
 
@@ -72,10 +74,9 @@ def keyed(rows: DataFrame | pa.Table, key: str) -> dict[Any, Record]:
     return found
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order; doubles may differ by summation error."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _as_arrow(actual), _as_arrow(expected)
     assert _types(got) == _types(wanted)
     assert got.num_rows == wanted.num_rows
     for left, right in zip(*(sorted(records(t), key=_order) for t in (got, wanted)), strict=True):
@@ -95,6 +96,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as large: salted joins, no broadcasts, partitioned output."""
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, no_broadcasts):
+        patch.setattr("desklens.operators.joins.BROADCAST_BYTES", -1)
+        patch.setattr("desklens.sources.tables.PARTITIONING_BYTES", 0)
+        yield
+
+
 @contextmanager
 def stopping_at(folder_name: str) -> Iterator[None]:
     """Stop a job when it has written the files of a table or model, but not yet published them."""
@@ -105,11 +116,13 @@ def stopping_at(folder_name: str) -> Iterator[None]:
             raise Stopped(folder_name)
         publish(folder, number, record)
 
-    VersionedFolder.publish = publish_or_stop
-    try:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedFolder, "publish", publish_or_stop)
         yield
-    finally:
-        VersionedFolder.publish = publish
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:

@@ -16,7 +16,7 @@ AS_OF = ("--as-of", "2025-12-31")
 
 @pytest.fixture(scope="module")
 def refreshed(spark, messy_dir, tmp_path_factory):
-    """A warehouse whose refresh was stopped in its second and fourth stage before it got through."""
+    """A warehouse whose refresh was stopped in stages two and four before it got through."""
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("refreshed"))
 
     def run(*arguments):
@@ -82,7 +82,8 @@ def test_the_score_mart_from_a_score_table_elsewhere(spark, messy_dir, tmp_path)
     scores = there.table("raw", "ticket_ml_scores").location.path
     assert main(["score-mart", "--scores", scores, "--warehouse", here.root.path]) == 0
     assert_same(here.read("marts", "fct_ticket_scores"), by_sql("fct_ticket_scores", messy_dir))
-    assert column(here.read("quality", "check_results"), "table_name").count("fct_ticket_scores") == 4
+    checked = column(here.read("quality", "check_results"), "table_name")
+    assert checked.count("fct_ticket_scores") == 4
 
 
 @pytest.mark.parametrize(

@@ -30,6 +30,10 @@ CLEAN = {
 }
 
 
+def stored_reports(warehouse):
+    return {name: warehouse.read("reports", name) for name in (warehouse.root / "reports").names()}
+
+
 def leader(rows, name, measure):
     ranked = ((-row[measure], row[name]) for row in rows if None not in (row[name], row[measure]))
     return min(ranked)[1]
@@ -116,7 +120,7 @@ def test_the_sla_report_stores_its_tables_and_agrees_with_them(spark, messy_dir,
     facts = reports.sla_snapshot(data.ticket_facts())
     [findings] = records(reports.sla_report(facts, data.current_agents(), warehouse))
 
-    stored = {name: warehouse.read("reports", name) for name in (warehouse.root / "reports").names()}
+    stored = stored_reports(warehouse)
     assert len(stored) == 9
     [ttest] = records(stored.pop("csat_ttest"))
     for name, rows in stored.items():
@@ -140,7 +144,7 @@ def test_the_agent_report_stores_its_tables_and_agrees_with_them(spark, messy_di
     weekly = materialize(SupportData(spark, messy_dir).agent_weeks())
     [findings] = records(reports.agent_report(weekly, warehouse))
 
-    stored = {name: warehouse.read("reports", name) for name in (warehouse.root / "reports").names()}
+    stored = stored_reports(warehouse)
     assert len(stored) == 8
     for name, rows in stored.items():
         assert_same(rows, by_sql(name, messy_dir))

@@ -50,8 +50,8 @@ def test_only_the_weeks_that_a_ticket_leaves_or_enters_are_rewritten(spark, tmp_
         solved("t2", "bo", "2024-02-02"),
         solved("t3", "bo", "2024-06-03"),
     ]
-    folder = land(tmp_path, tickets=tickets, ticket_updates=[move], agents=[], agent_team_history=[])
-    data = SupportData(spark, folder)
+    land(tmp_path, tickets=tickets, ticket_updates=[move], agents=[], agent_team_history=[])
+    data = SupportData(spark, tmp_path)
     merges.store_tickets(data.staged("tickets"), warehouse)
     merges.refresh_agent_performance(data.current_agents(), warehouse)
     merges.merge_ticket_updates(data.staged("ticket_updates"), warehouse)
@@ -75,7 +75,8 @@ def test_team_moves_in_shuffled_repeated_and_stopped_batches(spark, messy_dir, w
     assert_same(warehouse.read("live", merges.TEAM_HISTORY), before)
 
     for part in (2, 0, 1, 2):
-        history = merges.merge_team_changes(changes.where(F.col("change_id") % 3 == part), warehouse)
+        batch = changes.where(F.col("change_id") % 3 == part)
+        history = merges.merge_team_changes(batch, warehouse)
     assert_same(history, by_sql("scd2_merge_team_changes", messy_dir))
     reported = messy.tables()["team_changes"]
     undated = {move["change_id"] for move in reported if move["effective_from"] in messy.BAD_DATES}

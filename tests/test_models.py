@@ -44,8 +44,8 @@ def trained(spark, sample_dir, tmp_path_factory):
 
 
 def auc_by_pairs(rows, score="escalation_probability") -> float:
-    good, bad = (np.array([r[score] for r in rows if r["is_escalated"] is f]) for f in (True, False))
-    return float((np.sign(good[:, None] - bad).mean() + 1) / 2)
+    good, bad = ([r[score] for r in rows if r["is_escalated"] is flag] for flag in (True, False))
+    return float((np.sign(np.subtract.outer(good, bad)).mean() + 1) / 2)
 
 
 def objective_and_slack(coefficients, data_dir) -> tuple[float, float]:
@@ -173,8 +173,8 @@ def test_faint_terms_are_fitted_when_they_carry_the_signal(spark):
 def test_one_category_gives_no_coefficients_but_a_certain_prediction(spark):
     rows = literal_rows(spark, [("t1", "bug", ""), ("t2", "bug", "?"), ("t3", None, "hi")], TEXTS)
     assert category.fit_coefficients(rows, []).isEmpty()
-    predicted = records(CategoryModel.fit(rows, []).predict(rows))
-    assert {(r["predicted_category"], r["category_confidence"]) for r in predicted} == {("bug", 1.0)}
+    scored = records(CategoryModel.fit(rows, []).predict(rows))
+    assert {(r["predicted_category"], r["category_confidence"]) for r in scored} == {("bug", 1.0)}
     with pytest.raises(ValueError, match="no example with a category"):
         CategoryModel.fit(rows.where("category IS NULL"), [])
 
@@ -213,7 +213,7 @@ def test_saved_models_score_odd_tickets_exactly_as_before_saving(spark, trained,
     assert all(None not in row.values() for row in records(scored))
 
 
-def test_a_stopped_save_leaves_the_earlier_model_and_a_damaged_one_is_named(spark, trained, tmp_path):
+def test_a_stopped_save_changes_nothing_and_a_damaged_piece_is_named(spark, trained, tmp_path):
     store = ModelStore(spark, tmp_path / "models")
     store.save(trained.category.model)
     with stopping_at("models"), pytest.raises(Stopped):

@@ -2,30 +2,68 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from desklens.queries import plain_sql
 from desklens.queries.index import all_queries
-from tests.helpers import assert_same, by_sql
+from tests.helpers import FAR_FROM_UTC, assert_same, by_sql, paths_for_large_data, session_settings
 
 QUERIES = all_queries()
 
-# The full refresh and the streams meet their SQL in their own tests, after stops and restarts.
-STATED = [
-    name
-    for name in QUERIES
-    if name in plain_sql.names() and name != "full_refresh" and not name.startswith("stream_")
-]
+# The full refresh is compared with its SQL in the command tests, after two stops and restarts.
+STATED = [name for name in QUERIES if name in plain_sql.names() and name != "full_refresh"]
+
+
+def run_selected(spark, request, data_dir: str) -> dict[str, Future]:
+    """Run the queries of the selected tests side by side, which is several times faster."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr("desklens.sources.warehouse.catalog_is_shared", lambda _spark: True)
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, request, sample_dir):
+    return run_selected(spark, request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def messy_results(spark, request, messy_dir):
+    with paths_for_large_data(spark), session_settings(spark, FAR_FROM_UTC):
+        return run_selected(spark, request, messy_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), by_sql(name, sample_dir))
+def test_on_the_sample_tables(sample_results, sample_dir, name):
+    assert_same(sample_results[name].result(), by_sql(name, sample_dir))
 
 
-@pytest.mark.usefixtures("as_if_huge", "far_from_utc")
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_rows_by_the_paths_for_large_data(spark, messy_dir, name):
+def test_on_messy_rows_by_the_paths_for_large_data(messy_results, messy_dir, name):
     expected = by_sql(name, messy_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, messy_dir), expected)
+    assert_same(messy_results[name].result(), expected)
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"id": ["a", "b"], "rate": [1.0, 2.00001]},
+        {"id": ["a", "b"], "rate": [1.0, None]},
+        {"id": ["a", "b"], "rate": [1, 2]},
+        {"id": ["a", "b", "b"], "rate": [1.0, 2.0, 2.0]},
+        {"id": ["b", "a"], "rate": [1.0, 2.0]},
+        {"rate": [1.0, 2.0], "id": ["a", "b"]},
+    ],
+)
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same(pa.table({"id": ["a", "b"], "rate": [1.0, 2.0]}), pa.table(other))

@@ -119,6 +119,6 @@ def test_active_counts_are_close_to_exact(spark, data_dir):
         (scores.risk_tier_counts, "escalation_risk_tier", False),
     ],
 )
-def test_reports_are_listed_in_order_with_null_as_the_least(spark, messy_dir, query, by, descending):
+def test_reports_are_in_order_with_null_as_the_least(spark, messy_dir, query, by, descending):
     listed = column(query(spark, messy_dir), by)
     assert listed == sorted(listed, key=lambda v: (v is not None, v), reverse=descending)

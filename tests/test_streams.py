@@ -8,7 +8,6 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from desklens.queries import streams
 from desklens.sources.landing import Landing
 from desklens.sources.versions import VersionedFolder
 from desklens.streaming import comments, tickets
@@ -38,11 +37,6 @@ def few_state_partitions(spark):
         yield
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_drained_stream_matches_its_sql(spark, sample_dir, name):
-    assert_same(getattr(streams, name)(spark, sample_dir), by_sql(name, sample_dir))
-
-
 @pytest.mark.usefixtures("as_if_huge", "far_from_utc")
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_rows_copies_restarts_and_replayed_batches(
