@@ -8,23 +8,31 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
+
 from desklens import commands
 from desklens.session import get_session
 from desklens.sources.schemas import SchemaError
 from desklens.sources.warehouse import LAYERS, Warehouse
+from desklens.streaming.runner import Pace
 
 _log = logging.getLogger("desklens")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     spark = get_session(f"desklens {args.command}")
     try:
-        return args.run(args, Warehouse(spark, args.warehouse, dict(args.schema))) or 0
-    except (FileNotFoundError, SchemaError) as problem:
+        warehouse = Warehouse(spark, args.warehouse, dict(args.schema))
+    except ValueError as problem:
+        parser.error(str(problem))
+    try:
+        return args.run(args, warehouse) or 0
+    except (FileNotFoundError, SchemaError, AnalysisException) as problem:
         _log.error("%s", problem)
         return commands.BAD_INPUT
 
@@ -82,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(commands.stream, landing, models)
     stream.add_argument("table", choices=commands.STREAMS, help="the live table to keep")
     stream.add_argument("--every", help='keep running and look for files at, say, "1 minute"')
+    stream.add_argument(
+        "--batch-bytes", type=int, default=Pace.batch_bytes, help="input size of one micro-batch"
+    )
     compact = command(commands.compact)
     compact.add_argument("layer", choices=LAYERS)
     compact.add_argument("table")
@@ -100,6 +111,4 @@ def _option(flag: str, **settings: object) -> argparse.ArgumentParser:
 
 def _layer_and_schema(text: str) -> tuple[str, str]:
     layer, _, schema = text.partition("=")
-    if layer not in LAYERS or not schema:
-        raise argparse.ArgumentTypeError(f"expected LAYER=NAME with one of {', '.join(LAYERS)}")
     return layer, schema

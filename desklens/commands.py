@@ -14,7 +14,6 @@ from desklens.plans import merges, quality, reports, training
 from desklens.plans.refresh import full_refresh
 from desklens.queries.index import all_queries
 from desklens.sources.files import Location
-from desklens.sources.landing import Landing
 from desklens.sources.schemas import RAW_TABLES
 from desklens.sources.scratch import materialize
 from desklens.sources.tables import Table
@@ -42,20 +41,20 @@ def refresh(args: Namespace, warehouse: Warehouse) -> None:
 
     A stopped run resumes at its first unfinished stage when started with the same arguments.
     """
-    landing = Landing(warehouse.spark, args.input)
+    landing = _landed(args, warehouse).landing
     _show(full_refresh(landing, warehouse, _models(args, warehouse), args.as_of))
 
 
 def load(args: Namespace, warehouse: Warehouse) -> None:
     """Replace the five raw tables with the landed exports."""
-    stored = loading.load_raw_tables(Landing(warehouse.spark, args.input), warehouse)
+    stored = loading.load_raw_tables(_landed(args, warehouse).landing, warehouse)
     _show(loading.describe_columns(stored))
 
 
 def build(args: Namespace, warehouse: Warehouse) -> int:
     """Build and check the staging views and the four support marts."""
     if args.input:
-        raw_names = loading.attach_landed_tables(Landing(warehouse.spark, args.input), warehouse)
+        raw_names = loading.attach_landed_tables(_landed(args, warehouse).landing, warehouse)
     else:
         raw_names = loading.attach_raw_tables(warehouse)
     summary = building.build_support_marts(raw_names, warehouse, args.as_of, args.strict)
@@ -118,7 +117,7 @@ def score(args: Namespace, warehouse: Warehouse) -> None:
 
 def publish_scores(args: Namespace, warehouse: Warehouse) -> None:
     """Publish landed model outputs, with decisions and risk tiers, as the score table."""
-    building.publish_scores(Landing(warehouse.spark, args.input).read("model_scores"), warehouse)
+    building.publish_scores(_landed(args, warehouse).landing.read("model_scores"), warehouse)
 
 
 def score_mart(args: Namespace, warehouse: Warehouse) -> None:
@@ -148,8 +147,8 @@ def merge_teams(args: Namespace, warehouse: Warehouse) -> None:
 def stream(args: Namespace, warehouse: Warehouse) -> None:
     """Bring a live table up to date with the files that have landed since the last run."""
     needs = {"store": _models(args, warehouse)} if args.table == comments.ROUTES else {}
-    landing = Landing(warehouse.spark, args.input)
-    STREAMS[args.table](landing, warehouse, pace=Pace(args.every), **needs).awaitTermination()
+    landing, pace = _landed(args, warehouse).landing, Pace(args.every, args.batch_bytes)
+    STREAMS[args.table](landing, warehouse, pace=pace, **needs).awaitTermination()
 
 
 def compact(args: Namespace, warehouse: Warehouse) -> None:
@@ -175,7 +174,7 @@ def sql(args: Namespace, warehouse: Warehouse) -> None:
 
 
 def _landed(args: Namespace, warehouse: Warehouse) -> SupportData:
-    return SupportData(warehouse.spark, args.input)
+    return SupportData(warehouse.spark, args.input, validating=True)
 
 
 def _models(args: Namespace, warehouse: Warehouse) -> ModelStore:

@@ -21,8 +21,10 @@ from desklens.sources.scratch import materialize
 class SupportData:
     """Models straight from a landing folder. They are lazy, so Spark reads only what is used."""
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike[str]) -> None:
-        self.landing = Landing(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str | os.PathLike[str], validating: bool = False
+    ) -> None:
+        self.landing = Landing(spark, folder, validating)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The five full exports as landed, by name."""

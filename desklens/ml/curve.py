@@ -21,6 +21,9 @@ from desklens.operators.evaluation import roc_auc, roc_counts
 # Boosting ends once this many trees in a row have brought no better ROC-AUC.
 PATIENCE = 20
 
+# Up to this many training rows the curve tends to stall within three times the patience.
+_STALLS_SOON_ROWS = 100_000
+
 _CURVE = "boosting_round int, validation_auc double, is_best boolean"
 
 
@@ -47,14 +50,17 @@ def boost_until_auc_stalls(
 ) -> TrainingCurve:
     """Boost on ``train`` until ROC-AUC on ``validation`` has not improved for ``patience`` trees.
 
-    MLlib can neither stop on ROC-AUC nor continue a fit. So a short ensemble is grown first, which
-    usually contains the stop, and the full number of trees only if the curve is still rising.
+    MLlib can neither stop on ROC-AUC nor continue a fit, so trees are grown first and cut back to
+    the stop afterwards. On little data a short ensemble is tried before the full one.
     """
     if validation.dropna(subset="is_escalated").select("is_escalated").distinct().count() < 2:
         raise ValueError("ROC-AUC needs both escalated and other tickets among the held-out rows")
     rows = TrainingRows.prepare(train, stop_words)
     held_out = PipelineModel(list(rows.stages)).transform(validation)
-    for budget in sorted({min(3 * patience, boosting.max_rounds), boosting.max_rounds}):
+    budgets = [boosting.max_rounds]
+    if rows.count <= _STALLS_SOON_ROWS and 3 * patience < boosting.max_rounds:
+        budgets.insert(0, 3 * patience)
+    for budget in budgets:
         trees = boosting.learner(budget).fit(rows.vectors)
         aucs = until_stalled(auc_after_each_tree(trees, held_out), patience)
         if len(aucs) - _best_count(aucs) == patience:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import (
@@ -17,10 +19,10 @@ from pyspark.ml.feature import (
     StopWordsRemover,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklens.operators.bounded import collect_small
+from desklens.operators.bounded import collect_small, literal_rows
 
 # A word is a run of at least two letters, numbers or underscores, in any script.
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -37,6 +39,16 @@ class VocabularyRule:
     min_documents: int = 1
 
 
+class Term(NamedTuple):
+    """A word or word pair of a vocabulary, with its counts and smoothed idf."""
+
+    term: str
+    rank: int
+    term_count: int
+    document_count: int
+    idf: float
+
+
 def stop_word_list(stop_words: DataFrame) -> list[str]:
     """The stop word table as the list that a model carries with it."""
     return sorted(row.word for row in collect_small(stop_words.dropna(), "stop words"))
@@ -47,8 +59,8 @@ def with_terms(examples: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return PipelineModel(_term_stages(stop_words)).transform(examples)
 
 
-def select_vocabulary(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
-    """The vocabulary of the ``all_terms`` lists: rank, counts and smoothed idf of each term.
+def select_vocabulary(documents: DataFrame, rule: VocabularyRule) -> list[Term]:
+    """The vocabulary of the ``all_terms`` lists, most frequent first.
 
     One pass and one partly aggregated shuffle give all three counts. A document lists its terms
     twice, without and with repeats, and adds a marker whose count is the number of documents.
@@ -72,15 +84,18 @@ def select_vocabulary(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
         .orderBy(*order)
         .limit(rule.size + 1)
     )
-    marker_first = Window.orderBy(*order)
-    all_documents = F.first("document_count").over(marker_first)
-    return kept.select(
-        "term",
-        (F.row_number().over(marker_first) - 1).alias("rank"),
-        "term_count",
-        "document_count",
-        (F.log((1 + all_documents) / (1 + F.col("document_count"))) + 1).alias("idf"),
-    ).where(F.col("rank") > 0)
+    counts = {term: (total, holders) for term, total, holders in kept.collect()}
+    _, all_documents = counts.pop(_NO_TERM, (0, 0))
+    return [
+        Term(term, rank, total, holders, math.log((1 + all_documents) / (1 + holders)) + 1)
+        for rank, (term, (total, holders)) in enumerate(counts.items(), start=1)
+    ]
+
+
+def vocabulary_table(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
+    """``select_vocabulary`` as a table."""
+    columns = "term string, rank int, term_count bigint, document_count bigint, idf double"
+    return literal_rows(documents.sparkSession, select_vocabulary(documents, rule), columns)
 
 
 @dataclass(frozen=True)
@@ -94,8 +109,7 @@ class TfIdf:
     @classmethod
     def fit(cls, examples: DataFrame, stop_words: Sequence[str], rule: VocabularyRule) -> TfIdf:
         """Choose the vocabulary from the comments of ``examples``."""
-        vocabulary = select_vocabulary(with_terms(examples, stop_words), rule)
-        rows = sorted(collect_small(vocabulary.select("term", "idf"), "terms", rule.size))
+        rows = sorted(select_vocabulary(with_terms(examples, stop_words), rule))
         return cls(stop_words, [row.term for row in rows], [row.idf for row in rows])
 
     def stages(self) -> list[Transformer]:

@@ -26,10 +26,12 @@ def with_running_totals(
     ``order`` has to leave no ties within a group.
     """
     ranges = rows.repartitionByRange(*groups, *order)
-    sliced = freeze(ranges.withColumn(_SLICE, F.struct(*groups, F.spark_partition_id().alias("n"))))
+    # The constant makes all rows one group if no column divides them.
+    group = F.struct(F.lit(0), *groups).alias("group")
+    sliced = freeze(ranges.withColumn(_SLICE, F.struct(group, F.spark_partition_id().alias("n"))))
 
     earlier_slices = (
-        Window.partitionBy(*(f"{_SLICE}.{group}" for group in groups))
+        Window.partitionBy(f"{_SLICE}.group")
         .orderBy(f"{_SLICE}.n")
         .rowsBetween(Window.unboundedPreceding, -1)
     )

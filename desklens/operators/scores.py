@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens import domain
@@ -132,6 +132,38 @@ def routing_recommendation_audit(
     )
 
 
+def routing_confidence_tradeoff(judged: DataFrame) -> DataFrame:
+    """What routing only confident predictions would give, from ``with_outcomes``.
+
+    For each least confidence from 0 to 0.9: how many tickets would be routed without a person, and
+    the share of those that would reach the queue that their real category calls for.
+    """
+    chosen, due = (rules.recommended_team(F.col(c)) for c in ("predicted_category", "category"))
+    marked = judged.dropna(subset=["predicted_category", "category", "category_confidence"]).select(
+        "category_confidence", (chosen == due).alias("is_right")
+    )
+
+    def at_least(confidence: float) -> Column:
+        is_routed = F.col("category_confidence") >= confidence
+        return F.struct(
+            F.lit(confidence).alias("min_confidence"),
+            F.count_if(is_routed).alias("routed"),
+            F.count_if(is_routed & F.col("is_right")).alias("right"),
+        )
+
+    levels = F.array([at_least(tenths / 10) for tenths in range(10)])
+    return (
+        marked.agg(F.count("*").alias("tickets"), levels.alias("levels"))
+        .select("tickets", F.inline("levels"))
+        .select(
+            "min_confidence",
+            "routed",
+            rate("routed", "tickets").alias("routed_pct"),
+            rate("right", "routed").alias("right_queue_pct"),
+        )
+    )
+
+
 def with_outcomes(scores: DataFrame, tickets: DataFrame) -> DataFrame:
     """The scores of known tickets, with what really happened: category and escalation."""
     return scores.join(tickets.select("ticket_id", "category", "is_escalated"), "ticket_id")

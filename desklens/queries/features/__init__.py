@@ -45,7 +45,7 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most frequent words and word pairs, with their inverse document frequencies."""
     data = SupportData(spark, data_dir)
     documents = text.with_terms(data.examples(), data.stop_words())
-    return text.select_vocabulary(documents, category.VOCABULARY)
+    return text.vocabulary_table(documents, category.VOCABULARY)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,11 @@ def routing_recommendation_audit(spark: SparkSession, data_dir: str) -> DataFram
     return scores.routing_recommendation_audit(data.scores(), tickets, agents)
 
 
+def routing_confidence_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tickets could be routed automatically, and how well, at each least confidence."""
+    return scores.routing_confidence_tradeoff(_judged(spark, data_dir))
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SupportData(spark, data_dir)
     return scores.with_outcomes(data.scores(), data.staged("tickets"))

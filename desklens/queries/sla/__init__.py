@@ -57,6 +57,11 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.response_time_percentiles(SupportData(spark, data_dir).ticket_facts())
 
 
+def ticket_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tickets of each priority were opened, resolved and left open, day by day."""
+    return sla.ticket_backlog_daily(SupportData(spark, data_dir).ticket_facts())
+
+
 def escalation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often tickets escalate at each priority, within and outside the SLA."""
     return sla.escalation_drivers(SupportData(spark, data_dir).ticket_facts())

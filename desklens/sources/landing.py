@@ -17,11 +17,17 @@ class Landing:
 
     Values come back as delivered, except that NaN becomes null: to Spark NaN is a number, the
     greatest of all, and a single one would spoil every mean and threshold downstream.
+
+    Spark reads an absent column as null. With ``validating``, each table is checked before its
+    first use, at the price of reading the footer of every file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | os.PathLike[str], validating: bool = False
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, os.fspath(folder))
+        self._unchecked = set(LANDED) if validating else set()
 
     def location(self, table: str) -> Location:
         """Where a table is delivered."""
@@ -34,14 +40,19 @@ class Landing:
             raise FileNotFoundError(f"{table} has not been delivered to {source.path}")
         delivered = self.spark.read.parquet(source.path, mergeSchema=True)
         enforce(delivered, LANDED[table], table)
+        self._unchecked.discard(table)
 
     def read(self, table: str) -> DataFrame:
         """All rows delivered so far."""
+        if table in self._unchecked:
+            self.validate(table)
         rows = self.spark.read.schema(LANDED[table]).parquet(self.location(table).path)
         return _without_nan(rows, table)
 
     def stream(self, table: str, batch_bytes: int) -> DataFrame:
         """The rows as their files arrive, in micro-batches of about ``batch_bytes`` at most."""
+        if table in self._unchecked:
+            self.validate(table)
         source = self.location(table)
         if not source.is_folder():
             # A file stream watches a folder or a glob, so a lone file is named by a glob.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from desklens.cli import main
@@ -107,6 +109,30 @@ def test_a_command_stores_its_table(spark, messy_dir, tmp_path, arguments, store
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_missing_input_is_reported_in_one_line(tmp_path, caplog):
-    assert main(["sla-report", "--warehouse", str(tmp_path)]) == BAD_INPUT
-    assert "no table has been published" in caplog.text
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["sla-report"], "no table has been published"),
+        (["sla-report", "--input", "/nowhere"], "tickets has not been delivered"),
+        (["query", "sla_overview", "--input", "/nowhere"], "Path does not exist"),
+        (["sql", "SELECT * FROM marts.typo"], "cannot be found"),
+    ],
+)
+def test_a_missing_input_is_reported_without_a_traceback(tmp_path, caplog, arguments, message):
+    assert main([*arguments, "--warehouse", str(tmp_path)]) == BAD_INPUT
+    assert message in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("arguments", [["agent-report"], ["stream", "sla_daily"]])
+def test_a_delivery_without_a_column_is_refused_not_read_as_null(tmp_path, caplog, arguments):
+    pq.write_table(pa.table({"ticket_id": ["t"]}), tmp_path / "tickets.parquet")
+    assert main([*arguments, "--input", str(tmp_path), "--warehouse", str(tmp_path)]) == BAD_INPUT
+    assert "sla_breached is missing" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_bad_schema_name_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["build", "--warehouse", str(tmp_path), "--schema", "marts=a b"])
+    assert "may hold only letters" in capsys.readouterr().err
