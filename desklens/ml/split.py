@@ -34,8 +34,8 @@ def with_split(
     draws = examples.where(F.col(label).isNotNull()).select(label, draw.alias("draw"))
     cutoffs = materialize(_last_test_draws(draws, label, test_share))
     split = F.when(draw <= F.col("last_test_draw"), TEST).when(F.col(label).isNotNull(), TRAIN)
-    judged = look_up(examples, cutoffs, label, spread_by="ticket_id")
-    return judged.select(*examples.columns, split.alias(output))
+    with_cutoff = look_up(examples, cutoffs, label, spread_by="ticket_id")
+    return with_cutoff.select(*examples.columns, split.alias(output))
 
 
 def _last_test_draws(draws: DataFrame, label: str, test_share: float) -> DataFrame:

@@ -61,13 +61,13 @@ def risk_tier_counts(scores: DataFrame) -> DataFrame:
     return tiers.orderBy("escalation_risk_tier")
 
 
-def risk_tier_calibration(judged: DataFrame) -> DataFrame:
+def risk_tier_calibration(outcomes: DataFrame) -> DataFrame:
     """Each risk tier's predicted and actual escalation rate, from ``with_outcomes``.
 
     A model that favours recall overstates probabilities; this shows what a tier really means.
     """
     return (
-        judged.where(F.col("is_escalated").isNotNull())
+        outcomes.where(F.col("is_escalated").isNotNull())
         .groupBy("escalation_risk_tier")
         .agg(
             F.count("*").alias("tickets"),
@@ -132,16 +132,15 @@ def routing_recommendation_audit(
     )
 
 
-def routing_confidence_tradeoff(judged: DataFrame) -> DataFrame:
+def routing_confidence_tradeoff(outcomes: DataFrame) -> DataFrame:
     """What routing only confident predictions would give, from ``with_outcomes``.
 
     For each least confidence from 0 to 0.9: how many tickets would be routed without a person, and
     the share of those that would reach the queue that their real category calls for.
     """
     chosen, due = (rules.recommended_team(F.col(c)) for c in ("predicted_category", "category"))
-    marked = judged.dropna(subset=["predicted_category", "category", "category_confidence"]).select(
-        "category_confidence", (chosen == due).alias("is_right")
-    )
+    complete = outcomes.dropna(subset=["predicted_category", "category", "category_confidence"])
+    marked = complete.select("category_confidence", (chosen == due).alias("is_right"))
 
     def at_least(confidence: float) -> Column:
         is_routed = F.col("category_confidence") >= confidence

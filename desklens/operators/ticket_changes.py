@@ -37,7 +37,7 @@ def exported_versions(tickets: DataFrame) -> DataFrame:
     """Staged tickets as ticket versions that are older than any update."""
     return tickets.withColumns(
         {
-            "updated_at": F.lit(None).cast("timestamp"),
+            "updated_at": F.lit(None).cast("timestamp_ltz"),
             "update_id": F.lit(None).cast("bigint"),
             "is_deleted": F.lit(False),
         }

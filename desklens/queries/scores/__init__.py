@@ -1,4 +1,4 @@
-"""Publishing, judging and acting on the landed model scores."""
+"""Publishing, evaluating and acting on the landed model scores."""
 
 from __future__ import annotations
 
@@ -24,37 +24,37 @@ def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the tickets of each risk tier really escalated, against what was predicted."""
-    return scores.risk_tier_calibration(_judged(spark, data_dir))
+    return scores.risk_tier_calibration(_outcomes(spark, data_dir))
 
 
 def category_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the category predictions, per class and overall."""
-    return evaluation.classification_report(evaluation.confusion_counts(_judged(spark, data_dir)))
+    return evaluation.classification_report(evaluation.confusion_counts(_outcomes(spark, data_dir)))
 
 
 def category_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories the predictions take for which."""
-    return evaluation.confusion_matrix(evaluation.confusion_counts(_judged(spark, data_dir)))
+    return evaluation.confusion_matrix(evaluation.confusion_counts(_outcomes(spark, data_dir)))
 
 
 def escalation_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix, precision, recall and F1 of the escalation scores at 0.5."""
-    return evaluation.escalation_report(_judged(spark, data_dir))
+    return evaluation.escalation_report(_outcomes(spark, data_dir))
 
 
 def escalation_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC-AUC of the escalation probabilities."""
-    return evaluation.roc_auc(evaluation.roc_counts(_judged(spark, data_dir)))
+    return evaluation.roc_auc(evaluation.roc_counts(_outcomes(spark, data_dir)))
 
 
 def escalation_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of the escalation probabilities, one point per distinct value."""
-    return evaluation.roc_curve(evaluation.roc_counts(_judged(spark, data_dir)))
+    return evaluation.roc_curve(evaluation.roc_counts(_outcomes(spark, data_dir)))
 
 
 def escalation_threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert thresholds that catch 80, 90, 95 and 99% of escalations, and their precision."""
-    return evaluation.thresholds_for_recall(evaluation.roc_counts(_judged(spark, data_dir)))
+    return evaluation.thresholds_for_recall(evaluation.roc_counts(_outcomes(spark, data_dir)))
 
 
 def high_value_at_risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,9 @@ def routing_recommendation_audit(spark: SparkSession, data_dir: str) -> DataFram
 
 def routing_confidence_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickets could be routed automatically, and how well, at each least confidence."""
-    return scores.routing_confidence_tradeoff(_judged(spark, data_dir))
+    return scores.routing_confidence_tradeoff(_outcomes(spark, data_dir))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SupportData(spark, data_dir)
     return scores.with_outcomes(data.scores(), data.staged("tickets"))

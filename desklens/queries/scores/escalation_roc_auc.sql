@@ -1,11 +1,11 @@
 -- The Mann-Whitney statistic from mid-ranks.
--- uses: judged_escalations
+-- uses: escalation_outcomes
 WITH ranked AS (
     SELECT
         is_escalated,
         rank() OVER (ORDER BY probability) + (count(*) OVER (PARTITION BY probability) - 1) / 2
             AS mid_rank
-    FROM judged_escalations
+    FROM escalation_outcomes
 )
 SELECT
     count(*) FILTER (is_escalated) AS positives,

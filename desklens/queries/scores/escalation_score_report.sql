@@ -1,4 +1,4 @@
--- uses: judged_escalations
+-- uses: escalation_outcomes
 WITH counted AS (
     SELECT
         class,
@@ -8,7 +8,7 @@ WITH counted AS (
         count(*) FILTER ((probability > 0.5) = class) AS predicted,
         if(class, predicted_escalated, predicted_not_escalated) AS correct
     FROM (VALUES (false), (true)) AS classes (class)
-    LEFT JOIN judged_escalations ON class IN (is_escalated, probability > 0.5)
+    LEFT JOIN escalation_outcomes ON class IN (is_escalated, probability > 0.5)
     GROUP BY class
 )
 SELECT

@@ -1,5 +1,5 @@
 -- uses: fct_ticket_scores
-WITH judged AS (
+WITH routes AS (
     SELECT
         unnest(range(10)) / 10 AS min_confidence,
         category_confidence,
@@ -17,5 +17,5 @@ SELECT
     round(100 * routed / nullif(count(is_right), 0) + 1e-9, 1) AS routed_pct,
     round(100 * count(*) FILTER (category_confidence >= min_confidence AND is_right)
         / nullif(routed, 0) + 1e-9, 1) AS right_queue_pct
-FROM (SELECT range / 10 AS min_confidence FROM range(10)) LEFT JOIN judged USING (min_confidence)
+FROM (SELECT range / 10 AS min_confidence FROM range(10)) LEFT JOIN routes USING (min_confidence)
 GROUP BY min_confidence

@@ -62,9 +62,9 @@ def ticket_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.ticket_backlog_daily(SupportData(spark, data_dir).ticket_facts())
 
 
-def escalation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often tickets escalate at each priority, within and outside the SLA."""
-    return sla.escalation_drivers(SupportData(spark, data_dir).ticket_facts())
+    return sla.escalation_factors(SupportData(spark, data_dir).ticket_facts())
 
 
 def csat_by_priority_breach(spark: SparkSession, data_dir: str) -> DataFrame:

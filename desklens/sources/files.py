@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -75,10 +76,13 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application made removed when the application ends."""
-        file_system, path = self._resolve()
+    def temporary_child(self, prefix: str) -> Location:
+        """Make a new, empty folder in this one, to be removed when the application ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        file_system, path = child._resolve()
+        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        return child
 
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

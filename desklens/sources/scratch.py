@@ -30,8 +30,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    shared = spark.conf.get(_SETTING, None) or checkpoint_folder(spark)
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return (_shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,13 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size. The table's folder is made here, and is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = Location(spark, scratch_path(spark, "rows"))
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = (_shared_folder(spark).temporary_child("scratch") / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` reliably. Unlike ``materialize``, this keeps partitions and row order."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    return Location(spark, spark.conf.get(_SETTING, None) or checkpoint_folder(spark))

@@ -25,8 +25,8 @@ from desklens.sources.versions import VERSION, VersionedFolder
 # A table made from less data than this is not partitioned: that would only yield small files.
 PARTITIONING_BYTES = 8 * GIGABYTE
 
-# With this many appends or upserts pending they are merged into one, so reads list few folders.
-MAX_PENDING = 64
+# Appends and upserts are merged in runs of this length, once each, so that reads open few files.
+MERGE_RUN = 64
 
 _REMOVED = "_removed"
 
@@ -37,9 +37,10 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class TableState:
-    """What a table consists of at one moment."""
+    """What a table consists of at one moment. Its first ``settled`` versions need no merging."""
 
     versions: list[int]
+    settled: int
     columns: dict[str, Any]
     key: list[str]
     partition_by: list[str]
@@ -104,6 +105,7 @@ class Table:
         """Make ``rows`` the whole table. ``notes`` are published in the same step as the rows."""
         state = TableState(
             versions=[],
+            settled=1,
             columns=rows.schema.toNullable().jsonValue(),
             key=list(key),
             partition_by=list(partition_by),
@@ -155,12 +157,12 @@ class Table:
         state = self.state()
         if state.key != key:
             raise ValueError(f"{self.location.path} has the key {state.key}, not {key}")
-        full, *pending = state.versions
-        if len(pending) < MAX_PENDING:
+        earlier, run = state.versions[: state.settled], state.versions[state.settled :]
+        if len(run) < MERGE_RUN:
             return state
-        changes = self._scan(state, pending)
-        merged = last_per_key(changes, key, [VERSION]) if key else changes
-        self._write(merged.drop(VERSION), dataclasses.replace(state, versions=[full]))
+        changes = self._scan(state, run)
+        merged = (last_per_key(changes, key, [VERSION]) if key else changes).drop(VERSION)
+        self._write(merged, dataclasses.replace(state, versions=earlier, settled=state.settled + 1))
         return self.state()
 
     def _scan(self, state: TableState, versions: Sequence[int]) -> DataFrame:

@@ -41,13 +41,18 @@ def ingest_comments(
         .when(F.isnull("created_at"), "missing_time")
         .when(F.isnull("instant"), "unreadable_time")
     )
-    judged = (
+    arriving = (
         landing.stream("ticket_comments", pace.batch_bytes)
         .withColumn("instant", F.expr(instant_sql("created_at")))
         .withColumn("reason", reason)
     )
+    target = warehouse.table("live", COMMENTS)
+    quarantine = warehouse.table("quality", REJECTED_COMMENTS)
 
     def write(batch: DataFrame) -> None:
+        if target.exists():
+            # Looking for copies reads the batch several more times.
+            batch.persist()
         accepted = (
             batch.where(F.isnull("reason"))
             .withColumns({"created_at": F.col("instant"), "comment_date": utc_date("instant")})
@@ -55,16 +60,13 @@ def ingest_comments(
             .drop("instant", "reason")
         )
         rejected = batch.dropna(subset="reason").select(*LANDED["ticket_comments"].names, "reason")
-        _append_unseen(accepted, warehouse.table("live", COMMENTS), [_MONTH])
-        _append_unseen(rejected, warehouse.table("quality", REJECTED_COMMENTS))
-
-    def write_cached(batch: DataFrame) -> None:
         try:
-            write(batch.persist())
+            _append_unseen(accepted, target, [_MONTH])
+            _append_unseen(rejected, quarantine)
         finally:
             batch.unpersist()
 
-    return start(COMMENTS, judged, write_cached, warehouse, pace)
+    return start(COMMENTS, arriving, write, warehouse, pace)
 
 
 def track_first_comments(

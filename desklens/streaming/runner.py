@@ -7,6 +7,7 @@ warehouse's ``streams`` folder, from where a restarted stream or a new executor
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ _STATE_DEFAULTS = {
     # Keeping the row count metric would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -48,12 +52,16 @@ def start(
     write: Callable[[DataFrame], None],
     warehouse: Warehouse,
     pace: Pace,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start handing each micro-batch's new or changed rows to ``write``.
 
     A batch is replayed if the stream stops before Spark records it, so ``write`` has to give the
     same table when it gets the same rows twice. If the stream has state, ``write`` has to read the
     batch in full and once, since that is what commits the state.
+
+    Each state partition costs a commit and a file per batch. There are as many as the session's
+    shuffle partitions, unless a stream whose state is always small asks for ``state_partitions``.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
@@ -62,18 +70,24 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, _number: write(batch))
     )
-    with _state_defaults(changes.sparkSession):
+    with _starting, _state_settings(changes.sparkSession, state_partitions):
         return writer.start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a stream copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set what a starting stream copies from the session, and put the session back afterwards."""
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    if partitions is not None:
+        settings[_PARTITIONS] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

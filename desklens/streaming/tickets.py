@@ -51,7 +51,8 @@ def monitor_sla(
     def write(batch: DataFrame) -> None:
         warehouse.table("live", SLA_DAILY).upsert(batch.dropna(subset="ticket_date"), key)
 
-    return start(SLA_DAILY, days, write, warehouse, pace)
+    # The state is a row per day and priority, however many tickets there are.
+    return start(SLA_DAILY, days, write, warehouse, pace, state_partitions=4)
 
 
 def track_customer_health(

@@ -17,7 +17,7 @@ from desklens.sources.scratch import materialize
 from tests.helpers import assert_same, column, keyed, records, session_settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
-JUDGED = "is_escalated boolean, escalation_probability double"
+OUTCOMES = "is_escalated boolean, escalation_probability double"
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -56,12 +56,12 @@ def test_roc_auc_is_the_share_of_pairs_won(spark):
     rows = [(chance.choice([True, False, False, None]), chance.choice(scores)) for _ in range(300)]
     good, bad = ([s for flag, s in rows if flag is f and s is not None] for f in (True, False))
     won = sum((p > n) + (p == n) / 2 for p in good for n in bad)
-    [result] = records(roc_auc(roc_counts(literal_rows(spark, rows, JUDGED))))
+    [result] = records(roc_auc(roc_counts(literal_rows(spark, rows, OUTCOMES))))
     assert list(result.values()) == pytest.approx([len(good), len(bad), won / len(good) / len(bad)])
 
 
 def test_without_positives_there_is_no_auc_and_no_threshold(spark):
-    counts = roc_counts(literal_rows(spark, [(False, 0.2), (False, 0.9)], JUDGED))
+    counts = roc_counts(literal_rows(spark, [(False, 0.2), (False, 0.9)], OUTCOMES))
     assert records(roc_auc(counts)) == [{"positives": 0, "negatives": 2, "roc_auc": None}]
     assert thresholds_for_recall(counts).isEmpty()
 

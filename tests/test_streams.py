@@ -68,7 +68,7 @@ def test_late_rows_copies_restarts_and_replayed_batches(
 def test_every_comment_is_either_stored_or_quarantined_with_a_reason(spark, messy_dir, warehouse):
     comments.ingest_comments(Landing(spark, messy_dir), warehouse).awaitTermination()
 
-    def verdict(comment):
+    def reason_for(comment):
         if comment["ticket_id"] is None:
             return "missing_ticket"
         if comment["created_at"] is None:
@@ -78,7 +78,7 @@ def test_every_comment_is_either_stored_or_quarantined_with_a_reason(spark, mess
     stored = warehouse.read("live", comments.COMMENTS).select("comment_id")
     rejected = warehouse.read("quality", comments.REJECTED_COMMENTS)
     outcomes = keyed(rejected.unionByName(stored, allowMissingColumns=True), "comment_id")
-    expected = {row["comment_id"]: verdict(row) for row in messy.tables()["ticket_comments"]}
+    expected = {row["comment_id"]: reason_for(row) for row in messy.tables()["ticket_comments"]}
     assert {comment: row["reason"] for comment, row in outcomes.items()} == expected
 
 
@@ -89,6 +89,8 @@ def test_a_running_stream_corrects_a_past_day(spark, tmp_path, warehouse):
     landing = Landing(spark, land(tmp_path, tickets=[ticket("t1", False)]))
     stream = tickets.monitor_sla(landing, warehouse, Pace("100 milliseconds"))
     try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
         stream.processAllAvailable()
         assert warehouse.read("live", tickets.SLA_DAILY).first().breach_rate == 0.0
         land(tmp_path, tickets=[ticket("t2", True)])

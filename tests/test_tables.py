@@ -64,19 +64,20 @@ def test_upserts_insert_replace_and_remove_with_null_as_a_key(table, rows):
 
 
 def test_pending_upserts_are_merged_without_reviving_removed_rows(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING", 2)
+    monkeypatch.setattr(tables, "MERGE_RUN", 2)
     for change in ({"a": 1, "b": 1}, {"a": None}, {"c": 1}, {"c": 2}, {"d": 1}):
         table.upsert(rows(change), ["name"], F.isnull("value"))
-        assert len(table.state().versions) <= 3
+    assert table.state().versions == [1, 4, 5, 6]
     assert content(table.read()) == {"b": 1, "c": 2, "d": 1}
 
 
-def test_pending_appends_are_merged_without_repeating_rows(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING", 2)
-    for name in "abcde":
+def test_pending_appends_are_merged_once_without_repeating_rows(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RUN", 2)
+    for name in "abcdef":
         table.append(rows({name: 1}))
-    assert len(table.state().versions) <= 3
-    assert content(table.read()) == dict.fromkeys("abcde", 1)
+    # Versions 4 and 7 each merge the two before them; 7 does not rewrite 4.
+    assert table.state().versions == [1, 4, 7, 8]
+    assert content(table.read()) == dict.fromkeys("abcdef", 1)
 
 
 def test_compaction_keeps_rows_key_and_notes_and_deletes_nothing(table, rows):
