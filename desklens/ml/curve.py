@@ -21,9 +21,6 @@ from desklens.operators.evaluation import roc_auc, roc_counts
 # Boosting ends once this many trees in a row have brought no better ROC-AUC.
 PATIENCE = 20
 
-# Up to this many training rows the curve tends to stall within three times the patience.
-_STALLS_SOON_ROWS = 100_000
-
 _CURVE = "boosting_round int, validation_auc double, is_best boolean"
 
 
@@ -51,24 +48,31 @@ def boost_until_auc_stalls(
     """Boost on ``train`` until ROC-AUC on ``validation`` has not improved for ``patience`` trees.
 
     MLlib can neither stop on ROC-AUC nor continue a fit, so trees are grown first and cut back to
-    the stop afterwards. On little data a short ensemble is tried before the full one.
+    the stop afterwards. A short ensemble usually contains the stop; if not, a longer one is grown.
     """
     if validation.dropna(subset="is_escalated").select("is_escalated").distinct().count() < 2:
         raise ValueError("ROC-AUC needs both escalated and other tickets among the held-out rows")
     rows = TrainingRows.prepare(train, stop_words)
     held_out = PipelineModel(list(rows.stages)).transform(validation)
-    budgets = [boosting.max_rounds]
-    if rows.count <= _STALLS_SOON_ROWS and 3 * patience < boosting.max_rounds:
-        budgets.insert(0, 3 * patience)
-    for budget in budgets:
+    aucs: Sequence[float] = []
+    while budget := next_budget(aucs, patience, boosting.max_rounds):
         trees = boosting.learner(budget).fit(rows.vectors)
         aucs = until_stalled(auc_after_each_tree(trees, held_out), patience)
-        if len(aucs) - _best_count(aucs) == patience:
-            break
     best_trees = first_trees(train.sparkSession, trees, _best_count(aucs))
     return TrainingCurve(aucs, rows.model(best_trees))
 
 
+def next_budget(aucs: Sequence[float], patience: int, max_rounds: int) -> int:
+    """How many trees to grow after an attempt that gave ``aucs``; 0 if that curve is complete."""
+    if not aucs:
+        return min(3 * patience, max_rounds)
+    since_best = len(aucs) - _best_count(aucs)
+    if since_best == patience or len(aucs) == max_rounds:
+        return 0
+    # A curve that is still rising is unlikely to stall soon, so no more attempts are spent on it.
+    return max_rounds if since_best == 0 else min(2 * len(aucs), max_rounds)
+
+
 def until_stalled(aucs: Sequence[float], patience: int) -> Sequence[float]:
     """The values up to the first that comes ``patience`` after the best so far."""
     for length in range(1, len(aucs) + 1):

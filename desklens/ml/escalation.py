@@ -129,7 +129,6 @@ class TrainingRows:
     """Weighted feature vectors, ready for boosting, and the stages that made them."""
 
     vectors: DataFrame
-    count: int
     stages: Sequence[Transformer]
     feature_names: Sequence[str]
     can_stop_early: bool
@@ -168,7 +167,7 @@ class TrainingRows:
         )
         laid_out = for_many_passes(vectors, sizes.total(), _ROWS_PER_TASK)
         each_class_on_both_sides = len(cells) == 2 * len(sizes)
-        return cls(laid_out, sizes.total(), stages, features.names, each_class_on_both_sides)
+        return cls(laid_out, stages, features.names, each_class_on_both_sides)
 
     def model(self, trees: GBTClassificationModel) -> EscalationModel:
         """The whole model, given trees that were fitted on these rows."""

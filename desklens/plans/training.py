@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
@@ -20,14 +21,18 @@ from desklens.ml.escalation import EscalationModel
 from desklens.ml.split import TEST, TRAIN, with_split
 from desklens.ml.store import ModelStore
 from desklens.operators import evaluation
+from desklens.operators.bounded import literal_rows
 from desklens.parallel import in_parallel
 from desklens.plans.build import publish_scores
 from desklens.plans.reports import publish_reports
+from desklens.sources.schemas import TICKET_ML_SCORES
 from desklens.sources.scratch import materialize
 from desklens.sources.warehouse import Warehouse
 
 _OUTPUTS = ("ticket_id", "predicted_category", "category_confidence", "escalation_probability")
 
+_log = logging.getLogger(__name__)
+
 
 class Trained(NamedTuple):
     """A fitted model and all examples, each marked with its side of the model's split."""
@@ -122,8 +127,14 @@ def train_score_publish(
 ) -> DataFrame:
     """Train, evaluate and save both models, then replace the score table and return it.
 
-    Models go out before scores, so a published score always has its model in the store.
+    Models go out before scores, so a published score always has its model in the store. With no
+    examples at all the score table is emptied and the saved models stay as they are.
     """
+    if examples.isEmpty():
+        _log.warning("no ticket has a first customer comment, so nothing is trained or scored")
+        no_outputs = literal_rows(warehouse.spark, [], TICKET_ML_SCORES.toDDL())
+        return publish_scores(no_outputs, warehouse).read()
+
     category, escalation = train_both(examples, stop_words)
     in_parallel(
         warehouse.spark,

@@ -4,7 +4,7 @@ WITH newest AS (
         * EXCLUDE (created_at, first_response_at, resolved_at, csat_score, updated_at),
         try_cast(regexp_extract(COLUMNS('(created|response|resolved)_at') || 'Z',
             '^\d{4}-.{5}[T ].{8}[.\d]*(Z|[+-].{5})') AS TIMESTAMPTZ) AT TIME ZONE 'UTC',
-        nullif(csat_score, 'NaN'::DOUBLE) AS csat_score,
+        if(isnan(csat_score), NULL, csat_score) AS csat_score,
         make_timestamp(epoch_us(updated_at)) AS updated_at
     FROM ticket_updates u
     QUALIFY row_number() OVER (

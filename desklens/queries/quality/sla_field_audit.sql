@@ -6,8 +6,8 @@ WITH compared AS (
         d.first_response_hours AS expected_response_hours,
         d.resolution_hours AS expected_resolution_hours,
         d.sla_breached AS expected_breached,
-        nullif(raw.sla_target_hours, 'NaN'::DOUBLE) IS DISTINCT FROM d.sla_target_hours
-            AS target_differs,
+        if(isnan(raw.sla_target_hours), NULL, raw.sla_target_hours)
+            IS DISTINCT FROM d.sla_target_hours AS target_differs,
         (s.first_response_hours IS NULL) <> (d.first_response_hours IS NULL)
             OR (abs(s.first_response_hours - d.first_response_hours) > 0.015) IS TRUE
             AS response_differs,

@@ -1,7 +1,7 @@
 WITH outputs AS (
     SELECT * REPLACE (
-        nullif(category_confidence, 'NaN'::DOUBLE) AS category_confidence,
-        nullif(escalation_probability, 'NaN'::DOUBLE) AS escalation_probability
+        if(isnan(category_confidence), NULL, category_confidence) AS category_confidence,
+        if(isnan(escalation_probability), NULL, escalation_probability) AS escalation_probability
     )
     FROM model_scores
 )

@@ -45,11 +45,9 @@ def land(folder: Path, **tables: Iterable[Record]) -> str:
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """What the plain SQL of a query gives on a landing folder."""
     with duckdb.connect() as database:
-        for table, schema in LANDED.items():
-            path = Path(data_dir) / f"{table}.parquet"
-            rows = pq.read_table(path) if path.exists() else to_arrow_schema(schema).empty_table()
-            database.register("delivered", rows)
-            database.execute(f"CREATE TABLE {table} AS FROM delivered")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(plain_sql.statement(name)).to_arrow_table()
 
 

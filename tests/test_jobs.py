@@ -96,6 +96,11 @@ def test_strict_mode_skips_only_what_depends_on_a_failed_check(spark, tmp_path,
     assert not warehouse.table("marts", "fct_tickets").exists()
 
 
+def test_a_help_desk_without_any_rows_yet_can_be_refreshed(spark, tmp_path):
+    sizes = marts.full_refresh(spark, land(tmp_path, **dict.fromkeys(LANDED, ())))
+    assert column(sizes, "row_count") == [0] * 11
+
+
 def test_the_as_of_date_is_a_parameter(spark, tmp_path):
     folder, as_of = land(tmp_path, **CLEAN), date(2024, 3, 1)
     assert column(marts.dim_agents(spark, folder, as_of), "days_in_role") == [50]

@@ -184,6 +184,17 @@ def test_boosting_stops_a_fixed_number_of_trees_after_the_first_best():
     assert curve.until_stalled([0.5, 0.4, 0.6, 0.5, 0.7], 2) == [0.5, 0.4, 0.6, 0.5, 0.7]
 
 
+def test_more_trees_are_grown_only_until_the_curve_is_complete():
+    def budget(*aucs):
+        return curve.next_budget(aucs, patience=2, max_rounds=20)
+
+    assert budget() == 6
+    assert budget(0.5, 0.7, 0.6, 0.7) == 0
+    assert budget(0.1, 0.2, 0.3, 0.4, 0.6, 0.5) == 12
+    assert budget(0.1, 0.2, 0.3, 0.4, 0.5, 0.6) == 20
+    assert budget(*np.linspace(0.5, 0.9, 20)) == 0
+
+
 def test_the_curve_keeps_the_model_of_its_best_tree(spark, trained, tmp_path):
     train, test = (trained.escalation.examples.where(f"split = '{s}'") for s in ("train", "test"))
     found = curve.boost_until_auc_stalls(
