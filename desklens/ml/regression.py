@@ -3,7 +3,7 @@
 MLlib divides each feature by its spread before it optimises. A term that occurs only in long pasted
 logs has weights near zero, so its penalty is blown up a millionfold, and the optimiser needs twenty
 times the passes for terms that hardly affect the result. Such faint terms are therefore held at
-zero, and one more pass proves that this costs next to nothing; if it does, they are fitted too.
+zero, and one more pass bounds what that costs. Unless it is next to nothing, they are fitted too.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ MAX_ITERATIONS = 1000
 # Weight of the summed log loss against half the sum of squared coefficients.
 INVERSE_PENALTY = 1.0
 
-# The optimiser stops once twenty iterations together gain less than this share of the first loss.
-_TOLERANCE = 3e-4
+# The optimiser's relative tolerance. Beyond a million rows it is tightened, because the penalty
+# then holds the coefficients more loosely and the same slope leaves more to gain.
+_TOLERANCE, _TIGHTEST_TOLERANCE, _TIGHTEN_FROM_ROWS = 3e-4, 1e-6, 1_000_000
 
 # The share of the objective that holding terms at zero may cost at most.
 _ALLOWED_LOSS = 1e-3
@@ -35,10 +36,11 @@ _FAINT_SHARE, _FAINT_CAP = 0.1, 0.3
 
 def fit_regression(vectors: DataFrame, count: int) -> LogisticRegressionModel:
     """Fit ``label`` on ``tfidf`` over the ``count`` rows of ``vectors``, with an L2 penalty."""
+    tightening = min(1.0, (_TIGHTEN_FROM_ROWS / count) ** 0.5)
     learner = LogisticRegression(
         family="multinomial",
         maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
+        tol=max(_TOLERANCE * tightening, _TIGHTEST_TOLERANCE),
         # MLlib averages the loss over the rows, so the penalty is divided by their number too.
         regParam=1 / (INVERSE_PENALTY * count),
         standardization=False,
