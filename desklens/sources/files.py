@@ -65,12 +65,16 @@ class Location:
             stream.close()
 
     def create_json(self, value: Any) -> None:
-        """Create a small JSON file, which appears whole or not at all and replaces nothing."""
+        """Create a small JSON file in the manner of ``create``."""
+        self.create(json.dumps(value, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all and replaces nothing."""
         file_system, path = self._resolve()
         draft = path.suffix(".draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +27,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """Make an empty folder in the shared one. It is removed when the application ends."""
+    return _shared_folder(spark).temporary_child(purpose)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return (_shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
+    """A new, unused path inside a ``scratch_folder``."""
+    return (scratch_folder(spark, purpose) / "data").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size. The table's folder is made here, and is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = (_shared_folder(spark).temporary_child("scratch") / "rows").path
+    path = scratch_path(spark, "scratch")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
