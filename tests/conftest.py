@@ -35,10 +35,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """Sample tables with 350 tickets."""
+    return _data_set("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with 3,500 tickets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_set("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Sample tables with 35,000 tickets."""
+    return _data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")
