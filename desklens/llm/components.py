@@ -33,24 +33,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def local_roots(classes: np.ndarray, members: np.ndarray, linked: Linked) -> np.ndarray:
-    """For each position, one position that stands for its component.
+    """For each position, the smallest one found to be connected with it.
 
     Positions with equal ``classes`` are known to be connected. Only ``members`` are compared, and
     only with those not yet reached, so a group of near copies takes a single call of ``linked``.
+    The search starts from the last member, so a large class is cheapest when it comes first.
     """
     roots = np.arange(len(classes))
     waiting = members
     while len(waiting) > 1:
-        root = waiting[0]
-        same = classes[waiting] == classes[root]
-        frontier, waiting = waiting[same].tolist(), waiting[~same]
-        roots[frontier] = root
-        while frontier and len(waiting):
-            found = linked(frontier.pop(), waiting)
-            if found.any():
-                roots[waiting[found]] = root
-                frontier += waiting[found].tolist()
-                waiting = waiting[~found]
+        same = classes[waiting] == classes[waiting[-1]]
+        reached, waiting = waiting[same].tolist(), waiting[~same]
+        for member in reached:
+            if not len(waiting):
+                break
+            found = linked(member, waiting)
+            reached += waiting[found].tolist()
+            waiting = waiting[~found]
+        roots[reached] = min(reached)
     return roots
 
 

@@ -38,6 +38,7 @@ def map_groups(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch, list[slice]], Iterable[Columns]],
     schema: str,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``work`` to batches of whole groups, given with the slice that each group takes up.
 
@@ -56,7 +57,8 @@ def map_groups(
         if unfinished is not None:
             yield work(unfinished, [slice(0, len(unfinished))])
 
-    return _map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), each_batch, schema)
+    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order_by)
+    return _map_partitions(grouped, each_batch, schema)
 
 
 def portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:

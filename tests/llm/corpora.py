@@ -74,3 +74,14 @@ def rank(doc_id: int | None) -> float:
 def bag(rows, *columns) -> Counter:
     """The values of some columns of a DataFrame, in no order."""
     return Counter(tuple(row) for row in rows.select(*columns).collect())
+
+
+def smallest_reachable(ids, links) -> list:
+    """For each position, the smallest id that ``links`` between positions lead to."""
+    groups = [{position} for position in range(len(ids))]
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            groups[one] |= groups[other]
+            for position in groups[other]:
+                groups[position] = groups[one]
+    return [min((ids[position] for position in group), key=rank) for group in groups]
