@@ -6,12 +6,38 @@ be compared without keeping either's output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.llm import exact, substrings, suffixes
+from desklens.llm import (
+    bpe,
+    embeddings,
+    exact,
+    language,
+    licenses,
+    minhash,
+    packing,
+    secrets,
+    substrings,
+    suffixes,
+)
 from desklens.llm.corpus import keyed_texts
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+END_OF_DOCUMENT = 1
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if folder is None:
+        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder) / name
+
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus of a landing folder."""
@@ -43,3 +69,90 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs and a Jaccard similarity of 0.8."""
+    similarity = minhash.MinHash(shingle_words=2, threshold=0.8)
+    groups = minhash.near_duplicates(read_documents(spark, sf_dir), similarity)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, by a cosine of 0.93."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    groups = embeddings.near_duplicate_vectors(vectors, threshold=0.93)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by form, and all spans."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    by_form = F.filter("spans", lambda span: span["kind"] != secrets.RANDOM)
+    return secrets.scan_secrets(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(secrets.RANDOM),
+    )
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence phrases and notices.
+
+    ``score`` is 1 with a phrase, else the best containment of a matched template, else 0.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    best = F.coalesce(F.array_max("notices.containment"), F.lit(0.0))
+    return licenses.scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").cast("long").alias("first_word"),
+        F.array_max("phrases.word").cast("long").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def retrieval_packing(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.pack_documents(read_documents(spark, sf_dir), tokenizer, END_OF_DOCUMENT)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the bytes they decode to."""
+    codec = bpe.BytePairCodec(spark, tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
+    return codec.encode(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned without the quarter that is ``held_out``."""
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    found = language.identify_languages(docs, language.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
