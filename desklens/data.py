@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens.ml.examples import example_labels, training_set
-from desklens.ml.text import stop_word_list
+from desklens.ml.text import stop_word_list, with_stored_terms
 from desklens.operators import marts
 from desklens.operators.scores import ticket_ml_scores
 from desklens.operators.staging import stage, staging_name
 from desklens.operators.team_history import team_timeline
 from desklens.sources.landing import Landing
 from desklens.sources.schemas import RAW_TABLES
-from desklens.sources.scratch import materialize
 
 
 class SupportData:
@@ -81,5 +80,6 @@ class SupportData:
         return stop_word_list(self.landing.read("stop_words"))
 
     def training_inputs(self) -> tuple[DataFrame, list[str]]:
-        """The examples, computed once for the many passes of training, and the stop words."""
-        return materialize(self.examples()), self.stop_words()
+        """The examples, tokenised once for the many passes of training, and the stop words."""
+        stop_words = self.stop_words()
+        return with_stored_terms(self.examples(), stop_words), stop_words

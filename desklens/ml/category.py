@@ -10,15 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from desklens.ml.fitting import SCORE_DECIMALS, TicketModel, for_many_passes
-from desklens.ml.regression import fit_regression
-from desklens.ml.text import TfIdf, VocabularyRule
+from desklens.ml.fitting import SCORE_DECIMALS, TicketModel
+from desklens.ml.regression import coefficients, fit_regression
+from desklens.ml.text import TfIdf, VocabularyRule, apply_stages
 from desklens.operators.bounded import collect_small, literal_rows
 
 VOCABULARY = VocabularyRule(size=5000, min_documents=2)
 
 _MAX_CATEGORIES = 1000
-_ROWS_PER_TASK = range(10_000, 1_000_000)
 _COEFFICIENTS = "category string, term string, coefficient double, intercept double"
 
 
@@ -38,7 +37,7 @@ class CategoryModel(TicketModel):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the most probable category and its probability."""
         confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DECIMALS)
-        return self.pipeline.transform(rows).select(
+        return apply_stages(self.pipeline.stages, rows).select(
             *rows.columns, "predicted_category", confidence.alias("category_confidence")
         )
 
@@ -53,7 +52,7 @@ def fit_coefficients(examples: DataFrame, stop_words: Sequence[str]) -> DataFram
     if len(sizes) > 1:
         model = _fit(examples, TfIdf.fit(examples, stop_words, VOCABULARY), sizes)
         regression = model.pipeline.stages[-2]
-        matrix = regression.coefficientMatrix.toArray().tolist()
+        matrix = coefficients(regression).tolist()
         intercepts = regression.interceptVector.toArray().tolist()
         rows = [
             (category, term, matrix[row][column], intercepts[row])
@@ -80,8 +79,7 @@ def _fit(examples: DataFrame, text: TfIdf, sizes: Mapping[str, int]) -> Category
     categories, count = sorted(sizes), sum(sizes.values())
     text_stages = text.stages()
     indexer = StringIndexerModel.from_labels(categories, "category", "label")
-    vectors = PipelineModel([*text_stages, indexer]).transform(examples.dropna(subset="category"))
-    laid_out = for_many_passes(vectors.select("ticket_id", "tfidf", "label"), count, _ROWS_PER_TASK)
-    regression = fit_regression(laid_out, count)
+    vectors = apply_stages([*text_stages, indexer], examples.dropna(subset="category"))
+    regression = fit_regression(vectors, count, max(len(text.terms), 1))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return CategoryModel(PipelineModel([*text_stages, regression, naming]), text.terms)
+    return CategoryModel(PipelineModel([*text_stages, *regression.stages, naming]), text.terms)

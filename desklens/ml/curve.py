@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.ml.escalation import DEFAULT_BOOSTING, Boosting, EscalationModel, TrainingRows
+from desklens.ml.text import apply_stages
 from desklens.operators.bounded import literal_rows
 from desklens.operators.evaluation import roc_auc, roc_counts
+from desklens.sources.scratch import scratch_path
 
 # Boosting ends once this many trees in a row have brought no better ROC-AUC.
 PATIENCE = 20
@@ -47,30 +48,17 @@ def boost_until_auc_stalls(
 ) -> TrainingCurve:
     """Boost on ``train`` until ROC-AUC on ``validation`` has not improved for ``patience`` trees.
 
-    MLlib can neither stop on ROC-AUC nor continue a fit, so trees are grown first and cut back to
-    the stop afterwards. A short ensemble usually contains the stop; if not, a longer one is grown.
+    MLlib can neither stop on ROC-AUC nor continue a fit, so all trees are grown in one fit, which
+    is then cut back to the stop.
     """
     if validation.dropna(subset="is_escalated").select("is_escalated").distinct().count() < 2:
         raise ValueError("ROC-AUC needs both escalated and other tickets among the held-out rows")
     rows = TrainingRows.prepare(train, stop_words)
-    held_out = PipelineModel(list(rows.stages)).transform(validation)
-    aucs: Sequence[float] = []
-    while budget := next_budget(aucs, patience, boosting.max_rounds):
-        trees = boosting.learner(budget).fit(rows.vectors)
-        aucs = until_stalled(auc_after_each_tree(trees, held_out), patience)
-    best_trees = first_trees(train.sparkSession, trees, _best_count(aucs))
-    return TrainingCurve(aucs, rows.model(best_trees))
-
-
-def next_budget(aucs: Sequence[float], patience: int, max_rounds: int) -> int:
-    """How many trees to grow after an attempt that gave ``aucs``; 0 if that curve is complete."""
-    if not aucs:
-        return min(3 * patience, max_rounds)
-    since_best = len(aucs) - _best_count(aucs)
-    if since_best == patience or len(aucs) == max_rounds:
-        return 0
-    # A curve that is still rising is unlikely to stall soon, so no more attempts are spent on it.
-    return max_rounds if since_best == 0 else min(2 * len(aucs), max_rounds)
+    trees = boosting.learner(boosting.max_rounds).fit(rows.vectors)
+    saved = _SavedTrees(train.sparkSession, trees)
+    held_out = apply_stages(rows.stages, validation)
+    aucs = until_stalled(_auc_after_each_tree(trees, saved.leaf_values(), held_out), patience)
+    return TrainingCurve(aucs, rows.model(saved.first(_best_count(aucs))))
 
 
 def until_stalled(aucs: Sequence[float], patience: int) -> Sequence[float]:
@@ -81,9 +69,10 @@ def until_stalled(aucs: Sequence[float], patience: int) -> Sequence[float]:
     return aucs
 
 
-def auc_after_each_tree(trees: GBTClassificationModel, vectors: DataFrame) -> list[float]:
+def _auc_after_each_tree(
+    trees: GBTClassificationModel, leaf_values: np.ndarray, vectors: DataFrame
+) -> list[float]:
     """The exact ROC-AUC of the first tree, the first two and so on, in one pass over the rows."""
-    leaf_values = _weighted_leaf_values(trees)
 
     @F.pandas_udf("array<double>")
     def running_margins(leaves: pd.Series) -> pd.Series:
@@ -99,34 +88,34 @@ def auc_after_each_tree(trees: GBTClassificationModel, vectors: DataFrame) -> li
     return [auc for _, auc in sorted(per_tree.select("tree", "roc_auc").collect())]
 
 
-def first_trees(
-    spark: SparkSession, trees: GBTClassificationModel, count: int
-) -> GBTClassificationModel:
-    """The ensemble of the first ``count`` trees, through a constructor that only the JVM has."""
-    whole = trees._java_obj
-    shortened = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        trees.uid,
-        whole.trees()[:count],
-        whole.treeWeights()[:count],
-        trees.numFeatures,
-        trees.numClasses,
-    )
-    return GBTClassificationModel(shortened)
-
-
 def _best_count(aucs: Sequence[float]) -> int:
     return int(np.argmax(aucs)) + 1
 
 
-def _weighted_leaf_values(trees: GBTClassificationModel) -> np.ndarray:
-    """What each leaf of each tree adds to the margin.
-
-    Python sees leaf values only in the model's description, which lists them left to right, the
-    order in which ``leafCol`` numbers them.
-    """
-    described = re.split(r"Tree \d+ \(weight", trees.toDebugString)[1:]
-    leaves = [np.array(re.findall(r"Predict: (\S+)", tree), dtype=float) for tree in described]
-    values = np.zeros((len(leaves), max(map(len, leaves))))
-    for row, tree_leaves, weight in zip(values, leaves, trees.treeWeights, strict=True):
-        row[: len(tree_leaves)] = tree_leaves * weight
-    return values
+class _SavedTrees:
+    """An ensemble in MLlib's saved form: a table of nodes, a table of trees and a JSON header."""
+
+    def __init__(self, spark: SparkSession, trees: GBTClassificationModel) -> None:
+        self._spark, self._weights = spark, np.array(trees.treeWeights)
+        self._path = scratch_path(spark, "trees")
+        trees.write().session(spark).save(self._path)
+
+    def leaf_values(self) -> np.ndarray:
+        """What each leaf of each tree adds to the margin. Node ids run in ``leafCol``'s order."""
+        nodes = self._spark.read.parquet(f"{self._path}/data").select("treeID", "nodeData.*")
+        leaves = nodes.where("leftChild < 0").select("treeID", "id", "prediction").toPandas()
+        leaves["leaf"] = leaves.groupby("treeID")["id"].rank()
+        values = leaves.pivot(index="treeID", columns="leaf", values="prediction")
+        return values.to_numpy() * self._weights[:, None]
+
+    def first(self, count: int) -> GBTClassificationModel:
+        """The ensemble of the first ``count`` trees."""
+        read, shortened = self._spark.read, scratch_path(self._spark, "trees")
+        for table in ("data", "treesMetadata"):
+            rows = read.parquet(f"{self._path}/{table}")
+            tree_number = rows[0]
+            rows.where(tree_number < count).write.parquet(f"{shortened}/{table}")
+        header = json.loads(read.text(f"{self._path}/metadata").first()[0]) | {"numTrees": count}
+        lines = literal_rows(self._spark, [[json.dumps(header)]], "value string")
+        lines.write.text(f"{shortened}/metadata")
+        return GBTClassificationModel.read().session(self._spark).load(shortened)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from desklens.ml.fitting import SCORE_DECIMALS, TicketModel, for_many_passes
 from desklens.ml.split import SEED
-from desklens.ml.text import TfIdf, VocabularyRule
+from desklens.ml.text import TfIdf, VocabularyRule, apply_stages
 from desklens.operators.bounded import collect_small, literal_rows
 
 CODED_FIELDS = ("priority", "channel", "category")
@@ -28,6 +29,8 @@ MISSING_LABEL = "None"
 # The tree learner holds about 2 KB per row.
 _ROWS_PER_TASK = range(10_000, 100_000)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -97,6 +100,7 @@ class EscalationFeatures:
             codes.append(f"{code} AS {field}_code")
         codes.append("int(sla_breached IS TRUE) AS sla_breached_code")
         return [
+            *self.text.stages(),
             SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
             StringIndexerModel.from_arrays_of_labels(
                 [list(found) for found in counts.values()],
@@ -105,7 +109,6 @@ class EscalationFeatures:
                 handleInvalid="keep",
             ),
             SQLTransformer(statement=f"SELECT *, {', '.join(codes)} FROM __THIS__"),
-            *self.text.stages(),
             VectorAssembler(
                 inputCols=[*(f"{field}_code" for field in STRUCTURED_FEATURES), "tfidf"],
                 outputCol="features",
@@ -114,7 +117,7 @@ class EscalationFeatures:
 
     def table(self, examples: DataFrame) -> DataFrame:
         """The model's inputs in readable form: codes, label, and terms with their weights."""
-        return self.text.spell_out(PipelineModel(self.stages()).transform(examples)).select(
+        return self.text.spell_out(apply_stages(self.stages(), examples)).select(
             "ticket_id",
             *(f"{field}_code" for field in CODED_FIELDS),
             F.col("sla_breached_code").alias("sla_breached"),
@@ -154,16 +157,12 @@ class TrainingRows:
 
         features = EscalationFeatures.fit(rows, stop_words)
         stages = features.stages()
-        vectors = (
-            PipelineModel(stages)
-            .transform(rows)
-            .select(
-                "ticket_id",
-                "features",
-                F.col("is_escalated").cast("double").alias("label"),
-                F.when(F.col("is_escalated"), positive_weight).otherwise(1.0).alias("weight"),
-                "stopping",
-            )
+        vectors = apply_stages(stages, rows).select(
+            "ticket_id",
+            "features",
+            F.col("is_escalated").cast("double").alias("label"),
+            F.when(F.col("is_escalated"), positive_weight).otherwise(1.0).alias("weight"),
+            "stopping",
         )
         laid_out = for_many_passes(vectors, sizes.total(), _ROWS_PER_TASK)
         each_class_on_both_sides = len(cells) == 2 * len(sizes)
@@ -178,6 +177,7 @@ class EscalationModel(TicketModel):
     """Gradient-boosted trees on four ticket fields and the TF-IDF weights of ``first_comment``."""
 
     name = "escalation"
+    ticket_fields = STRUCTURED_FEATURES
 
     @classmethod
     def fit(
@@ -193,12 +193,14 @@ class EscalationModel(TicketModel):
             learner.setParams(
                 validationIndicatorCol="stopping", validationTol=boosting.stopping_gain
             )
+        else:
+            _log.warning("too few rows to stop early: growing all %d trees", boosting.max_rounds)
         return rows.model(learner.fit(rows.vectors))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the probability of escalation."""
         probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
-        scored = self.pipeline.transform(rows)
+        scored = apply_stages(self.pipeline.stages, rows)
         return scored.select(*rows.columns, probability.alias("escalation_probability"))
 
     def structured_importances(self, spark: SparkSession) -> DataFrame:

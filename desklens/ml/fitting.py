@@ -25,10 +25,16 @@ class TicketModel:
     """
 
     name: ClassVar[str]
+    ticket_fields: ClassVar[Sequence[str]] = ()
 
     pipeline: PipelineModel
     feature_names: Sequence[str]
 
+    @property
+    def vocabulary_size(self) -> int:
+        """How many of the features are terms."""
+        return len(self.feature_names) - len(self.ticket_fields)
+
 
 def for_many_passes(rows: DataFrame, count: int, rows_per_task: range) -> DataFrame:
     """Spread ``count`` feature rows evenly by ticket and checkpoint them for an iterative fit.

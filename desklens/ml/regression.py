@@ -1,78 +1,73 @@
-"""Fitting MLlib's multinomial logistic regression to TF-IDF vectors in few passes.
+"""Fitting MLlib's multinomial logistic regression to all TF-IDF terms, once and in few passes.
 
-MLlib divides each feature by its spread before it optimises. A term that occurs only in long pasted
-logs has weights near zero, so its penalty is blown up a millionfold, and the optimiser needs twenty
-times the passes for terms that hardly affect the result. Such faint terms are therefore held at
-zero, and one more pass bounds what that costs. Unless it is next to nothing, they are fitted too.
+MLlib always divides a feature by its spread before it optimises. A term that occurs only in long
+pasted logs has almost no spread, so its penalty is blown up a millionfold and the optimiser needs
+twenty times the passes. That scaling cannot be switched off, but the spread can be raised without
+moving the optimum.
+
+Every term is given to MLlib twice, and its coefficient is the sum of the two. One nearly weightless
+*ballast* row per term has a large value in one copy and its negative in the other. It adds to the
+spread of both, yet sees only their difference, on which no real row depends.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.ml.fitting import for_many_passes
+
 MAX_ITERATIONS = 1000
 
+# The optimiser's relative tolerance, at every size.
+TOLERANCE = 1e-6
+
 # Weight of the summed log loss against half the sum of squared coefficients.
 INVERSE_PENALTY = 1.0
 
-# The optimiser's relative tolerance. Beyond a million rows it is tightened, because the penalty
-# then holds the coefficients more loosely and the same slope leaves more to gain.
-_TOLERANCE, _TIGHTEST_TOLERANCE, _TIGHTEN_FROM_ROWS = 3e-4, 1e-6, 1_000_000
+# What a ballast row adds to a term's sum of squares: about where loss and penalty curve alike.
+_BALLAST_SQUARES, _BALLAST_WEIGHT = 10.0, 1e-9
+_ROWS_PER_TASK = range(10_000, 1_000_000)
 
-# The share of the objective that holding terms at zero may cost at most.
-_ALLOWED_LOSS = 1e-3
 
-# A term is faint if its squared weights sum to less than this share of an average term's, and to
-# less than the cap, above which MLlib's scaling does no harm.
-_FAINT_SHARE, _FAINT_CAP = 0.1, 0.3
-
-
-def fit_regression(vectors: DataFrame, count: int) -> LogisticRegressionModel:
-    """Fit ``label`` on ``tfidf`` over the ``count`` rows of ``vectors``, with an L2 penalty."""
-    tightening = min(1.0, (_TIGHTEN_FROM_ROWS / count) ** 0.5)
+def fit_regression(vectors: DataFrame, count: int, terms: int) -> PipelineModel:
+    """Fit ``label`` on the ``terms`` weights in ``tfidf`` of ``count`` tickets, with L2 penalty."""
     learner = LogisticRegression(
         family="multinomial",
         maxIter=MAX_ITERATIONS,
-        tol=max(_TOLERANCE * tightening, _TIGHTEST_TOLERANCE),
-        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-        regParam=1 / (INVERSE_PENALTY * count),
+        tol=TOLERANCE,
+        # MLlib averages the loss over the rows, and two equal copies halve the sum of squares.
+        regParam=2 / (INVERSE_PENALTY * count),
         standardization=False,
+        weightCol="weight",
     )
-    squares = vectors.select(Summarizer.normL2(F.col("tfidf"))).first()[0].toArray() ** 2
-    limit = min(_FAINT_SHARE * squares.mean(), _FAINT_CAP)
-    for faint in (squares < limit, squares < limit / 10, squares < 0):
-        mask = ElementwiseProduct(
-            scalingVec=Vectors.dense(1.0 - faint), inputCol="tfidf", outputCol="features"
-        )
-        model = learner.fit(mask.transform(vectors)).setFeaturesCol("tfidf")
-        objective = model.summary.objectiveHistory[-1] * count
-        if not faint.any() or _possible_gain(model, vectors, faint) <= _ALLOWED_LOSS * objective:
-            break
-    return model
-
-
-def _possible_gain(model: LogisticRegressionModel, vectors: DataFrame, faint: np.ndarray) -> float:
-    """An upper bound on how far the objective could fall if the faint terms were fitted too.
-
-    The penalty makes the objective strongly convex, so half the squared gradient is such a bound.
-    """
-    tfidf = F.unwrap_udt("tfidf")
-    entries = F.inline(F.arrays_zip(tfidf["indices"], tfidf["values"])).alias("term", "weight")
-    classes = F.posexplode(vector_to_array(F.col("probability"))).alias("class", "chance")
-    error = F.col("chance") - (F.col("class") == F.col("label")).cast("int")
-    slopes = (
-        model.transform(vectors)
-        .select("label", "probability", entries)
-        .where(F.expr(f"term IN ({', '.join(map(str, np.flatnonzero(faint)))})"))
-        .select("label", "term", "weight", classes)
-        .groupBy("term", "class")
-        .agg(F.sum(F.col("weight") * error).alias("slope"))
+    real = _twice().transform(vectors).select("ticket_id", "features", "label", F.lit(1.0))
+    rows = _ballast(vectors.sparkSession, terms).union(real)
+    return PipelineModel([_twice(), learner.fit(for_many_passes(rows, count, _ROWS_PER_TASK))])
+
+
+def coefficients(regression: LogisticRegressionModel) -> np.ndarray:
+    """The coefficient of each class for each term."""
+    return sum(np.hsplit(regression.coefficientMatrix.toArray(), 2))
+
+
+def _twice() -> VectorAssembler:
+    return VectorAssembler(inputCols=["tfidf", "tfidf"], outputCol="features")
+
+
+def _ballast(spark: SparkSession, terms: int) -> DataFrame:
+    numbers = spark.range(terms, numPartitions=1)
+    encoder = OneHotEncoder(inputCol="id", outputCol="tfidf", handleInvalid="keep").fit(numbers)
+    values = Vectors.dense(np.repeat([1, -1], terms) * (_BALLAST_SQUARES / _BALLAST_WEIGHT) ** 0.5)
+    opposed = ElementwiseProduct(scalingVec=values, inputCol="features", outputCol="opposed")
+    return PipelineModel([encoder, _twice(), opposed]).transform(numbers).select(
+        F.col("id").cast("string").alias("ticket_id"),
+        F.col("opposed").alias("features", metadata={}),
+        F.lit(0.0).alias("label"),
+        F.lit(_BALLAST_WEIGHT).alias("weight"),
     )
-    return (slopes.agg(F.sum(F.pow("slope", 2))).first()[0] or 0.0) * INVERSE_PENALTY / 2

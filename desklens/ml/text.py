@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklens.operators.bounded import collect_small, literal_rows
+from desklens.sources.scratch import materialize
 
 # A word is a run of at least two letters, numbers or underscores, in any script.
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 # No text yields this term, so it can stand for "any document" and for "no vocabulary".
 _NO_TERM = ""
+_TERM_STAGE_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,17 @@ def with_terms(examples: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return PipelineModel(_term_stages(stop_words)).transform(examples)
 
 
+def with_stored_terms(examples: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Store the examples with ``all_terms``, so that no pass of training tokenises them again."""
+    return materialize(with_terms(examples, stop_words).select(*examples.columns, "all_terms"))
+
+
+def apply_stages(stages: Sequence[Transformer], rows: DataFrame) -> DataFrame:
+    """Apply stages that begin with ``TfIdf.stages``; rows that have ``all_terms`` keep theirs."""
+    done = _TERM_STAGE_COUNT if "all_terms" in rows.columns else 0
+    return PipelineModel(list(stages[done:])).transform(rows)
+
+
 def select_vocabulary(documents: DataFrame, rule: VocabularyRule) -> list[Term]:
     """The vocabulary of the ``all_terms`` lists, most frequent first.
 
@@ -109,7 +122,7 @@ class TfIdf:
     @classmethod
     def fit(cls, examples: DataFrame, stop_words: Sequence[str], rule: VocabularyRule) -> TfIdf:
         """Choose the vocabulary from the comments of ``examples``."""
-        rows = sorted(select_vocabulary(with_terms(examples, stop_words), rule))
+        rows = sorted(select_vocabulary(apply_stages(_term_stages(stop_words), examples), rule))
         return cls(stop_words, [row.term for row in rows], [row.idf for row in rows])
 
     def stages(self) -> list[Transformer]:
@@ -128,7 +141,7 @@ class TfIdf:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add the ``counts`` and ``tfidf`` vectors."""
-        return PipelineModel(self.stages()).transform(examples)
+        return apply_stages(self.stages(), examples)
 
     def spell_out(self, vectors: DataFrame) -> DataFrame:
         """Add the vectors as parallel lists: ``terms``, ``term_counts`` and ``weights``."""

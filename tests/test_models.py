@@ -48,19 +48,25 @@ def auc_by_pairs(rows, score="escalation_probability") -> float:
     return float((np.sign(np.subtract.outer(good, bad)).mean() + 1) / 2)
 
 
-def objective_and_slack(coefficients, data_dir) -> tuple[float, float]:
-    """The penalised log loss of a fit, and a bound on how far it is above the minimum."""
+def design(data_dir):
+    """The labelled examples' weights and classes as matrices, and the names of their columns."""
     examples = [row for row in records(by_sql("ml_training_set", data_dir)) if row["category"]]
     tickets = {row["ticket_id"]: n for n, row in enumerate(examples)}
     terms = {term: n for n, term in enumerate(keyed(by_sql("term_vocabulary", data_dir), "term"))}
     classes = sorted({row["category"] for row in examples})
-    assert len(coefficients) == len(classes) * len(terms)
 
     x = np.zeros((len(tickets), len(terms)))
     for cell in records(by_sql("tfidf_weights", data_dir)):
         if cell["ticket_id"] in tickets:
             x[tickets[cell["ticket_id"]], terms[cell["term"]]] = cell["weight"]
     y = np.array([[row["category"] == name for name in classes] for row in examples])
+    return x, y, terms, classes
+
+
+def objective_and_slack(coefficients, data_dir) -> tuple[float, float]:
+    """The penalised log loss of a fit, and a bound on how far it is above the minimum."""
+    x, y, terms, classes = design(data_dir)
+    assert len(coefficients) == len(classes) * len(terms)
     w, b = np.zeros((len(terms), len(classes))), np.zeros(len(classes))
     for row in coefficients:
         w[terms[row["term"]], classes.index(row["category"])] = row["coefficient"]
@@ -184,17 +190,6 @@ def test_boosting_stops_a_fixed_number_of_trees_after_the_first_best():
     assert curve.until_stalled([0.5, 0.4, 0.6, 0.5, 0.7], 2) == [0.5, 0.4, 0.6, 0.5, 0.7]
 
 
-def test_more_trees_are_grown_only_until_the_curve_is_complete():
-    def budget(*aucs):
-        return curve.next_budget(aucs, patience=2, max_rounds=20)
-
-    assert budget() == 6
-    assert budget(0.5, 0.7, 0.6, 0.7) == 0
-    assert budget(0.1, 0.2, 0.3, 0.4, 0.6, 0.5) == 12
-    assert budget(0.1, 0.2, 0.3, 0.4, 0.5, 0.6) == 20
-    assert budget(*np.linspace(0.5, 0.9, 20)) == 0
-
-
 def test_the_curve_keeps_the_model_of_its_best_tree(spark, trained, tmp_path):
     train, test = (trained.escalation.examples.where(f"split = '{s}'") for s in ("train", "test"))
     found = curve.boost_until_auc_stalls(
