@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ BROADCAST_BYTES = 16 * MEGABYTE
 # A key is salted from this share of the rows. Spark's adaptive skew join splits the lesser ones.
 _HOT_SHARE = 0.01
 
+# Salts land on tasks at random, so each is given only this part of a task's even load.
+_SALTS_PER_TASK = 8
+
 _KEY, _SALT, _COPY = "_dimension_key", "_salt", "_copy"
 
 
@@ -37,22 +43,27 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` to ``dimension`` on ``key`` and ``where``, without one task getting a hot key.
 
-    A small dimension is broadcast. For a large one, the rows of frequent keys and of the null key
-    are spread over all partitions by a hash of ``spread_by``, which a retried task repeats exactly,
-    and only those keys' dimension rows are copied. Finding the frequent keys takes one pass over
-    the key column of ``rows``, or of ``keys_from`` if that has the same keys and is cheaper.
+    A small dimension is broadcast. For a large one, the rows of the null key and of frequent keys
+    are spread by a hash of ``spread_by``, which a retried task repeats exactly. A frequent key gets
+    salts in proportion to its share, and only its dimension rows are copied. Finding these keys
+    reads the key column of ``rows`` twice, or of ``keys_from`` if that is the same and cheaper.
     """
     other = dimension.withColumnRenamed(key, _KEY)
     matches = [F.col(key) == F.col(_KEY), *([] if where is None else [where])]
     if _is_small(dimension):
         return rows.join(F.broadcast(other), matches, how).drop(_KEY)
 
-    hot = _frequent_values(rows if keys_from is None else keys_from, key)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_spread = F.isnull(key) | F.col(key).isin(hot)
-    salt = F.when(is_spread, F.pmod(F.hash(spread_by), F.lit(ways))).otherwise(0)
-    last_copy = F.when(F.col(_KEY).isin(hot), ways - 1).otherwise(0)
-    copies = other.withColumn(_COPY, F.explode(F.sequence(F.lit(0), last_copy)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _hot_shares(rows if keys_from is None else keys_from, key)
+    salts = {value: math.ceil(share * partitions * _SALTS_PER_TASK) for value, share in shares}
+
+    def ways(column: str) -> Column:
+        listed = F.create_map(*map(F.lit, chain(*salts.items())))
+        return F.coalesce(F.try_element_at(listed, column), F.lit(1)) if salts else F.lit(1)
+
+    draw = F.hash(spread_by)
+    salt = F.when(F.isnull(key), draw).otherwise(F.pmod(draw, ways(key)))
+    copies = other.withColumn(_COPY, F.explode(F.sequence(F.lit(0), ways(_KEY) - 1)))
     return (
         rows.withColumn(_SALT, salt)
         .join(copies, [*matches, F.col(_SALT) == F.col(_COPY)], how)
@@ -64,6 +75,10 @@ def _is_small(dimension: DataFrame) -> bool:
     return input_bytes(dimension) <= BROADCAST_BYTES
 
 
-def _frequent_values(rows: DataFrame, column: str) -> list[object]:
-    """At most ``1 / _HOT_SHARE`` values, among them every one that has that share of the rows."""
-    return rows.select(column).dropna().freqItems([column], _HOT_SHARE).first()[0]
+def _hot_shares(rows: DataFrame, column: str) -> list[tuple[object, float]]:
+    """The values that hold ``_HOT_SHARE`` of the rows or more, each with its share."""
+    candidates = rows.select(column).dropna().freqItems([column], _HOT_SHARE).first()[0]
+    counts = rows.groupBy(F.when(F.col(column).isin(candidates), F.col(column))).count().collect()
+    total = sum(count for _, count in counts)
+    shares = ((value, count / total) for value, count in counts if value is not None)
+    return [(value, share) for value, share in shares if share >= _HOT_SHARE]

@@ -2,39 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.functions.numeric import rate
+from desklens.operators.bounded import collect_small
 from desklens.operators.groups import last_per_key
-from desklens.operators.joins import broadcast_if_small, look_up
+from desklens.operators.joins import look_up
 from desklens.operators.marts import current_agents
+from desklens.sources.scratch import materialize
 
 _AGENT_START = ("agent_id", "effective_from")
 
+# Calendar blocks have 1, 2, 4 ... days. No date is as far from 1970 as the largest is long.
+_LEVELS = 23
+_BEYOND_ALL_DAYS = 2 ** (_LEVELS - 1)
+# A ticket meets only the stretches that touch its block of 2 ** _BUCKET_LEVEL days.
+_BUCKET_LEVEL = 6
+
 
 def team_timeline(agents: DataFrame, history: DataFrame) -> DataFrame:
     """Each known agent's time, cut into stretches that neither overlap nor leave gaps.
 
     A stretch runs from ``valid_from`` up to ``valid_to``; the first has no start and the last no
     end. It carries the period in force, if any, and the agent's current team. Of overlapping
-    periods the latest start wins, then the greatest id. Settling that here, among an agent's
-    distinct dates, lets every ticket match exactly one row.
+    periods the latest start wins, then the greatest id. Settling that here lets every ticket match
+    exactly one row.
+
+    Periods and days are never paired. A period is spelled as a few calendar blocks that fill it,
+    each block keeps its winner, and a day looks up the one block of each size in which it lies.
     """
     start, end, day = F.col("effective_from"), F.col("effective_to"), F.col("valid_from")
-    known = history.join(broadcast_if_small(agents), "agent_id", "semi")
+    members = agents.select("agent_id")
+    known = look_up(history, members, "agent_id", spread_by="history_id", how="semi")
+    winners = (
+        known.select("*", F.explode(_filling_blocks(start, end)).alias("block"))
+        .groupBy("agent_id", "block")
+        .agg(F.max(F.struct(start, "history_id", "team")).alias("period"))
+    )
     turning_points = F.explode(F.array(F.lit(None), start, end)).alias("valid_from")
-    periods = _unhidden(known).withColumnRenamed("agent_id", "member")
-    in_force = [F.col("agent_id") == F.col("member"), start <= day, end.isNull() | (day < end)]
+    around = _each_level(lambda level: _block(level, _block_number(F.unix_date(day), level)))
     current = current_agents(agents, history).select("agent_id", "assigned_team")
     return (
         known.select("agent_id", turning_points)
         .distinct()
-        .join(periods, in_force, "left")
+        .withColumn("block", F.explode(around))
+        .join(winners, ["agent_id", "block"], "left")
         .groupBy("agent_id", day)
-        .agg(F.max(F.struct(start, "history_id", "team")).alias("period"))
+        .agg(F.max("period").alias("period"))
         .join(current, "agent_id", "left")
         .select(
             "agent_id",
@@ -134,25 +151,47 @@ def _chain(starts: DataFrame) -> DataFrame:
     return starts.withColumns({"effective_to": next_start, "is_current": next_start.isNull()})
 
 
-def _unhidden(history: DataFrame) -> DataFrame:
-    """The periods that outlast all with the same start and a greater id; no other can win a day.
+def _block(level: Column, number: Column) -> Column:
+    return number * _LEVELS + level
+
+
+def _block_number(day_number: Column, level: Column) -> Column:
+    return F.call_function("shiftright", day_number, level)
 
-    However many rows an agent has, this leaves it only a few for each calendar day.
-    """
-    distinct = last_per_key(history, [*_AGENT_START, "effective_to"], ["history_id"])
-    end = F.coalesce("effective_to", F.lit(date.max))
-    rivals = (
-        Window.partitionBy(*_AGENT_START)
-        .orderBy(F.desc("history_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    marked = distinct.withColumn("hidden", end <= F.max(end).over(rivals))
-    return marked.where("hidden IS NOT TRUE").drop("hidden")
+
+def _each_level(describe: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(_LEVELS - 1)), describe)
+
+
+def _filling_blocks(start: Column, end: Column) -> Column:
+    """The first and last whole block of each size in a period, which together cover it."""
+
+    def outermost(level: Column) -> Column:
+        first = _block_number(F.unix_date(start) - 1, level) + 1
+        last = _block_number(F.coalesce(F.unix_date(end), F.lit(_BEYOND_ALL_DAYS)), level) - 1
+        both = F.array(_block(level, first), _block(level, last))
+        return F.when(first <= last, both).otherwise(F.array())
+
+    return F.flatten(_each_level(outermost))
+
+
+def _bucket(day: Column) -> Column:
+    return F.shiftright(F.coalesce(F.unix_date(day), F.lit(-_BEYOND_ALL_DAYS)), _BUCKET_LEVEL)
 
 
 def _with_teams(tickets: DataFrame, timeline: DataFrame) -> DataFrame:
     """Add each ticket's stretch. Without a date it falls into the first, which has no period."""
     day, start, end = F.col("ticket_date"), F.col("valid_from"), F.col("valid_to")
+    in_use = collect_small(tickets.select(_bucket(day)).distinct(), "calendar buckets")
+    touched = F.filter(
+        F.lit([bucket for (bucket,) in in_use]).cast("array<int>"),
+        lambda bucket: (_bucket(start) <= bucket) & (end.isNull() | (bucket <= _bucket(end))),
+    )
+    key = F.concat("agent_id", F.lit("@"), "bucket")
+    stretches = materialize(
+        timeline.withColumn("bucket", F.explode(touched)).withColumn("bucket", key).drop("agent_id")
+    )
+    bucketed = tickets.withColumn("bucket", _bucket(day)).withColumn("bucket", key)
     within = (start.isNull() | (start <= day)) & (end.isNull() | day.isNull() | (day < end))
-    matched = look_up(tickets, timeline, "agent_id", spread_by="ticket_id", where=within)
-    return matched.drop("valid_from", "valid_to")
+    matched = look_up(bucketed, stretches, "bucket", spread_by="ticket_id", where=within)
+    return matched.drop("bucket", "valid_from", "valid_to")

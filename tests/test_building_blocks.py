@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from desklens.data import SupportData
 from desklens.operators.bounded import collect_small, literal_rows
 from desklens.operators.evaluation import roc_auc, roc_counts, thresholds_for_recall
 from desklens.operators.joins import look_up
 from desklens.operators.ordering import with_running_totals
+from desklens.queries import changes
 from desklens.sources.scratch import materialize
-from tests.helpers import assert_same, column, keyed, records, session_settings
+from tests.helpers import assert_same, by_sql, column, keyed, land, records, session_settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 OUTCOMES = "is_escalated boolean, escalation_probability double"
@@ -38,6 +41,54 @@ def test_a_lookup_of_no_rows(spark):
     assert look_up(rows, spark.range(3).toDF("key"), "key", spread_by="id").isEmpty()
 
 
+def rows_per_step(finished) -> list[int]:
+    """How many rows each step of a collected frame's plan put out."""
+    steps, counts = [finished._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        steps += [step.children().apply(child) for child in range(step.children().size())]
+        if step.metrics().contains("numOutputRows"):
+            counts.append(step.metrics().apply("numOutputRows").value())
+    return counts
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_lookup_copies_only_the_keys_that_are_hot(spark):
+    rows = spark.range(1050, numPartitions=1).withColumn("key", F.expr("if(id < 500, 7, id)"))
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        joined = look_up(rows, spark.range(4000).toDF("key"), "key", spread_by="id")
+        joined.collect()
+    assert 4000 < max(rows_per_step(joined)) <= 4000 + 32
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_thousands_of_overlapping_periods_of_one_agent_are_never_paired(spark, tmp_path):
+    def day(number):
+        return (date(1965, 1, 1) + timedelta(number)).isoformat()
+
+    chance = random.Random(3)
+    history = [
+        {
+            "history_id": f"h{number}",
+            "agent_id": "a",
+            "team": f"team {number}",
+            "effective_from": day(chance.randrange(4000)),
+            "effective_to": chance.choice([None, day(chance.randrange(4000)), "9999-12-31"]),
+        }
+        for number in range(4000)
+    ]
+    tickets = [
+        {"ticket_id": f"t{number}", "agent_id": "a", "created_at": f"{day(number)}T09:00:00"}
+        for number in range(-5, 4005)
+    ]
+    land(tmp_path, agents=[{"agent_id": "a"}], customers=[])
+    folder = land(tmp_path, agent_team_history=history, tickets=tickets)
+    assert_same(changes.tickets_team_asof(spark, folder), by_sql("tickets_team_asof", folder))
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        timeline = SupportData(spark, folder).team_timeline()
+        timeline.collect()
+    assert max(rows_per_step(timeline)) < 50 * len(history)
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 5 + ["b", None]), n, chance.randrange(9)) for n in range(2000)]
