@@ -75,22 +75,28 @@ def surviving_tickets(versions: DataFrame) -> DataFrame:
 
 
 def ticket_states(updates: DataFrame) -> DataFrame:
-    """Where each changed ticket stands, from staged updates in a batch or a stream."""
-    newest = F.struct(
-        F.col("update_id").alias("last_update_id"),
-        "updated_at",
-        _is_delete().alias("is_deleted"),
-        "status",
-        "priority",
-        "agent_id",
+    """Where each changed ticket stands, from staged updates without copies."""
+    return merge_ticket_states(
+        updates.withColumns(
+            {
+                "last_update_id": F.col("update_id"),
+                "is_deleted": _is_delete(),
+                "versions": F.lit(1),
+                "ever_escalated": F.col("is_escalated").eqNullSafe(True),
+            }
+        )
     )
+
+
+def merge_ticket_states(states: DataFrame) -> DataFrame:
+    """One state per ticket, from states that stem from different updates."""
+    newest = ("last_update_id", "updated_at", "is_deleted", "status", "priority", "agent_id")
     return (
-        updates.dropDuplicates(["update_id"])
-        .groupBy("ticket_id")
+        states.groupBy("ticket_id")
         .agg(
-            F.max_by(newest, F.struct(*VERSION_ORDER)).alias("newest"),
-            F.count("*").alias("versions"),
-            (F.count_if("is_escalated") > 0).alias("ever_escalated"),
+            F.max_by(F.struct(*newest), F.struct("updated_at", "last_update_id")).alias("newest"),
+            F.sum("versions").alias("versions"),
+            F.bool_or("ever_escalated").alias("ever_escalated"),
         )
         .select("ticket_id", "newest.*", "versions", "ever_escalated")
     )

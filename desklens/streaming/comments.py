@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +12,11 @@ from desklens.functions.dates import month_label, utc_date
 from desklens.ml.category import CategoryModel
 from desklens.ml.examples import first_customer_comments
 from desklens.ml.store import ModelStore
-from desklens.operators.bounded import collect_small
 from desklens.operators.staging import stage
 from desklens.sources.landing import Landing
 from desklens.sources.schemas import LANDED
-from desklens.sources.tables import Table
 from desklens.sources.warehouse import Warehouse
+from desklens.streaming.copies import unseen
 from desklens.streaming.runner import UNTIL_DRAINED, Pace, start
 
 COMMENTS, FIRST_COMMENTS, ROUTES = "comments", "first_customer_comment", "ticket_routes"
@@ -49,7 +46,7 @@ def ingest_comments(
     target = warehouse.table("live", COMMENTS)
     quarantine = warehouse.table("quality", REJECTED_COMMENTS)
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _number: int) -> None:
         if target.exists():
             # Looking for copies reads the batch several more times.
             batch.persist()
@@ -61,8 +58,8 @@ def ingest_comments(
         )
         rejected = batch.dropna(subset="reason").select(*LANDED["ticket_comments"].names, "reason")
         try:
-            _append_unseen(accepted, target, [_MONTH])
-            _append_unseen(rejected, quarantine)
+            target.append(unseen(accepted, "comment_id", target), [_MONTH])
+            quarantine.append(unseen(rejected, "comment_id", quarantine))
         finally:
             batch.unpersist()
 
@@ -74,7 +71,7 @@ def track_first_comments(
 ) -> StreamingQuery:
     """Keep each ticket's first customer comment; an earlier one replaces it however late it is."""
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _number: int) -> None:
         warehouse.table("live", FIRST_COMMENTS).upsert(batch, ["ticket_id"])
 
     return start(FIRST_COMMENTS, _first_comments(landing, pace), write, warehouse, pace)
@@ -90,7 +87,7 @@ def route_tickets(
     """
     model = store.load(CategoryModel)
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _number: int) -> None:
         has_body = F.col("first_comment").isNotNull()
         comments = batch.withColumn("comment_id", F.when(has_body, F.col("comment_id")))
         routes = model.predict(comments.fillna({"first_comment": ""})).select(
@@ -109,17 +106,3 @@ def route_tickets(
 def _first_comments(landing: Landing, pace: Pace) -> DataFrame:
     arriving = landing.stream("ticket_comments", pace.batch_bytes)
     return first_customer_comments(stage("ticket_comments", arriving))
-
-
-def _append_unseen(comments: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
-    """Append the comments that the table lacks, reading only ids, and only in their partitions."""
-    unseen = comments.dropDuplicates(["comment_id"])
-    if table.exists():
-        stored = table.read()
-        for column in partition_by:
-            touched = collect_small(comments.select(column).distinct(), f"values of {column}")
-            stored = stored.where(F.col(column).isin([value for (value,) in touched]))
-        # Narrowing to the batch's ids first lets a small batch be the side that is broadcast.
-        seen = stored.join(comments.select("comment_id").distinct(), "comment_id", "semi")
-        unseen = unseen.join(seen, "comment_id", "anti")
-    table.append(unseen, partition_by)

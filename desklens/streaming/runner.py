@@ -49,12 +49,12 @@ UNTIL_DRAINED = Pace()
 def start(
     name: str,
     changes: DataFrame,
-    write: Callable[[DataFrame], None],
+    write: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     pace: Pace,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start handing each micro-batch's new or changed rows to ``write``.
+    """Start handing each micro-batch's new or changed rows, and its number, to ``write``.
 
     A batch is replayed if the stream stops before Spark records it, so ``write`` has to give the
     same table when it gets the same rows twice. If the stream has state, ``write`` has to read the
@@ -68,7 +68,7 @@ def start(
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.root / "streams" / name).path)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _number: write(batch))
+        .foreachBatch(write)
     )
     with _starting, _state_settings(changes.sparkSession, state_partitions):
         return writer.start()

@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from desklens.functions import rules
+from desklens.functions.dates import month_label, utc_date
 from desklens.functions.numeric import flag_rate, rounded_mean
-from desklens.operators.joins import broadcast_if_small
 from desklens.operators.marts import ticket_facts
 from desklens.operators.staging import stage
-from desklens.operators.ticket_changes import ticket_states
+from desklens.operators.ticket_changes import merge_ticket_states, ticket_states
 from desklens.sources.landing import Landing
 from desklens.sources.warehouse import Warehouse
+from desklens.streaming.copies import unseen
 from desklens.streaming.runner import UNTIL_DRAINED, Pace, start
 
 TICKET_STATE, SLA_DAILY, CUSTOMER_HEALTH = "ticket_state", "sla_daily", "customer_health"
+SEEN_UPDATES = "seen_ticket_updates"
+
+_MONTH = "update_month"
+_BROADCAST_KEYS = 500_000
 
 
 def track_ticket_state(
     landing: Landing, warehouse: Warehouse, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Keep the newest state of every ticket in the change feed, despite late and repeated rows."""
+    """Keep the newest state of every ticket in the change feed, despite late and repeated rows.
+
+    The table's row per ticket is all the state there is. Copies are looked for among the stored
+    update ids of their month. The table notes the last batch it took in, and is written before the
+    ids, so a replayed batch counts once wherever the stream had stopped.
+    """
     updates = stage("ticket_updates", landing.stream("ticket_updates", pace.batch_bytes))
+    states, seen = warehouse.table("live", TICKET_STATE), warehouse.table("live", SEEN_UPDATES)
 
-    def write(batch: DataFrame) -> None:
-        warehouse.table("live", TICKET_STATE).upsert(batch, ["ticket_id"])
+    def write(batch: DataFrame, number: int) -> None:
+        with _kept(unseen(batch, "update_id", seen)) as fresh:
+            changed = ticket_states(fresh)
+            if not states.exists():
+                states.upsert(changed, ["ticket_id"], notes={"batch": number})
+            elif states.state().notes["batch"] != number:
+                earlier = _rows_named_in(fresh, states.read(), "ticket_id")
+                merged = merge_ticket_states(changed.unionByName(earlier))
+                states.upsert(merged, ["ticket_id"], notes={"batch": number})
+            seen.append(fresh.select("update_id", _MONTH), [_MONTH])
 
-    return start(TICKET_STATE, ticket_states(updates), write, warehouse, pace)
+    dated = updates.withColumn(_MONTH, month_label(utc_date("updated_at")))
+    return start(TICKET_STATE, dated, write, warehouse, pace)
 
 
 def monitor_sla(
@@ -48,7 +71,7 @@ def monitor_sla(
         )
     )
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _number: int) -> None:
         warehouse.table("live", SLA_DAILY).upsert(batch.dropna(subset="ticket_date"), key)
 
     # The state is a row per day and priority, however many tickets there are.
@@ -62,9 +85,6 @@ def track_customer_health(
 
     Tickets are summed per customer first; only the customers that changed are then looked up.
     """
-    accounts = landing.read("customers").select(
-        "customer_id", "plan", "mrr", F.lit(True).alias("is_known")
-    )
     totals = (
         _arriving_tickets(landing, pace)
         .where(F.col("customer_id").isNotNull())
@@ -77,14 +97,32 @@ def track_customer_health(
         )
         .withColumn("health_tier", rules.health_tier(F.col("escalated_tickets"), F.col("avg_csat")))
     )
-    # An inner join may stop reading its input early, which would leave state uncommitted.
-    health = totals.join(broadcast_if_small(accounts), "customer_id", "left")
+    customers = landing.read("customers").select("customer_id", "plan", "mrr")
+
+    def write(batch: DataFrame, _number: int) -> None:
+        with _kept(batch) as changed:
+            health = _rows_named_in(changed, customers, "customer_id").join(changed, "customer_id")
+            warehouse.table("live", CUSTOMER_HEALTH).upsert(health, ["customer_id"])
 
-    def write(batch: DataFrame) -> None:
-        known = batch.where("is_known").select("customer_id", "plan", "mrr", *totals.columns[1:])
-        warehouse.table("live", CUSTOMER_HEALTH).upsert(known, ["customer_id"])
+    return start(CUSTOMER_HEALTH, totals, write, warehouse, pace)
 
-    return start(CUSTOMER_HEALTH, health, write, warehouse, pace)
+
+@contextmanager
+def _kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is read several times."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def _rows_named_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The table's rows that a batch names. Unless the batch is large, the table is not shuffled.
+
+    Counting reads the batch in full, which also commits the state of a stream that has any.
+    """
+    keys = batch.select(key).distinct()
+    return table.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, key, "semi")
 
 
 def _arriving_tickets(landing: Landing, pace: Pace) -> DataFrame:
