@@ -12,52 +12,60 @@ from desklens.functions.casts import date_sql
 from desklens.functions.dates import month_label, utc_date
 from desklens.operators import marts, team_history, ticket_changes
 from desklens.operators.bounded import collect_small
+from desklens.operators.joins import broadcast_if_small
 from desklens.operators.staging import stage
 from desklens.sources.scratch import materialize
-from desklens.sources.tables import Table
 from desklens.sources.warehouse import Warehouse
 
 TICKETS, AGENT_WEEKS, TEAM_HISTORY = "tickets", "agent_performance", "agent_team_history"
-REJECTED_CHANGES = "rejected_team_changes"
+TOUCHED_WEEKS, REJECTED_CHANGES = "touched_agent_weeks", "rejected_team_changes"
 
 _MONTH = "created_month"
-_REFLECTS = "tickets_version"
+# The tickets note their last full load and their last merge, and the KPIs those that they reflect.
+_LOAD, _MERGE = "load", "merge"
 
 
 def store_tickets(tickets: DataFrame, warehouse: Warehouse) -> None:
     """Start the live ticket table afresh from a staged full export."""
+    table = warehouse.table("live", TICKETS)
     versions = _with_month(ticket_changes.exported_versions(tickets))
-    warehouse.table("live", TICKETS).replace(versions, ["ticket_id"], [_MONTH])
+    notes = dict.fromkeys([_LOAD, _MERGE], table.folder.next_number())
+    table.replace(versions, ["ticket_id"], [_MONTH], notes)
 
 
 def merge_ticket_updates(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge staged inserts, updates and deletes, and return the surviving tickets.
 
-    Only versions newer than the stored ones are written; stored files are not rewritten.
+    Only versions newer than the stored ones are written; stored files are not rewritten. If weekly
+    KPIs are kept, the weeks that the merge touches are recorded first, so a stop cannot lose any.
     """
     table = warehouse.table("live", TICKETS)
-    fresh = ticket_changes.newer_than_stored(ticket_changes.newest_versions(updates), table.read())
-    table.upsert(_with_month(fresh), ["ticket_id"])
+    stored, merge = table.read(), table.folder.next_number()
+    newest = ticket_changes.newest_versions(updates)
+    fresh = _with_month(ticket_changes.newer_than_stored(newest, stored))
+    if warehouse.table("live", AGENT_WEEKS).exists():
+        fresh = materialize(fresh)
+        touched = _touched_weeks(fresh, stored).withColumn(_MERGE, F.lit(merge))
+        warehouse.table("live", TOUCHED_WEEKS).append(touched)
+    table.upsert(fresh, ["ticket_id"], notes={_MERGE: merge})
     return ticket_changes.surviving_tickets(table.read())
 
 
 def refresh_agent_performance(agents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring the live weekly KPIs level with the live tickets, and return all of them.
 
-    The KPI table notes which version of the tickets it reflects, so it catches up on any number
-    of merges. It is built whole the first time, and after the tickets were reloaded or compacted.
+    It catches up on any number of merges by recomputing the weeks that they touched. The KPIs are
+    built whole only the first time and after the tickets were reloaded.
     """
     tickets, weeks = warehouse.table("live", TICKETS), warehouse.table("live", AGENT_WEEKS)
-    versions = tickets.state().versions
-    reflected = weeks.state().notes.get(_REFLECTS) if weeks.exists() else None
-    key, notes = ["agent_id", "ticket_week"], {_REFLECTS: versions[-1]}
-    current = tickets.read(up_to=versions[-1])
-
-    if reflected not in versions:
-        weeks.replace(_agent_weeks(current, agents), key, notes=notes)
-    elif reflected != versions[-1]:
-        touched = materialize(_touched_weeks(tickets, reflected))
-        rows = _recompute(touched, current, agents)
+    notes, reflected = tickets.state().notes, weeks.state().notes if weeks.exists() else {}
+    key = ["agent_id", "ticket_week"]
+
+    if reflected.get(_LOAD) != notes[_LOAD]:
+        weeks.replace(_agent_weeks(tickets.read(), agents), key, notes=notes)
+    elif reflected != notes:
+        touched = warehouse.read("live", TOUCHED_WEEKS).where(F.col(_MERGE) > reflected[_MERGE])
+        rows = _recompute(touched.drop(_MERGE).distinct(), tickets.read(), agents)
         weeks.upsert(rows, key, remove_if=F.col("tickets_resolved").isNull(), notes=notes)
     return weeks.read()
 
@@ -79,10 +87,9 @@ def merge_team_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish("live", TEAM_HISTORY, merged)
 
 
-def _touched_weeks(tickets: Table, since: int) -> DataFrame:
-    """The agent weeks that changed tickets have left or entered, with the months they lie in."""
-    entered = tickets.written_after(since)
-    left = tickets.read(up_to=since).join(entered, "ticket_id", "semi")
+def _touched_weeks(entered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The agent weeks that changed tickets leave or enter, with the months they lie in."""
+    left = stored.join(broadcast_if_small(entered), "ticket_id", "semi")
     counted = marts.ticket_facts(left.unionByName(entered)).where("is_resolved")
     monday = F.date_sub("ticket_date", F.weekday("ticket_date"))
     months = F.array(month_label(monday), month_label(F.date_add(monday, 6)))

@@ -16,14 +16,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, ready for checkpoints.
 
     Only a local session may fall back on a temporary folder: on a cluster, what one machine keeps
-    on its own disk is lost with it.
+    on its own disk is lost with it. A folder made here is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(_SETTING, None)
         if shared is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="desklens-"))
+        own = Location(spark, shared or tempfile.gettempdir()).temporary_child("desklens")
+        context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 

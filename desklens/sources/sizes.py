@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-MEGABYTE, GIGABYTE = 1024**2, 1024**3
+MEGABYTE = 1024**2
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -19,12 +19,8 @@ from desklens.operators.groups import last_per_key
 from desklens.operators.joins import broadcast_if_small
 from desklens.sources.files import Location
 from desklens.sources.schemas import enforce
-from desklens.sources.sizes import GIGABYTE, input_bytes
 from desklens.sources.versions import VERSION, VersionedFolder
 
-# A table made from less data than this is not partitioned: that would only yield small files.
-PARTITIONING_BYTES = 8 * GIGABYTE
-
 # Appends and upserts are merged in runs of this length, once each, so that reads open few files.
 MERGE_RUN = 64
 
@@ -44,7 +40,6 @@ class TableState:
     columns: dict[str, Any]
     key: list[str]
     partition_by: list[str]
-    is_partitioned: bool
     notes: dict[str, Any]
 
     @property
@@ -52,6 +47,29 @@ class TableState:
         """The table's columns, in their declared order."""
         return StructType.fromJson(self.columns)
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns of the table's folder when it is read as a whole."""
+        return self.schema.add(_REMOVED, "boolean").add(VERSION, "long")
+
+    def query(self, folder: str) -> str:
+        """``Table.read`` as SQL, given the catalog name of the table's whole folder."""
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        first, listed = self.versions[0], ", ".join(map(str, self.versions))
+        published = f"{folder} WHERE {VERSION} IN ({listed})"
+        if not self.key:
+            return f"SELECT {columns} FROM {published}"
+        key = ", ".join(f"`{name}`" for name in self.key)
+        same_key = " AND ".join(f"base.`{name}` <=> changes.`{name}`" for name in self.key)
+        return f"""
+            WITH base AS (SELECT * FROM {published} AND {VERSION} = {first}),
+            changes AS (SELECT * FROM {published} AND {VERSION} > {first}),
+            newest AS (SELECT max_by(struct(*), {VERSION}) AS picked FROM changes GROUP BY {key})
+            SELECT {columns} FROM base ANTI JOIN changes ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT picked.* FROM newest) WHERE NOT {_REMOVED}
+        """
+
 
 class Table:
     """A stored table: one full version, and the appends or upserts written since.
@@ -75,12 +93,10 @@ class Table:
             raise MissingTableError(f"no table has been published at {self.location.path}")
         return TableState(**latest.record)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were at ``up_to``, one of ``state().versions``."""
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
         state = self.state()
         versions = state.versions
-        if up_to is not None:
-            versions = versions[: versions.index(up_to) + 1]
         if not state.key or len(versions) == 1:
             return self._scan(state, versions).select(state.schema.names)
         full, changes = self._scan(state, versions[:1]), self._scan(state, versions[1:])
@@ -109,7 +125,6 @@ class Table:
             columns=rows.schema.toNullable().jsonValue(),
             key=list(key),
             partition_by=list(partition_by),
-            is_partitioned=bool(partition_by) and input_bytes(rows) >= PARTITIONING_BYTES,
             notes=dict(notes or {}),
         )
         self._write(rows, state)
@@ -166,16 +181,15 @@ class Table:
         return self.state()
 
     def _scan(self, state: TableState, versions: Sequence[int]) -> DataFrame:
-        schema = state.schema.add(_REMOVED, "boolean").add(VERSION, "long")
-        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(self.folder.location(number).path for number in versions))
+        folders = (self.folder.location(number).path for number in versions)
+        reader = self.location.spark.read.schema(state.stored_schema)
+        return reader.option("basePath", self.location.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, state: TableState) -> None:
         number = self.folder.next_number()
-        partition_by = state.partition_by if state.is_partitioned else []
-        if partition_by:
+        if state.partition_by:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self.folder.location(number).path)
+            rows = rows.hint("rebalance", *state.partition_by)
+        rows.write.partitionBy(*state.partition_by).parquet(self.folder.location(number).path)
         published = dataclasses.replace(state, versions=[*state.versions, number])
         self.folder.publish(number, dataclasses.asdict(published))

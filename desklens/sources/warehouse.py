@@ -17,11 +17,6 @@ from desklens.sources.tables import Table
 LAYERS = ("raw", "staging", "marts", "reports", "quality", "live")
 
 
-def catalog_is_shared(spark: SparkSession) -> bool:
-    """Whether other applications see the table names that this session creates."""
-    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-
-
 class Warehouse:
     """Tables under ``<root>/<schema>/<table>``.
 
@@ -48,10 +43,9 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared scratch folder, for one-off runs.
 
-        Where the catalog is shared with other applications it gets schema names of its own, so
-        that a one-off run never repoints the tables that others read.
+        Its schemas get names of their own, so that it never repoints tables that others read.
         """
-        suffix = f"_scratch_{uuid.uuid4().hex[:8]}" if catalog_is_shared(spark) else ""
+        suffix = f"_scratch_{uuid.uuid4().hex[:8]}"
         schemas = {layer: layer + suffix for layer in LAYERS}
         return cls(spark, scratch_path(spark, "warehouse"), schemas)
 
@@ -79,20 +73,29 @@ class Warehouse:
         return self.spark.table(view)
 
     def attach(self, layer: str, name: str) -> str:
-        """Point a catalog name at a table that ``publish`` stored, and return the name."""
+        """Point a catalog name at a stored table as it is now, and return the name.
+
+        With pending appends or upserts the name is a view, over ``<name>__versions``.
+        """
         table = self.table(layer, name)
-        state = table.state()
-        if len(state.versions) > 1:
-            raise ValueError(f"{table.location.path} has pending changes; compact it first")
-        return self.declare(layer, name, table.folder.location(state.versions[0]), state.schema)
+        state, attached = table.state(), self._catalog_name(layer, name)
+        catalog = self.spark.catalog
+        kind = catalog.getTable(attached).tableType if catalog.tableExists(attached) else None
+        if len(state.versions) == 1 and kind != "VIEW":
+            return self.declare(layer, name, table.folder.location(state.versions[0]), state.schema)
+        folder = self.declare(layer, f"{name}__versions", table.location, state.stored_schema)
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {attached}")
+        self.publish_view(layer, name, state.query(folder))
+        return attached
 
     def attach_all(self) -> dict[tuple[str, str], str]:
-        """Attach every stored table that has no pending changes; its name by layer and table."""
+        """Attach every stored table; returns its name by layer and table."""
         return {
             (layer, name): self.attach(layer, name)
             for layer, schema in self.schemas.items()
             for name in (self.root / schema).names()
-            if (table := self.table(layer, name)).exists() and len(table.state().versions) == 1
+            if self.table(layer, name).exists()
         }
 
     def declare(self, layer: str, name: str, files: Location, schema: StructType) -> str:

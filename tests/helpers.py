@@ -44,11 +44,18 @@ def land(folder: Path, **tables: Iterable[Record]) -> str:
 
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """What the plain SQL of a query gives on a landing folder."""
+    return run_sql(plain_sql.statement(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str, **tables: pa.Table) -> pa.Table:
+    """What DuckDB gives on the tables of a landing folder and some more."""
     with duckdb.connect() as database:
+        for name, table in tables.items():
+            database.register(name, table)
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return database.sql(plain_sql.statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def records(rows: DataFrame | pa.Table) -> list[Record]:
@@ -96,11 +103,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as large: salted joins, no broadcasts, partitioned output."""
+    """Treat every table as large: salted joins and no broadcasts."""
     no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, no_broadcasts):
         patch.setattr("desklens.operators.joins.BROADCAST_BYTES", -1)
-        patch.setattr("desklens.sources.tables.PARTITIONING_BYTES", 0)
         yield
 
 

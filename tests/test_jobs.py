@@ -12,7 +12,7 @@ import pytest
 from desklens.data import SupportData
 from desklens.operators import checks
 from desklens.plans import build, load, reports
-from desklens.queries import DEFAULT_AS_OF, marts
+from desklens.queries import DEFAULT_AS_OF, marts, staging
 from desklens.sources.landing import Landing
 from desklens.sources.schemas import LANDED, RAW_TABLES, SchemaError
 from desklens.sources.scratch import materialize
@@ -85,6 +85,17 @@ def test_a_stopped_build_can_be_run_again(spark, messy_dir, warehouse):
     assert warehouse.read("quality", "check_results").count() == 43
 
 
+def test_ready_made_queries_leave_the_names_of_a_real_warehouse_alone(
+    spark, tmp_path, messy_dir, warehouse
+):
+    raw_names = load.attach_landed_tables(Landing(spark, land(tmp_path, **CLEAN)), warehouse)
+    build.build_support_marts(raw_names, warehouse, DEFAULT_AS_OF)
+    for query in (marts.fct_tickets, staging.stg_tickets):
+        assert query(spark, messy_dir).count() == 400
+    for name in ("raw.tickets", "staging.stg_tickets", "marts.fct_tickets"):
+        assert column(spark.table(name), "ticket_id") == ["t"]
+
+
 def test_strict_mode_skips_only_what_depends_on_a_failed_check(spark, tmp_path, warehouse):
     folder = land(tmp_path, **CLEAN | {"customers": [{"customer_id": "c", "plan": "trial"}]})
     raw_names = load.attach_landed_tables(Landing(spark, folder), warehouse)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from desklens.data import SupportData
 from desklens.plans import merges
+from desklens.sources import tables
 from tests import messy
 from tests.helpers import Stopped, assert_same, by_sql, keyed, land, records, stopping_at
 
@@ -39,7 +40,10 @@ def test_ticket_updates_in_shuffled_repeated_and_stopped_batches(spark, messy_di
     assert_same(merges.refresh_agent_performance(agents, warehouse), weeks)
 
 
-def test_only_the_weeks_that_a_ticket_leaves_or_enters_are_rewritten(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("upkeep", [False, True])
+def test_only_the_weeks_that_a_ticket_leaves_or_enters_are_rewritten(
+    spark, tmp_path, warehouse, monkeypatch, upkeep
+):
     def solved(ticket, agent, day):
         created = f"{day}T09:00:00"
         return {"ticket_id": ticket, "agent_id": agent, "status": "solved", "created_at": created}
@@ -55,6 +59,10 @@ def test_only_the_weeks_that_a_ticket_leaves_or_enters_are_rewritten(spark, tmp_
     merges.store_tickets(data.staged("tickets"), warehouse)
     merges.refresh_agent_performance(data.current_agents(), warehouse)
     merges.merge_ticket_updates(data.staged("ticket_updates"), warehouse)
+    if upkeep:
+        monkeypatch.setattr(tables, "MERGE_RUN", 1)
+        merges.merge_ticket_updates(data.staged("ticket_updates"), warehouse)
+        warehouse.table("live", merges.TICKETS).compact()
     weeks = merges.refresh_agent_performance(data.current_agents(), warehouse)
 
     def volumes(rows):

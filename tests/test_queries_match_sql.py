@@ -25,8 +25,7 @@ def run_selected(spark, request, data_dir: str) -> dict[str, Future]:
     def run(name: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
-        patch.setattr("desklens.sources.warehouse.catalog_is_shared", lambda _spark: True)
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 

@@ -56,11 +56,12 @@ def test_a_failed_or_stopped_write_leaves_the_earlier_table(table, rows):
 
 def test_upserts_insert_replace_and_remove_with_null_as_a_key(table, rows):
     table.upsert(rows({"a": 1, "b": 2, None: 3, "z": None}), ["name"], F.isnull("value"))
+    at_first = table.read()
     table.upsert(rows({"a": None, None: 30, "c": 4}), ["name"], F.isnull("value"))
     assert content(table.read()) == {"b": 2, None: 30, "c": 4}
     table.upsert(rows({"a": 10, "c": None}), ["name"], F.isnull("value"))
     assert content(table.read()) == {"a": 10, "b": 2, None: 30}
-    assert content(table.read(up_to=1)) == {"a": 1, "b": 2, None: 3}
+    assert content(at_first) == {"a": 1, "b": 2, None: 3}
 
 
 def test_pending_upserts_are_merged_without_reviving_removed_rows(table, rows, monkeypatch):
@@ -98,17 +99,30 @@ def test_changes_must_fit_the_table(table, rows):
         table.upsert(rows({"b": 1}).drop("value"), ["name"])
 
 
-def test_the_catalog_follows_a_table_as_it_grows_into_partitions(
-    spark, warehouse, rows, monkeypatch
-):
-    small = warehouse.publish("marts", "things", rows({"a": 1}), ["name"])
-    assert not any("name=" in file for file in small.inputFiles())
+def test_the_catalog_shows_pending_changes_but_no_unfinished_write(spark, warehouse, table, rows):
+    def by_name():
+        return content(spark.table(warehouse.attach("live", "things")))
+
+    table.replace(rows({"a": 1, "b": 2, None: 3}), ["name"])
+    assert by_name() == {"a": 1, "b": 2, None: 3}
+    for change in ({"a": None, "c": 4}, {None: 30, "c": 40}):
+        table.upsert(rows(change), ["name"], F.isnull("value"))
+    with stopping_at("things"), pytest.raises(Stopped):
+        table.upsert(rows({"b": 0}), ["name"])
+    assert by_name() == {"b": 2, "c": 40, None: 30}
+    table.upsert(rows({"d": 5}), ["name"])
+    assert by_name() == {"b": 2, "c": 40, "d": 5, None: 30}
+    table.compact()
+    assert by_name() == {"b": 2, "c": 40, "d": 5, None: 30}
+
+
+def test_the_catalog_follows_a_table_through_changes_of_layout(spark, warehouse, rows):
+    warehouse.publish("marts", "things", rows({"a": 1}))
     assert content(spark.table("marts.things")) == {"a": 1}
 
-    monkeypatch.setattr(tables, "PARTITIONING_BYTES", 0)
-    large = warehouse.publish("marts", "things", rows({"b": 2, None: 3}), ["name"])
-    assert all("name=" in file for file in large.inputFiles())
-    assert large.columns == ["name", "value"]
+    partitioned = warehouse.publish("marts", "things", rows({"b": 2, None: 3}), ["name"])
+    assert all("name=" in file for file in partitioned.inputFiles())
+    assert partitioned.columns == ["name", "value"]
     assert content(spark.table("marts.things")) == {"b": 2, None: 3}
 
     warehouse.publish("marts", "things", rows({"c": 4}).withColumn("added", F.lit(True)))
