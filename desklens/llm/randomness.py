@@ -114,9 +114,8 @@ def _uniformity(values: Column, size: Column) -> Column:
 def _runs(values: Column, size: Column) -> Column:
     """Runs in the lower and upper half of the alphabet: each step ends one with even odds."""
     steps = F.size(values) - 1
-    ends = F.zip_with(
-        *_neighbours(values), lambda one, other: ((2 * one < size) != (2 * other < size)).cast("int")
-    )
+    halves = F.transform(values, lambda value: (2 * value >= size).cast("int"))
+    ends = F.zip_with(*_neighbours(halves), lambda one, other: F.abs(one - other))
     return 2 * _upper_tail(F.abs(2 * total(ends) - steps) / F.sqrt(steps))
 
 

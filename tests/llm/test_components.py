@@ -27,7 +27,7 @@ def test_a_shuffled_chain_a_star_and_random_links(spark):
 
 
 def test_the_rows_of_a_hot_group_stay_spread_over_the_tasks(spark):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 > 0, id, 0)"))
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         sized = with_group_figures(rows, ["key"], ["id"], size=F.count("*"))

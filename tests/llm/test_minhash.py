@@ -37,7 +37,7 @@ def edited(rng, text, edits):
 
 
 def families(seed):
-    """Copies on both sides of the threshold, a drifting chain, and texts with shared boilerplate."""
+    """Copies on both sides of the threshold, a drifting chain, and shared boilerplate."""
     rng = random.Random(seed)
     base, boilerplate, chain = prose(rng, 100), prose(rng, 70), [prose(rng, 100)]
     for _ in range(12):

@@ -109,8 +109,8 @@ def test_retrieval_packing(spark, small_dir, rows):
 
 def test_embedding_dedup(spark, small_dir):
     table = pq.read_table(f"{small_dir}/embeddings.parquet").to_pydict()
-    found = test_embeddings.brute_force(list(zip(table["vec_id"], table["embedding"], table["label"])))
-    expected = ((*row, row[0] == row[2]) for row in found)
+    vectors = list(zip(table["vec_id"], table["embedding"], table["label"]))
+    expected = ((*row, row[0] == row[2]) for row in test_embeddings.brute_force(vectors))
     assert bag(queries.embedding_dedup(spark, small_dir), "*") == Counter(expected)
 
 
@@ -152,7 +152,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
         assert docs.dtypes == before.dtypes
         left.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert left == [[0, 1, 1, 2, 3, 4, 6], [0, 1, 3, 4, 6], [0, 1, 3, 6], [0, 1, 3, 6]]
-    assert bag(docs.where("doc_id = 6"), "text", "n_chars") == {(f"{third} <SECRET>", len(third) + 9): 1}
+    redacted = f"{third} <SECRET>"
+    assert bag(docs.where("doc_id = 6"), "text", "n_chars") == {(redacted, len(redacted)): 1}
     assert set(bag(corpus_pipeline.pack(spark, docs, ""), "doc_id")) == {(None,), (1,), (3,), (6,)}
 
 

@@ -104,8 +104,8 @@ def test_false_discovery_control_steps_up_and_weighs_by_length(spark):
     ]
     schema = "tokens array<struct<start: int, end: int, p: double>>, expected array<double>"
     left = randomness.not_dismissed(F.col("tokens"), 0.1)["p"]
-    for found, expected in spark.createDataFrame(families, schema).select(left, "expected").collect():
-        assert found == expected
+    found = spark.createDataFrame(families, schema).select(left).collect()
+    assert [row[0] for row in found] == [expected for _, expected in families]
 
 
 def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
