@@ -7,12 +7,15 @@ first stage and repeated rows in the second; other nulls pass through, and no ro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.llm import exact, language, minhash, packing, secrets
 from desklens.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_documents, tokenizer_file
 from desklens.llm.tasks import store
+from desklens.session import get_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +53,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a landing folder's documents, writing each result to the shared folder."""
+    """Apply the stages to a landing folder's documents, storing each result as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session("desklens corpus"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
