@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.errors import AnalysisException
 
@@ -57,7 +57,6 @@ def _parser() -> argparse.ArgumentParser:
     as_of = _option(
         "--as-of",
         type=date.fromisoformat,
-        default=datetime.now(timezone.utc).date(),
         help="day up to which open periods and customer ages count (default: today in UTC)",
     )
 
@@ -79,12 +78,15 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.check, landing_or_stored)
     command(commands.sla_report, landing_or_stored)
     command(commands.agent_report, landing_or_stored)
-    command(commands.train, landing, models)
-    command(commands.score, landing, models)
-    command(commands.publish_scores, landing)
-    command(commands.score_mart).add_argument(
-        "--scores", help="folder of a published score table (default: the warehouse's own)"
+    command(commands.train, landing_or_stored, models).add_argument(
+        "--models-only", action="store_true", help="save the models and change no table"
     )
+    command(commands.score, landing_or_stored, models)
+    command(commands.publish_scores, landing)
+    outside = command(commands.score_mart).add_mutually_exclusive_group()
+    outside.add_argument("--scores", help="Parquet location of the scores (default: stored ones)")
+    outside.add_argument("--scores-table", metavar="NAME", help="catalog table of the scores")
+    command(commands.apply_feeds, landing, as_of)
     command(commands.merge_tickets, landing, restart)
     command(commands.merge_teams, landing, restart)
     stream = command(commands.stream, landing, models)

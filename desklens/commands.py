@@ -7,16 +7,16 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from desklens.data import SupportData
+from desklens.functions.dates import today
 from desklens.ml.store import ModelStore
+from desklens.operators.scores import score_coverage
+from desklens.plans import ad_hoc, feeds, merges, quality, reports, training
 from desklens.plans import build as building
 from desklens.plans import load as loading
-from desklens.plans import merges, quality, reports, training
 from desklens.plans.refresh import full_refresh
 from desklens.queries.index import all_queries
-from desklens.sources.files import Location
 from desklens.sources.schemas import RAW_TABLES
 from desklens.sources.scratch import materialize
-from desklens.sources.tables import Table
 from desklens.sources.warehouse import Warehouse
 from desklens.streaming import comments, tickets
 from desklens.streaming.runner import Pace
@@ -46,8 +46,11 @@ def refresh(args: Namespace, warehouse: Warehouse) -> None:
 
 
 def load(args: Namespace, warehouse: Warehouse) -> None:
-    """Replace the five raw tables with the landed exports."""
-    stored = loading.load_raw_tables(_landed(args, warehouse).landing, warehouse)
+    """Replace the five raw tables with the landed exports, and the stop words if they are there."""
+    landing = _landed(args, warehouse).landing
+    stored = loading.load_raw_tables(landing, warehouse)
+    if landing.location("stop_words").exists():
+        loading.load_stop_words(landing, warehouse)
     _show(loading.describe_columns(stored))
 
 
@@ -57,7 +60,7 @@ def build(args: Namespace, warehouse: Warehouse) -> int:
         raw_names = loading.attach_landed_tables(_landed(args, warehouse).landing, warehouse)
     else:
         raw_names = loading.attach_raw_tables(warehouse)
-    summary = building.build_support_marts(raw_names, warehouse, args.as_of, args.strict)
+    summary = building.build_support_marts(raw_names, warehouse, args.as_of or today(), args.strict)
     _show(summary)
     flawed = summary.where("failed_checks IS DISTINCT FROM 0")
     return CHECK_FAILED if args.strict and not flawed.isEmpty() else 0
@@ -65,7 +68,7 @@ def build(args: Namespace, warehouse: Warehouse) -> int:
 
 def corrected_health(args: Namespace, warehouse: Warehouse) -> None:
     """Build the customer health mart with true breach counts and a no_contact tier."""
-    health = _landed(args, warehouse).customer_health(args.as_of, corrected=True)
+    health = _landed(args, warehouse).customer_health(args.as_of or today(), corrected=True)
     building.publish_mart("fct_customer_health_corrected", health, warehouse)
 
 
@@ -102,7 +105,13 @@ def agent_report(args: Namespace, warehouse: Warehouse) -> None:
 
 def train(args: Namespace, warehouse: Warehouse) -> None:
     """Train, evaluate and save both models, and publish a score for every described ticket."""
-    examples, stop_words = _landed(args, warehouse).training_inputs()
+    if args.input:
+        examples, stop_words = _landed(args, warehouse).training_inputs()
+    else:
+        examples, stop_words = training.stored_inputs(warehouse)
+    if args.models_only:
+        _show(training.train_and_save(examples, stop_words, _models(args, warehouse)))
+        return
     training.train_score_publish(examples, stop_words, warehouse, _models(args, warehouse))
     for name in ("category_holdout_report", "escalation_holdout_report", "escalation_holdout_auc"):
         _show(warehouse.read("reports", name))
@@ -110,7 +119,10 @@ def train(args: Namespace, warehouse: Warehouse) -> None:
 
 def score(args: Namespace, warehouse: Warehouse) -> None:
     """Score the unresolved tickets with the saved models, into marts.open_ticket_scores."""
-    examples = _landed(args, warehouse).examples()
+    if args.input:
+        examples = _landed(args, warehouse).examples()
+    else:
+        examples = training.stored_examples(warehouse)
     scored = training.score_unresolved(examples, _models(args, warehouse))
     building.publish_mart("open_ticket_scores", scored, warehouse)
 
@@ -121,10 +133,22 @@ def publish_scores(args: Namespace, warehouse: Warehouse) -> None:
 
 
 def score_mart(args: Namespace, warehouse: Warehouse) -> None:
-    """Build and check the mart of scores beside their tickets."""
-    own = building.score_table(warehouse)
-    scored = Table(Location(warehouse.spark, args.scores)) if args.scores else own
-    building.build_score_mart(scored, warehouse.read("marts", "fct_tickets"), warehouse)
+    """Build and check the mart of scores beside their tickets, and show how well it covers them."""
+    if args.scores_table:
+        scored = warehouse.spark.table(args.scores_table)
+    elif args.scores:
+        scored = building.read_scores(warehouse.spark, args.scores)
+    else:
+        scored = building.score_table(warehouse).read()
+    facts = warehouse.read("marts", "fct_tickets")
+    coverage = score_coverage(building.build_score_mart(scored, facts, warehouse), facts)
+    _show(coverage.orderBy("month", ascending=False))
+
+
+def apply_feeds(args: Namespace, warehouse: Warehouse) -> None:
+    """Carry both change feeds through to the four marts; reports.mart_changes lists the changes."""
+    changes = feeds.apply_feeds(_landed(args, warehouse).landing, warehouse, args.as_of or today())
+    _show(changes.groupBy("mart", "change_type").count().orderBy("mart", "change_type"))
 
 
 def merge_tickets(args: Namespace, warehouse: Warehouse) -> None:
@@ -165,11 +189,8 @@ def query(args: Namespace, warehouse: Warehouse) -> None:
 
 
 def sql(args: Namespace, warehouse: Warehouse) -> None:
-    """Run a Spark SQL statement over the stored tables and the staging views."""
-    for (layer, table), name in warehouse.attach_all().items():
-        if layer == "raw" and table in RAW_TABLES:
-            building.publish_staging_view(table, name, warehouse)
-    rows = warehouse.spark.sql(args.statement)
+    """Run a Spark SQL statement over the stored tables, live ones included, and staging views."""
+    rows = ad_hoc.answer(args.statement, warehouse)
     _show(warehouse.publish("reports", args.save, rows) if args.save else rows)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ _SECONDS_PER_DAY = 86_400
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def today() -> date:
+    """The present day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of an instant. ``to_date`` would give the day of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

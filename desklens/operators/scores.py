@@ -7,20 +7,61 @@ from pyspark.sql import functions as F
 
 from desklens import domain
 from desklens.functions import rules
+from desklens.functions.casts import number_sql
+from desklens.functions.dates import month_label, utc_date
 from desklens.functions.numeric import flag_rate, rate, rounded
 from desklens.operators.joins import broadcast_if_small, look_up
 from desklens.operators.ordering import with_position
-from desklens.sources.schemas import TICKET_ML_SCORES, enforce
+from desklens.sources.schemas import LANDED, TICKET_ML_SCORES, enforce
 
 
 def ticket_ml_scores(model_outputs: DataFrame) -> DataFrame:
     """Model outputs with their escalation decision and risk tier, under the score schema."""
+    return enforce(model_outputs.withColumns(_decisions()), TICKET_ML_SCORES, "ticket_ml_scores")
+
+
+def imported_scores(outside: DataFrame) -> DataFrame:
+    """A score table that any tool wrote, under the score schema; raises ``SchemaError``.
+
+    Decisions and tiers are kept where the table has them, and derived where it has not.
+    """
+    enforce(outside, LANDED["model_scores"], "the score table")
+    numbers = ("category_confidence", "escalation_probability")
+    cleaned = outside.withColumns({name: F.expr(number_sql(name)) for name in numbers})
+    lacking = {name: rule for name, rule in _decisions().items() if name not in outside.columns}
+    return enforce(cleaned.withColumns(lacking), TICKET_ML_SCORES, "the score table")
+
+
+def _decisions() -> dict[str, Column]:
     probability = F.col("escalation_probability")
-    decisions = {
+    return {
         "escalation_prediction": rules.escalation_prediction(probability),
         "escalation_risk_tier": rules.risk_tier(probability),
     }
-    return enforce(model_outputs.withColumns(decisions), TICKET_ML_SCORES, "ticket_ml_scores")
+
+
+def score_coverage(score_mart: DataFrame, fct_tickets: DataFrame) -> DataFrame:
+    """Per month of creation: tickets, scores, and what each has that the other lacks."""
+    flags = score_mart.groupBy("ticket_id").agg(
+        F.count("*").alias("scores"),
+        F.count_if("category_correct").alias("correct_categories"),
+        F.count_if("is_high_value_at_risk").alias("high_value_at_risk"),
+    )
+    month = month_label(utc_date("created_at")).alias("month")
+    known = fct_tickets.select("ticket_id", month, F.lit(1).alias("tickets"))
+    return (
+        known.join(flags, "ticket_id", "full")
+        .groupBy("month")
+        .agg(
+            F.count("tickets").alias("tickets"),
+            F.count_if(F.isnull("scores")).alias("unscored_tickets"),
+            F.sum("scores").alias("scores"),
+            F.sum(F.when(F.isnull("tickets"), F.col("scores"))).alias("unknown_tickets"),
+            F.sum("correct_categories").alias("correct_categories"),
+            F.sum("high_value_at_risk").alias("high_value_at_risk"),
+        )
+        .fillna(0)
+    )
 
 
 def fct_ticket_scores(scores: DataFrame, fct_tickets: DataFrame) -> DataFrame:

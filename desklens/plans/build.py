@@ -13,7 +13,9 @@ from desklens.operators.bounded import literal_rows
 from desklens.operators.staging import staging_name, staging_query
 from desklens.parallel import in_parallel
 from desklens.plans.quality import keep_results, run_checks
+from desklens.sources.files import Location
 from desklens.sources.schemas import RAW_TABLES
+from desklens.sources.scratch import materialize
 from desklens.sources.tables import Table
 from desklens.sources.warehouse import Warehouse
 
@@ -61,7 +63,7 @@ def publish_support_marts(
 
     if not {"dim_agents", "stg_tickets", "stg_customers"} <= models.keys():
         return
-    agents, customers = marts.current_agents(*people), models["stg_customers"]
+    agents, customers = materialize(marts.current_agents(*people)), models["stg_customers"]
     models |= publish(fct_tickets=marts.fct_tickets(models["stg_tickets"], agents, customers))
 
     if "fct_tickets" in models:
@@ -111,10 +113,17 @@ def score_table(warehouse: Warehouse) -> Table:
     return warehouse.table("raw", "ticket_ml_scores")
 
 
-def build_score_mart(scored: Table, fct_tickets: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace ``fct_ticket_scores`` from a score table at any location, and check it."""
+def read_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The scores in a plain Parquet file or folder, or in a table folder of some warehouse."""
+    table = Table(Location(spark, location))
+    return table.read() if table.exists() else spark.read.parquet(location, mergeSchema=True)
+
+
+def build_score_mart(scored: DataFrame, fct_tickets: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``fct_ticket_scores`` from a score table of any origin, and check it."""
     name = "fct_ticket_scores"
-    mart = publish_mart(name, scores.fct_ticket_scores(scored.read(), fct_tickets), warehouse)
+    rows = scores.fct_ticket_scores(scores.imported_scores(scored), fct_tickets)
+    mart = publish_mart(name, rows, warehouse)
     keep_results(run_checks({name: mart}), warehouse)
     return mart
 

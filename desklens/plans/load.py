@@ -25,6 +25,12 @@ def load_raw_tables(landing: Landing, warehouse: Warehouse) -> dict[str, DataFra
     return in_parallel(warehouse.spark, writes)
 
 
+def load_stop_words(landing: Landing, warehouse: Warehouse) -> None:
+    """Replace the stored stop words, so that training needs nothing but the warehouse."""
+    landing.validate("stop_words")
+    warehouse.publish("raw", "stop_words", landing.read("stop_words"))
+
+
 def attach_raw_tables(warehouse: Warehouse) -> dict[str, str]:
     """The catalog names of the raw tables that were loaded earlier, perhaps by another session."""
     return {table: warehouse.attach("raw", table) for table in RAW_TABLES}

@@ -8,15 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklens.ml.examples import training_set
+from desklens.functions.dates import today
 from desklens.ml.store import ModelStore
-from desklens.ml.text import stop_word_list
 from desklens.operators.groups import stack
-from desklens.operators.staging import stage
 from desklens.plans import build, load, training
 from desklens.sources.landing import Landing
 from desklens.sources.schemas import RAW_TABLES
-from desklens.sources.scratch import materialize
 from desklens.sources.versions import VersionedFolder
 from desklens.sources.warehouse import Warehouse
 
@@ -32,29 +29,28 @@ _log = logging.getLogger(__name__)
 
 
 def full_refresh(
-    landing: Landing, warehouse: Warehouse, store: ModelStore, as_of: date
+    landing: Landing, warehouse: Warehouse, store: ModelStore, as_of: date | None = None
 ) -> DataFrame:
     """Load, build the marts, train and score, build the score mart; return each table's size.
 
     Each stage reads only what earlier ones stored, and is recorded when it ends. A run that finds
     an unfinished one with the same deliveries and arguments takes over at its first open stage.
+    Without ``as_of`` it keeps that run's date, and a new run takes today's.
     """
 
     def load_raw() -> None:
         load.load_raw_tables(landing, warehouse)
+        load.load_stop_words(landing, warehouse)
 
     def build_marts() -> None:
         build.build_support_marts(load.attach_raw_tables(warehouse), warehouse, as_of)
 
     def train_and_score() -> None:
-        comments = stage("ticket_comments", warehouse.read("raw", "ticket_comments"))
-        examples = materialize(training_set(warehouse.read("marts", "fct_tickets"), comments))
-        stop_words = stop_word_list(landing.read("stop_words"))
-        training.train_score_publish(examples, stop_words, warehouse, store)
+        training.train_score_publish(*training.stored_inputs(warehouse), warehouse, store)
 
     def build_score_mart() -> None:
         facts = warehouse.read("marts", "fct_tickets")
-        build.build_score_mart(build.score_table(warehouse), facts, warehouse)
+        build.build_score_mart(build.score_table(warehouse).read(), facts, warehouse)
 
     progress = VersionedFolder(warehouse.root / "runs" / "full_refresh")
     request = {
@@ -62,16 +58,20 @@ def full_refresh(
         "deliveries": {t: landing.location(t).fingerprint() for t in (*RAW_TABLES, "stop_words")},
         "schemas": warehouse.schemas,
         "models": store.folder.root.uri,
-        "as_of": as_of.isoformat(),
     }
     stages = (load_raw, build_marts, train_and_score, build_score_mart)
     last = progress.latest()
-    resumes = last and last.record["request"] == request and last.record["done"] < len(stages)
-    done = last.record["done"] if resumes else 0
+    done = 0
+    if last and last.record["request"] == request and last.record["done"] < len(stages):
+        begun_for = date.fromisoformat(last.record["as_of"])
+        if as_of in (None, begun_for):
+            as_of, done = begun_for, last.record["done"]
+    as_of = as_of or today()
+    record = {"request": request, "as_of": as_of.isoformat()}
     for number, run_stage in enumerate(stages[done:], start=done + 1):
         _log.info("stage %d of %d: %s", number, len(stages), run_stage.__name__)
         run_stage()
-        progress.publish(progress.next_number(), {"request": request, "done": number})
+        progress.publish(progress.next_number(), record | {"done": number})
     return _table_sizes(warehouse)
 
 

@@ -1,6 +1,6 @@
 """Training the two models, reporting on held-out tickets, and scoring.
 
-``examples`` is a stored ``ml.examples.training_set``: training reads it many times.
+``examples`` is an ``ml.examples.training_set`` that ``ml.text.with_stored_terms`` has stored.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ from desklens.functions import rules
 from desklens.ml.category import CategoryModel
 from desklens.ml.curve import boost_until_auc_stalls
 from desklens.ml.escalation import EscalationModel
+from desklens.ml.examples import training_set
 from desklens.ml.split import TEST, TRAIN, with_split
 from desklens.ml.store import ModelStore
+from desklens.ml.text import stop_word_list, with_stored_terms
 from desklens.operators import evaluation
 from desklens.operators.bounded import literal_rows
+from desklens.operators.groups import stack
+from desklens.operators.staging import stage
 from desklens.parallel import in_parallel
 from desklens.plans.build import publish_scores
 from desklens.plans.reports import publish_reports
@@ -49,6 +53,19 @@ class Trained(NamedTuple):
         return self.model.predict(_side(self.examples, TEST))
 
 
+def stored_examples(warehouse: Warehouse) -> DataFrame:
+    """The examples, from a warehouse's ticket facts and raw comments."""
+    comments = stage("ticket_comments", warehouse.read("raw", "ticket_comments"))
+    return training_set(warehouse.read("marts", "fct_tickets"), comments)
+
+
+def stored_inputs(warehouse: Warehouse) -> tuple[DataFrame, list[str]]:
+    """A warehouse's examples, tokenised once for the many passes of training, and stop words."""
+    examples = stored_examples(warehouse)
+    stop_words = stop_word_list(warehouse.read("raw", "stop_words"))
+    return with_stored_terms(examples, stop_words), stop_words
+
+
 def train_category(examples: DataFrame, stop_words: Sequence[str]) -> Trained:
     """Fit the category model on a stratified 80% of the examples."""
     split = with_split(examples, "category")
@@ -71,6 +88,33 @@ def train_both(examples: DataFrame, stop_words: Sequence[str]) -> tuple[Trained,
     return trained["category"], trained["escalation"]
 
 
+def train_and_save(examples: DataFrame, stop_words: Sequence[str], store: ModelStore) -> DataFrame:
+    """Train and save both models; say what each was fitted on and how it does on held-out rows.
+
+    ``test_score`` is the category model's accuracy and the escalation model's ROC-AUC.
+    """
+    category, escalation = train_both(examples, stop_words)
+    store.save(category.model, escalation.model)
+    is_right = F.col("predicted_category") == F.col("category")
+    accuracy = category.held_out().agg(F.avg(is_right.cast("double")))
+    auc = evaluation.roc_auc(evaluation.roc_counts(escalation.held_out())).select("roc_auc")
+
+    def describe(trained: Trained, label: str, test_score: DataFrame) -> DataFrame:
+        return trained.examples.agg(
+            F.lit(trained.model.name).alias("model"),
+            F.count(label).alias("labelled"),
+            F.count_if(F.isnull(label)).alias("unlabelled"),
+            F.count_distinct(label).alias("classes"),
+            *(F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in (TRAIN, TEST)),
+            F.lit(trained.model.vocabulary_size).cast("bigint").alias("terms"),
+            F.lit(test_score.first()[0]).cast("double").alias("test_score"),
+        )
+
+    return stack(
+        [describe(category, "category", accuracy), describe(escalation, "is_escalated", auc)]
+    )
+
+
 def report_category(trained: Trained, warehouse: Warehouse) -> DataFrame:
     """Write the held-out confusion matrix and averages; return the scores of each category."""
     counts = evaluation.confusion_counts(trained.held_out())
@@ -152,7 +196,7 @@ def train_score_publish(
 def score_unresolved(examples: DataFrame, store: ModelStore) -> DataFrame:
     """Score the tickets that still need work, using nothing but the saved models."""
     loads = {kind.name: partial(store.load, kind) for kind in (CategoryModel, EscalationModel)}
-    unresolved = examples.where(~rules.is_resolved(F.col("status")))
+    unresolved = examples.where(~rules.is_resolved(F.col("status"))).drop("all_terms")
     outputs = score(unresolved, **in_parallel(store.spark, loads))
     tier = rules.risk_tier(F.col("escalation_probability"))
     return outputs.withColumn("escalation_risk_tier", tier)

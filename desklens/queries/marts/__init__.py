@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from desklens.data import SupportData
 from desklens.ml.store import ModelStore
 from desklens.operators import marts
-from desklens.plans import build, load, refresh
+from desklens.operators.scores import score_coverage
+from desklens.operators.staging import stage, staging_name
+from desklens.plans import ad_hoc, build, feeds, load, refresh
 from desklens.queries import DEFAULT_AS_OF
 from desklens.sources.landing import Landing
 from desklens.sources.warehouse import Warehouse
+from desklens.streaming.comments import ingest_comments
+from desklens.streaming.tickets import track_ticket_state
 
 
 def dim_agents(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -47,11 +51,22 @@ def fct_customer_health_corrected(
     return _publish("fct_customer_health_corrected", rows)
 
 
-def fct_ticket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed model score beside its ticket, with a route and a high-value alert."""
+def fct_ticket_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each model score beside its ticket, with a route and a high-value alert.
+
+    The scores are the landed ones, unless ``location`` names other Parquet files.
+    """
+    data = SupportData(spark, data_dir)
+    scored = build.read_scores(spark, location or data.landing.location("model_scores").path)
+    return build.build_score_mart(scored, data.fct_tickets(), Warehouse.scratch(spark))
+
+
+def import_external_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the score mart from plain Parquet; per month, how well it covers the stored tickets."""
     data, warehouse = SupportData(spark, data_dir), Warehouse.scratch(spark)
-    scored = build.publish_scores(data.landing.read("model_scores"), warehouse)
-    return build.build_score_mart(scored, data.fct_tickets(), warehouse)
+    facts = build.publish_mart("fct_tickets", data.fct_tickets(), warehouse)
+    outside = build.read_scores(spark, data.landing.location("model_scores").path)
+    return score_coverage(build.build_score_mart(outside, facts, warehouse), facts)
 
 
 def build_support_marts(
@@ -69,5 +84,30 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
     return refresh.full_refresh(Landing(spark, data_dir), warehouse, store, as_of)
 
 
+def apply_feeds_to_marts(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build the marts, carry both change feeds through to them, and list the rows that changed."""
+    landing = Landing(spark, data_dir)
+    return feeds.apply_feeds(landing, _built_warehouse(landing, as_of), as_of)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's present tickets and comments by status, by SQL over marts and live tables."""
+    landing = Landing(spark, data_dir)
+    warehouse = _built_warehouse(landing, DEFAULT_AS_OF)
+    for start in (track_ticket_state, ingest_comments):
+        start(landing, warehouse).awaitTermination()
+    return ad_hoc.answer(ad_hoc.PRESENT_WORKLOAD.format(**warehouse.schemas), warehouse)
+
+
+def _built_warehouse(landing: Landing, as_of: date) -> Warehouse:
+    warehouse = Warehouse.scratch(landing.spark)
+    raw = load.load_raw_tables(landing, warehouse)
+    staged = {staging_name(table): stage(table, rows) for table, rows in raw.items()}
+    build.publish_support_marts(staged, warehouse, as_of)
+    return warehouse
+
+
 def _publish(name: str, rows: DataFrame) -> DataFrame:
     return build.publish_mart(name, rows, Warehouse.scratch(rows.sparkSession))

@@ -12,7 +12,7 @@ from desklens.functions import rules
 from desklens.ml import category
 from desklens.ml.store import ModelStore
 from desklens.parallel import in_parallel
-from desklens.plans import training
+from desklens.plans import build, load, training
 from desklens.sources.warehouse import Warehouse
 
 
@@ -79,6 +79,15 @@ def train_score_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_score_publish(examples, stop_words, warehouse, store)
 
 
+def train_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both models from stored tables; what each was fitted on, and its score."""
+    data, warehouse = SupportData(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.publish("raw", "ticket_comments", data.landing.read("ticket_comments"))
+    load.load_stop_words(data.landing, warehouse)
+    build.publish_mart("fct_tickets", data.fct_tickets(), warehouse)
+    return training.train_and_save(*training.stored_inputs(warehouse), ModelStore.scratch(spark))
+
+
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, then score the unresolved tickets from the saved files."""
     examples, stop_words = SupportData(spark, data_dir).training_inputs()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens.data import SupportData
-from desklens.operators import satisfaction, sla, ticket_changes
+from desklens.operators import csat_factors, satisfaction, sla, threads, ticket_changes
 from desklens.plans import reports
 from desklens.sources.warehouse import Warehouse
 
@@ -82,6 +82,18 @@ def csat_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.csat_ttest(SupportData(spark, data_dir).ticket_facts())
 
 
+def csat_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of satisfaction breach, priority, channel, level and team each explain."""
+    data = SupportData(spark, data_dir)
+    return csat_factors.explained_variance(data.staged("tickets"), data.current_agents())
+
+
+def ticket_thread_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's agent replies, how long the customer waited, and since when they still wait."""
+    data = SupportData(spark, data_dir)
+    return threads.ticket_thread_metrics(data.staged("tickets"), data.staged("ticket_comments"))
+
+
 def sla_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine SLA tables and return the headline figures."""
     data = SupportData(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -18,15 +19,18 @@ AS_OF = ("--as-of", "2025-12-31")
 
 @pytest.fixture(scope="module")
 def refreshed(spark, messy_dir, tmp_path_factory):
-    """A warehouse whose refresh was stopped in stages two and four before it got through."""
+    """A warehouse whose refresh was stopped in stage two and, a day later, in stage four."""
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("refreshed"))
 
     def run(*arguments):
         return main([*arguments, "--warehouse", warehouse.root.path])
 
-    for table in ("dim_agents", "fct_ticket_scores"):
-        with stopping_at(table), pytest.raises(Stopped):
-            run("refresh", "--input", messy_dir, *AS_OF)
+    with stopping_at("dim_agents"), pytest.raises(Stopped):
+        run("refresh", "--input", messy_dir, *AS_OF)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("desklens.plans.refresh.today", lambda: date(2026, 1, 1))
+        with stopping_at("fct_ticket_scores"), pytest.raises(Stopped):
+            run("refresh", "--input", messy_dir)
     assert run("refresh", "--input", messy_dir, *AS_OF) == 0
     return SimpleNamespace(run=run, warehouse=warehouse, read=warehouse.read)
 
@@ -38,6 +42,7 @@ def test_a_resumed_refresh_stores_everything_and_repeats_no_finished_stage(refre
         assert table.read().count() == expected["row_count"]
         assert table.state().versions == [2 if name in ("dim_agents", "fct_ticket_scores") else 1]
     assert refreshed.read("quality", "check_results").count() == 47
+    assert_same(refreshed.read("marts", "dim_agents"), by_sql("dim_agents", messy_dir))
 
 
 def test_published_scores_are_whole_and_consistent(refreshed, messy_dir):
@@ -53,8 +58,16 @@ def test_published_scores_are_whole_and_consistent(refreshed, messy_dir):
         assert by_text.setdefault(examples[ticket]["first_comment"], result) == result
 
 
-def test_scoring_needs_no_training(refreshed, messy_dir):
-    assert refreshed.run("score", "--input", messy_dir) == 0
+def test_training_from_the_warehouse_changes_no_table(refreshed, tmp_path):
+    before = refreshed.warehouse.root.size()
+    assert refreshed.run("train", "--models-only", "--models", str(tmp_path)) == 0
+    assert refreshed.warehouse.root.size() == before
+    assert {path.name for path in tmp_path.glob("version=1/*/")} == {"category", "escalation"}
+
+
+@pytest.mark.parametrize("landed", [True, False])
+def test_scoring_needs_no_training(refreshed, messy_dir, landed):
+    assert refreshed.run("score", *(["--input", messy_dir] if landed else [])) == 0
     scored = refreshed.read("marts", "open_ticket_scores")
     unresolved = refreshed.read("marts", "fct_tickets").where("NOT is_resolved")
     published = refreshed.read("raw", "ticket_ml_scores").join(unresolved, "ticket_id", "semi")
@@ -87,6 +100,17 @@ def test_the_score_mart_from_a_score_table_elsewhere(spark, messy_dir, tmp_path)
     checked = column(here.read("quality", "check_results"), "table_name")
     assert checked.count("fct_ticket_scores") == 4
 
+    plain = f"{messy_dir}/model_scores.parquet"
+    build_mart = ["score-mart", "--warehouse", here.root.path]
+    assert main([*build_mart, "--scores", plain]) == 0
+    assert_same(here.read("marts", "fct_ticket_scores"), by_sql("fct_ticket_scores", messy_dir))
+    outside = spark.read.parquet(plain).selectExpr("*", "'own' AS escalation_risk_tier")
+    outside.createOrReplaceTempView("outside_scores")
+    assert main([*build_mart, "--scores-table", "outside_scores"]) == 0
+    assert {*column(here.read("marts", "fct_ticket_scores"), "escalation_risk_tier")} == {"own"}
+    outside.drop("scored_at").createOrReplaceTempView("outside_scores")
+    assert main([*build_mart, "--scores-table", "outside_scores"]) == BAD_INPUT
+
 
 @pytest.mark.parametrize(
     ("arguments", "stored", "expected"),
@@ -113,6 +137,7 @@ def test_a_command_stores_its_table(spark, messy_dir, tmp_path, arguments, store
     ("arguments", "message"),
     [
         (["sla-report"], "no table has been published"),
+        (["train"], "no table has been published"),
         (["sla-report", "--input", "/nowhere"], "tickets has not been delivered"),
         (["query", "sla_overview", "--input", "/nowhere"], "Path does not exist"),
         (["sql", "SELECT * FROM marts.typo"], "cannot be found"),

@@ -122,3 +122,50 @@ def test_active_counts_are_close_to_exact(spark, data_dir):
 def test_reports_are_in_order_with_null_as_the_least(spark, messy_dir, query, by, descending):
     listed = column(query(spark, messy_dir), by)
     assert listed == sorted(listed, key=lambda v: (v is not None, v), reverse=descending)
+
+
+def test_explained_variance_against_least_squares_on_every_ticket(spark, data_dir):
+    rated = [r for r in records(by_sql("fct_tickets", data_dir)) if r["csat_score"] is not None]
+    y = np.array([row["csat_score"] for row in rated])
+
+    def r_squared(factors):
+        values = {(name, row[name]) for name in factors for row in rated}
+        x = np.array([[row[name] == value for name, value in values] for row in rated], float)
+        return 1 - (y - x @ np.linalg.lstsq(x, y, rcond=1e-10)[0]).var() / y.var()
+
+    found = keyed(sla.csat_drivers(spark, data_dir), "factor")
+    assert len(found) == 5
+    for name, row in found.items():
+        fits = map(r_squared, ([name], found.keys() - {name}, found))
+        expected = [name, len(rated), len({ticket[name] for ticket in rated}), *fits]
+        assert list(row.values()) == pytest.approx(expected, abs=6e-7)
+
+
+@pytest.mark.parametrize("scores", [[], [3.0, 3.0, math.inf]])
+def test_nothing_is_explained_without_two_different_scores(spark, tmp_path, scores):
+    tickets = [{"ticket_id": str(n), "csat_score": score} for n, score in enumerate(scores)]
+    folder = land(tmp_path, tickets=tickets, agents=[], agent_team_history=[])
+    rows = sla.csat_drivers(spark, folder).drop("factor").collect()
+    assert rows == [(2, 1, None, None, None) if scores else (0, 0, None, None, None)] * 5
+
+
+def test_the_backlog_has_quiet_days_and_accounts_for_every_ticket(spark, tmp_path):
+    def ticket(priority, status, opened, resolved=None):
+        times = [day and f"2024-05-0{day}T09:00:00" for day in (opened, resolved)]
+        return dict(zip(("created_at", "resolved_at"), times), priority=priority, status=status)
+
+    tickets = [
+        ticket("low", "solved", 1, 3),
+        ticket("low", "closed", 1),
+        ticket("low", "open", 5),
+        ticket("high", "open", 4),
+    ]
+    found = sla.ticket_backlog_daily(spark, land(tmp_path, tickets=tickets)).collect()
+    assert sorted((row.priority, row.day.day, *row[2:]) for row in found) == [
+        ("high", 4, 1, 0, 0, 1),
+        ("high", 5, 0, 0, 0, 1),
+        ("low", 1, 2, 0, 1, 1),
+        ("low", 2, 0, 0, 0, 1),
+        ("low", 3, 0, 1, 0, 0),
+        ("low", 5, 1, 0, 0, 1),
+    ]

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from desklens.plans.ad_hoc import answer
 from desklens.sources.landing import Landing
 from desklens.sources.versions import VersionedFolder
 from desklens.streaming import comments, tickets
+from desklens.streaming.copies import unseen
 from desklens.streaming.runner import Pace
 from tests import messy
 from tests.helpers import Stopped, assert_same, by_sql, keyed, land, session_settings
@@ -96,5 +99,36 @@ def test_a_running_stream_corrects_a_past_day(spark, tmp_path, warehouse):
         land(tmp_path, tickets=[ticket("t2", True)])
         stream.processAllAvailable()
         assert warehouse.read("live", tickets.SLA_DAILY).first().breach_rate == 50.0
+        assert answer("SELECT breach_rate FROM live.sla_daily", warehouse).collect() == [(50.0,)]
     finally:
         stream.stop()
+
+
+def test_copies_are_looked_for_in_their_month_alone_from_the_first_batch_on(
+    spark, tmp_path, warehouse, capsys
+):
+    rows = [
+        {"comment_id": month, "ticket_id": "t", "created_at": f"{month}-05T09:00:00"}
+        for month in ("2024-01", "2024-02")
+    ]
+    landing = Landing(spark, land(tmp_path, ticket_comments=rows))
+    comments.ingest_comments(landing, warehouse).awaitTermination()
+    table = warehouse.table("live", comments.COMMENTS)
+    assert all("comment_month=" in file for file in table.read().inputFiles())
+    batch = spark.sql("SELECT '2024-02' AS comment_id, '2024-02' AS comment_month")
+    unseen(batch, "comment_id", table).explain("formatted")
+    assert re.search(r"PartitionFilters: .*comment_month#\d+ = 2024-02", capsys.readouterr().out)
+
+
+def test_updates_to_one_ticket_leave_one_row_of_state(spark, tmp_path, warehouse):
+    for first in (0, 30):
+        updates = [
+            {"update_id": number, "ticket_id": "t", "op": "upsert", "updated_at": number}
+            for number in range(first, first + 50)
+        ]
+        landing = Landing(spark, land(tmp_path, ticket_updates=updates))
+        stream = tickets.track_ticket_state(landing, warehouse)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators == []
+    state = warehouse.read("live", tickets.TICKET_STATE)
+    assert state.select("last_update_id", "versions").collect() == [(79, 80)]
