@@ -205,7 +205,7 @@ def test_the_curve_keeps_the_model_of_its_best_tree(spark, trained, tmp_path):
     store.save(found.model)
     kept = store.load(EscalationModel).pipeline
     margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
-    margins = records(kept.transform(test).select("is_escalated", margin))
+    margins = records(kept.transform(test.drop("all_terms")).select("is_escalated", margin))
     assert kept.stages[-1].getNumTrees == best["boosting_round"]
     assert auc_by_pairs(margins, "margin") == pytest.approx(best["validation_auc"])
 
