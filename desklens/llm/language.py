@@ -90,7 +90,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(which, counts).astype(np.int64)
 
 
-def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
+def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
     """The ``size`` most frequent n-grams of each non-null ``lang``, counted over all its texts.
 
     Equal counts rank by code point. More than ``MAX_PROFILE_ENTRIES`` in all is an error, since
