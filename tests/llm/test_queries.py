@@ -13,19 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from desklens.llm import queries
+from desklens.llm import plain_sql, queries
 from desklens.llm.tasks import store
-from tests.llm import (
-    test_bpe,
-    test_embeddings,
-    test_exact,
-    test_licenses,
-    test_minhash,
-    test_packing,
-    test_secrets,
-    test_substrings,
-    test_suffixes,
-)
+from tests.helpers import assert_same, run_sql
+from tests.llm import test_bpe, test_licenses, test_packing, test_secrets, test_suffixes
 from tests.llm.corpora import ODD_ROWS, bag, frame
 
 
@@ -44,11 +35,12 @@ def runs_python(report) -> bool:
     return re.search("Python|Pandas|Arrow|ExistingRDD", plan) is not None
 
 
-def test_exact_dedup(spark, small_dir, rows):
-    report = queries.exact_dedup(spark, small_dir)
-    assert bag(report, *test_exact.COLUMNS) == test_exact.brute_force(rows)
-    digests = ((doc_id, sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text))) for doc_id, text in rows)
-    assert bag(report, "doc_id", "text_sha256") == Counter(digests)
+@pytest.mark.parametrize(
+    "name", ["exact_dedup", "substring_dedup", "minhash_dedup", "embedding_dedup"]
+)
+def test_a_report_matches_its_sql(spark, sample_dir, name):
+    expected = run_sql(getattr(plain_sql, name.upper()), sample_dir)
+    assert_same(getattr(queries, name)(spark, sample_dir), expected)
 
 
 def test_secret_scan(spark, small_dir, rows):
@@ -64,11 +56,6 @@ def test_secret_scan(spark, small_dir, rows):
     assert not runs_python(report)
 
 
-def test_substring_dedup(spark, small_dir, rows):
-    expected = ((*row[:3], sha256(row[3])) for row in test_substrings.brute_force(rows, 13))
-    assert bag(queries.substring_dedup(spark, small_dir), "*") == Counter(expected)
-
-
 def test_suffix_array_dedup(spark, small_dir, rows):
     expected = (
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
@@ -90,11 +77,6 @@ def test_license_scan(spark, small_dir, rows):
     assert not runs_python(report)
 
 
-def test_minhash_dedup(spark, small_dir, rows):
-    expected = ((*row, row[0] == row[2]) for row in test_minhash.brute_force(rows, 2))
-    assert bag(queries.minhash_dedup(spark, small_dir), "*") == Counter(expected)
-
-
 def test_retrieval_packing(spark, small_dir, rows):
     encoded = test_packing.library_ids(queries.PACKING_TOKENIZER, [text for _, text in rows])
     ids = {doc_id: np.array([*tokens, 1], "<u4") for (doc_id, _), tokens in zip(rows, encoded)}
@@ -107,13 +89,6 @@ def test_retrieval_packing(spark, small_dir, rows):
     assert 2048 * len({piece.sequence_id for piece in pieces}) - tokens < 2048
 
 
-def test_embedding_dedup(spark, small_dir):
-    table = pq.read_table(f"{small_dir}/embeddings.parquet").to_pydict()
-    vectors = list(zip(table["vec_id"], table["embedding"], table["label"]))
-    expected = ((*row, row[0] == row[2]) for row in test_embeddings.brute_force(vectors))
-    assert bag(queries.embedding_dedup(spark, small_dir), "*") == Counter(expected)
-
-
 def test_bpe_round_trip(spark, small_dir, rows):
     encoded = ((doc_id, np.array(test_bpe.whole(text), "<u4"), text) for doc_id, text in rows)
     expected = ((n, len(ids), sha256(ids.tobytes()), sha256(text)) for n, ids, text in encoded)
