@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -89,7 +90,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    target = scratch_folder(spark, "library") / f"{package.name}-tasks.zip"
+    target = scratch_folder(spark, "library") / f"{package.name}-{uuid.uuid4().hex}.zip"
     target.create(content.getvalue())
     context.addPyFile(target.uri)
     _SHIPPED.add(context)
