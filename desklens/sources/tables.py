@@ -7,7 +7,7 @@ merge. So each write here is an ordinary Parquet write into a new folder, publis
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -93,24 +93,18 @@ class Table:
             raise MissingTableError(f"no table has been published at {self.location.path}")
         return TableState(**latest.record)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they are now. ``narrow`` may pick some keys before changes are merged in."""
         state = self.state()
         versions = state.versions
         if not state.key or len(versions) == 1:
-            return self._scan(state, versions).select(state.schema.names)
-        full, changes = self._scan(state, versions[:1]), self._scan(state, versions[1:])
+            return narrow(self._scan(state, versions)).select(state.schema.names)
+        full, changes = (narrow(self._scan(state, part)) for part in (versions[:1], versions[1:]))
         same_key = [full[column].eqNullSafe(changes[column]) for column in state.key]
         changed = last_per_key(changes, state.key, [VERSION]).where(~F.col(_REMOVED))
         untouched = full.join(broadcast_if_small(changes), same_key, "anti")
         return untouched.unionByName(changed).select(state.schema.names)
 
-    def written_after(self, version: int) -> DataFrame:
-        """Every row appended or upserted after ``version``, one of ``state().versions``."""
-        state = self.state()
-        later = state.versions[state.versions.index(version) + 1 :]
-        return self._scan(state, later).select(state.schema.names)
-
     def replace(
         self,
         rows: DataFrame,

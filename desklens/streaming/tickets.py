@@ -45,7 +45,7 @@ def track_ticket_state(
             if not states.exists():
                 states.upsert(changed, ["ticket_id"], notes={"batch": number})
             elif states.state().notes["batch"] != number:
-                earlier = _rows_named_in(fresh, states.read(), "ticket_id")
+                earlier = states.read(_named_in(fresh, "ticket_id"))
                 merged = merge_ticket_states(changed.unionByName(earlier))
                 states.upsert(merged, ["ticket_id"], notes={"batch": number})
             seen.append(fresh.select("update_id", _MONTH), [_MONTH])
@@ -101,7 +101,8 @@ def track_customer_health(
 
     def write(batch: DataFrame, _number: int) -> None:
         with _kept(batch) as changed:
-            health = _rows_named_in(changed, customers, "customer_id").join(changed, "customer_id")
+            accounts = customers.transform(_named_in(changed, "customer_id"))
+            health = accounts.join(changed, "customer_id")
             warehouse.table("live", CUSTOMER_HEALTH).upsert(health, ["customer_id"])
 
     return start(CUSTOMER_HEALTH, totals, write, warehouse, pace)
@@ -116,13 +117,14 @@ def _kept(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _rows_named_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The table's rows that a batch names. Unless the batch is large, the table is not shuffled.
+def _named_in(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a table to a batch's keys, without shuffling the table unless the batch is large.
 
     Counting reads the batch in full, which also commits the state of a stream that has any.
     """
     keys = batch.select(key).distinct()
-    return table.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, key, "semi")
+    wanted = F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
+    return lambda table: table.join(wanted, key, "semi")
 
 
 def _arriving_tickets(landing: Landing, pace: Pace) -> DataFrame:

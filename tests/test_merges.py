@@ -68,7 +68,9 @@ def test_only_the_weeks_that_a_ticket_leaves_or_enters_are_rewritten(
     def volumes(rows):
         return {(r["agent_id"], r["ticket_week"]): r["tickets_resolved"] for r in records(rows)}
 
-    rewritten = warehouse.table("live", merges.AGENT_WEEKS).written_after(1)
+    table = warehouse.table("live", merges.AGENT_WEEKS)
+    assert table.state().versions == [1, 2]
+    rewritten = spark.read.parquet(table.folder.location(2).path)
     assert volumes(weeks) == {("bo", "2024-05"): 2, ("bo", "2024-23"): 1}
     assert volumes(rewritten) == {("bo", "2024-05"): 2, ("al", "2024-05"): None}
 
