@@ -25,7 +25,7 @@ from desklens.sources.scratch import materialize
 
 Wordings = Sequence[tuple[str, str]]
 
-# The wordings are broadcast and their tokens counted on the driver, so their size is checked.
+# The wordings are broadcast and their tokens' counts collected, so their size is checked.
 MAX_TOKENS = 200_000
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
