@@ -53,8 +53,10 @@ class TableState:
         return self.schema.add(_REMOVED, "boolean").add(VERSION, "long")
 
     def query(self, folder: str) -> str:
-        """``Table.read`` as SQL, given the catalog name of the table's whole folder."""
+        """``Table.read`` as SQL, given the catalog name of the folder that holds all versions."""
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        if len(self.versions) == 1:
+            return f"SELECT {columns} FROM {folder}"
         first, listed = self.versions[0], ", ".join(map(str, self.versions))
         published = f"{folder} WHERE {VERSION} IN ({listed})"
         if not self.key:

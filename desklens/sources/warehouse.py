@@ -75,18 +75,22 @@ class Warehouse:
     def attach(self, layer: str, name: str) -> str:
         """Point a catalog name at a stored table as it is now, and return the name.
 
-        With pending appends or upserts the name is a view, over ``<name>__versions``.
+        Partitions would reorder its columns and pending changes need merging, so with either the
+        name is a view over a second name, ``<name>__files``.
         """
         table = self.table(layer, name)
         state, attached = table.state(), self._catalog_name(layer, name)
-        catalog = self.spark.catalog
+        catalog, first = self.spark.catalog, table.folder.location(state.versions[0])
         kind = catalog.getTable(attached).tableType if catalog.tableExists(attached) else None
-        if len(state.versions) == 1 and kind != "VIEW":
-            return self.declare(layer, name, table.folder.location(state.versions[0]), state.schema)
-        folder = self.declare(layer, f"{name}__versions", table.location, state.stored_schema)
+        if len(state.versions) > 1:
+            files = self.declare(layer, f"{name}__files", table.location, state.stored_schema)
+        elif state.partition_by or kind == "VIEW":
+            files = self.declare(layer, f"{name}__files", first, state.schema)
+        else:
+            return self.declare(layer, name, first, state.schema)
         if kind == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {attached}")
-        self.publish_view(layer, name, state.query(folder))
+        self.publish_view(layer, name, state.query(files))
         return attached
 
     def attach_all(self) -> dict[tuple[str, str], str]:
