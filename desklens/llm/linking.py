@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.llm.arrays import run_bounds
@@ -21,8 +21,7 @@ Comparer = Callable[[list[bytes]], tuple[np.ndarray, Linked]]
 
 CELL_BYTES = 4 * 1024**2
 
-# Every member counts for this much at least, which bounds the number of members in a cell.
-_LEAST_BYTES = 2048
+_CELL_MEMBERS = 2048
 
 
 def spanning_links(
@@ -31,47 +30,59 @@ def spanning_links(
     """Pairs of nodes that connect exactly what all linked pairs within groups would connect.
 
     ``members`` has ``group``, ``node`` and ``n_bytes``, the size of the node's row in ``payloads``
-    (``node``, ``payload``). A group is dealt into cells of about ``cell_bytes``, each with a copy
-    of its leader, and a task links up one cell at a time. That settles small groups, and in a large
-    group of near copies it connects almost everything to the leader. Only the members left over are
-    then held against the other cells.
+    (``node``, ``payload``). A group is dealt into cells, each with a copy of its leader, and a task
+    links up one cell at a time. That settles small groups, and in a large group of near copies it
+    connects almost everything to the leader, who is drawn by a hash and so is seldom an outlier.
+    Only the members left over are then held, in teams, against the rest of the group. Cells and
+    teams hold about ``cell_bytes`` and ``_CELL_MEMBERS`` at most, however large the group.
     """
-    weight = F.greatest("n_bytes", F.lit(_LEAST_BYTES))
-    parts = F.least(F.ceil(F.sum(weight) / cell_bytes), F.count("*"))
+
+    def parts(n_bytes: Column) -> Column:
+        by_size, by_count = F.sum(n_bytes) / cell_bytes, F.count(n_bytes) / _CELL_MEMBERS
+        return F.least(F.ceil(F.greatest(by_size, by_count)), F.count(n_bytes))
+
     sized = with_group_figures(
-        members, ["group"], ["node"], size=F.count("*"), leader=F.min("node"), cells=parts
-    )
-    cells = F.when(F.col("node") == F.col("leader"), every_part(F.col("cells"))).otherwise(
-        F.array(spread(F.col("cells"), "node"))
+        members,
+        ["group"],
+        ["node"],
+        size=F.count("*"),
+        leader=F.min(F.struct(F.xxhash64("node"), "node"))["node"],
+        cells=parts(F.col("n_bytes")),
     )
+    own_cell, all_cells = spread(F.col("cells"), "node"), every_part(F.col("cells"))
+    cells = F.when(F.col("node") == F.col("leader"), all_cells).otherwise(F.array(own_cell))
     placed = sized.where("size > 1").join(payloads, "node").withColumn("cell", F.explode(cells))
     first = store(_link_up(placed.withColumn("root", F.col("node")), ["group", "cell"], comparer))
     links = first.select("node", "root")
 
     divided = first.where("cells > 1 AND node != leader")
-    left_over = divided.where("root != leader")
-    if left_over.isEmpty():
+    is_left_over = F.col("root") != F.col("leader")
+    if divided.where(is_left_over).count() == 0:
         return links
-    visitors = with_group_figures(left_over, ["group"], ["node"], teams=parts)
-    visitors = visitors.withColumn("team", spread(F.col("teams"), "group", "node"))
-    hosts = divided.join(left_over.groupBy("group").agg(parts.alias("teams")), "group")
-    meetings = hosts.withColumn("team", F.explode(every_part(F.col("teams")))).unionByName(
-        visitors.withColumn("cell", F.explode(every_part(F.col("cells"))))
+    teams = parts(F.when(is_left_over, F.col("n_bytes")))
+    unsettled = with_group_figures(divided, ["group"], ["node"], teams=teams).where("teams > 0")
+    hosts = unsettled.withColumns({"cell": own_cell, "team": F.explode(every_part(F.col("teams")))})
+    visitors = unsettled.where(is_left_over).withColumns(
+        {"cell": F.explode(all_cells), "team": spread(F.col("teams"), "node", "group")}
     )
-    second = _link_up(meetings, ["group", "cell", "team"], comparer)
+    second = _link_up(hosts.unionByName(visitors), ["group", "cell", "team"], comparer)
     return links.union(second.select("node", "root"))
 
 
 def _link_up(rows: DataFrame, keys: list[str], comparer: Comparer) -> DataFrame:
-    """Move each ``root`` to ``node``, and put the smallest root it is connected to in its place."""
-    carried = ["group", "cell", "cells", "leader", "n_bytes"]
+    """Move each ``root`` to ``node``, and put the first root it is connected to in its place.
+
+    In a divided group the leader comes first; the others follow in their own order.
+    """
+    carried = ["group", "cells", "leader", "n_bytes"]
     schema = (
-        f"group long, cell int, cells long, leader {KEY_TYPE}, n_bytes long, "
+        f"group long, cells long, leader {KEY_TYPE}, n_bytes long, "
         f"node {KEY_TYPE}, root {KEY_TYPE}, payload binary"
     )
-    needed = rows.select(*dict.fromkeys([*keys, *carried]), "root", "payload")
+    follows = F.expr("cells > 1 AND root != leader").alias("follows")
+    needed = rows.select(*dict.fromkeys([*keys, *carried]), follows, "root", "payload")
     work = partial(_link_cells, carried=carried, comparer=comparer)
-    return map_groups(needed, keys, work, schema, order_by=["root"])
+    return map_groups(needed, keys, work, schema, order_by=["follows", "root"])
 
 
 def _link_cells(
