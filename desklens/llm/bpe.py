@@ -14,6 +14,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache, partial
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,7 +26,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.llm.arrays import offsets_of
+from desklens.llm.arrays import offsets_of, run_bounds
 from desklens.llm.corpus import KEY_TYPE, id_of, keyed_texts
 from desklens.llm.groups import every_part
 from desklens.llm.tasks import Columns, map_batches, portions, ship_library, store
@@ -41,12 +42,13 @@ _PRE_TOKEN = regex.compile(
 )
 _LEAST_CHUNK_BYTES = 16
 _PORTION_BYTES = 2 * 1024**2
+_PORTION_IDS = 2**18
 # On a run of white space near a megabyte, tiktoken's pattern matcher runs out of stack.
 _LONGEST_FOR_TIKTOKEN = 256 * 1024
 
 
 class BytePairCodec:
-    """Encodes and decodes by a file of base64 tokens and their ranks, read on the driver."""
+    """Encodes and decodes by a file of base64 tokens and their ranks, which it broadcasts."""
 
     def __init__(self, spark: SparkSession, ranks_path: str | os.PathLike[str]) -> None:
         ship_library(spark)
@@ -84,9 +86,10 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def concatenate(lists: pa.Array) -> pa.Array:
-            tokens = _vocabulary(ranks_file.value).tokens.take(lists.values)
-            nested = pa.ListArray.from_arrays(lists.offsets, tokens, mask=lists.is_null())
-            return pc.binary_join(nested, b"")
+            vocabulary = _vocabulary(ranks_file.value)
+            bounds = run_bounds(lists.offsets.to_numpy()[:-1] // _PORTION_IDS)
+            parts = [vocabulary.decode(lists[first:end]) for first, end in pairwise(bounds)]
+            return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
         return concatenate(ids)
 
@@ -105,16 +108,16 @@ class BytePairCodec:
         return map_batches(pieces, encode, schema)
 
 
-def little_endian(ids: Column) -> Column:
-    """Token ids as unsigned 32-bit integers, the form in which training reads them."""
+def ids_sha256(ids: Column) -> Column:
+    """The digest of token ids as training reads them: little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
         parts = lists.to_numpy(zero_copy_only=False)
-        packed = [None if part is None else part.astype("<u4").tobytes() for part in parts]
-        return pa.array(packed, pa.binary())
+        found = [None if ids is None else sha256(ids.astype("<u4")).hexdigest() for ids in parts]
+        return pa.array(found, pa.string())
 
-    return pack(ids)
+    return digest(ids)
 
 
 class _Vocabulary:
@@ -123,7 +126,7 @@ class _Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
 
     @cached_property
-    def tokens(self) -> pa.Array:
+    def _tokens(self) -> pa.Array:
         by_rank = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
@@ -138,6 +141,11 @@ class _Vocabulary:
         parts = [text] if len(text) <= _LONGEST_FOR_TIKTOKEN else _PRE_TOKEN.findall(text)
         return np.concatenate([self._encode_part(part) for part in parts])
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        tokens = self._tokens.take(lists.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
     def _encode_part(self, text: str) -> np.ndarray:
         if len(text) <= _LONGEST_FOR_TIKTOKEN:
             return self._encoding.encode_to_numpy(text, disallowed_special=())

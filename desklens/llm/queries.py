@@ -145,7 +145,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return codec.encode(read_documents(spark, sf_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 

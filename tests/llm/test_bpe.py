@@ -6,12 +6,13 @@ import base64
 import random
 from collections import Counter
 from functools import cache
+from hashlib import sha256
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from desklens.llm.bpe import SPLIT_PATTERN, BytePairCodec, little_endian, merge_pairs
+from desklens.llm.bpe import SPLIT_PATTERN, BytePairCodec, ids_sha256, merge_pairs
 from desklens.llm.queries import BYTE_PAIR_RANKS, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, frame, prose
 
@@ -69,11 +70,11 @@ def test_merging_by_heap_equals_tiktoken():
         assert merge_pairs(word.encode(), ranks()) == whole(word)
 
 
-def test_decoding_and_packing_of_null_empty_and_partial_characters(spark, codec, ranks):
+def test_decoding_and_digests_of_null_empty_and_partial_characters(spark, codec):
     rows = spark.createDataFrame([(None,), ([],), ([ranks()[b"\xc3"]],)], "ids array<int>")
-    found = rows.select(codec.decode(F.col("ids")), little_endian(F.col("ids"))).collect()
-    packed = ranks()[b"\xc3"].to_bytes(4, "little")
-    assert list(map(tuple, found)) == [(None, None), (b"", b""), (b"\xc3", packed)]
+    found = rows.select(codec.decode(F.col("ids")), ids_sha256(F.col("ids"))).collect()
+    one, none = (sha256(ids).hexdigest() for ids in (ranks()[b"\xc3"].to_bytes(4, "little"), b""))
+    assert list(map(tuple, found)) == [(None, None), (b"", none), (b"\xc3", one)]
 
 
 def test_no_rows(spark, codec):
