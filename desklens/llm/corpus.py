@@ -50,5 +50,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def keep_one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``keys``."""
     key = f"key_{uuid.uuid4().hex}"
-    distinct = docs.select("*", document_key().alias(key)).dropDuplicates([key])
+    # Stored keys have nullable fields. Left to the join, this cast would shuffle the texts again.
+    distinct = docs.select("*", document_key().cast(KEY_TYPE).alias(key)).dropDuplicates([key])
     return distinct.join(keys.select(F.col("doc_key").alias(key)), key, "left_semi").drop(key)

@@ -8,7 +8,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from desklens.llm.corpus import keep_one_row_per_key, keyed_texts
 from desklens.llm.exact import PRIME, drop_exact_duplicates, exact_duplicates, fingerprints
+from desklens.llm.tasks import store
+from tests.helpers import session_settings
 from tests.llm.corpora import ODD_ROWS, bag, frame, prose, rank
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
@@ -55,6 +58,13 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert bag(left, "doc_id", "kept") == expected
 
 
+def test_keeping_rows_shuffles_each_side_once(spark, capsys):
+    docs = store(frame(spark, ODD_ROWS))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keep_one_row_per_key(docs, store(keyed_texts(docs))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_rows(spark):
     assert exact_duplicates(frame(spark, [])).count() == 0
 
