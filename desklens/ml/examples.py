@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.functions.numeric import rate
@@ -20,16 +20,17 @@ _TICKET_COLUMNS = (
 )
 
 
-def first_customer_comments(comments: DataFrame) -> DataFrame:
-    """Each ticket's earliest customer comment, from staged comments in a batch or a stream.
+def comment_order() -> list[Column]:
+    """How a ticket's comments rank: by time, those without one last, then by the smallest id."""
+    return [F.isnull("created_at").alias("undated"), F.col("created_at"), F.col("comment_id")]
+
 
-    Comments without a time come last, and equal times go to the smallest id.
-    """
+def first_customer_comments(comments: DataFrame) -> DataFrame:
+    """Each ticket's first customer comment in ``comment_order``, from staged comments."""
     from_customers = comments.where(
         (F.col("author_type") == "customer") & F.col("ticket_id").isNotNull()
     ).select("ticket_id", "comment_id", F.col("body").alias("first_comment"), "created_at")
-    order = [F.col("created_at").isNull(), "created_at", "comment_id"]
-    return first_per_key(from_customers, ["ticket_id"], order)
+    return first_per_key(from_customers, ["ticket_id"], comment_order())
 
 
 def training_set(tickets: DataFrame, comments: DataFrame) -> DataFrame:

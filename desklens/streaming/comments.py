@@ -10,17 +10,19 @@ from desklens.functions import rules
 from desklens.functions.casts import instant_sql
 from desklens.functions.dates import month_label, utc_date
 from desklens.ml.category import CategoryModel
-from desklens.ml.examples import first_customer_comments
+from desklens.ml.examples import comment_order, first_customer_comments
 from desklens.ml.store import ModelStore
 from desklens.operators.staging import stage
 from desklens.sources.landing import Landing
 from desklens.sources.schemas import LANDED
+from desklens.sources.tables import Table
 from desklens.sources.warehouse import Warehouse
+from desklens.streaming.batches import kept, named_in
 from desklens.streaming.copies import unseen
 from desklens.streaming.runner import UNTIL_DRAINED, Pace, start
 
 COMMENTS, FIRST_COMMENTS, ROUTES = "comments", "first_customer_comment", "ticket_routes"
-REJECTED_COMMENTS = "rejected_comments"
+REJECTED_COMMENTS, ROUTED_COMMENTS = "rejected_comments", "routed_comments"
 
 _MONTH = "comment_month"
 
@@ -69,12 +71,17 @@ def ingest_comments(
 def track_first_comments(
     landing: Landing, warehouse: Warehouse, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Keep each ticket's first customer comment; an earlier one replaces it however late it is."""
+    """Keep each ticket's first customer comment; an earlier one replaces it however late it is.
+
+    The table is all the state there is: a batch is held against the stored rows of its tickets.
+    """
+    table = warehouse.table("live", FIRST_COMMENTS)
 
     def write(batch: DataFrame, _number: int) -> None:
-        warehouse.table("live", FIRST_COMMENTS).upsert(batch, ["ticket_id"])
+        with kept(first_customer_comments(batch)) as arrived:
+            table.upsert(_earlier_than_stored(arrived, table), ["ticket_id"])
 
-    return start(FIRST_COMMENTS, _first_comments(landing, pace), write, warehouse, pace)
+    return start(FIRST_COMMENTS, _arriving_comments(landing, pace), write, warehouse, pace)
 
 
 def route_tickets(
@@ -84,25 +91,46 @@ def route_tickets(
 
     An earlier comment that arrives late rescores the ticket, or withdraws the recommendation if it
     has no body. The model is loaded once; restart the stream to take up a newer one.
+
+    Only the id and time of each ticket's comment are remembered. They are stored after the routes,
+    so a batch that is stopped in between is scored again.
     """
     model = store.load(CategoryModel)
+    routes, routed = warehouse.table("live", ROUTES), warehouse.table("live", ROUTED_COMMENTS)
 
     def write(batch: DataFrame, _number: int) -> None:
-        has_body = F.col("first_comment").isNotNull()
-        comments = batch.withColumn("comment_id", F.when(has_body, F.col("comment_id")))
-        routes = model.predict(comments.fillna({"first_comment": ""})).select(
-            "ticket_id",
-            "comment_id",
-            "predicted_category",
-            "category_confidence",
-            rules.recommended_team(F.col("predicted_category")).alias("recommended_team"),
-        )
-        table = warehouse.table("live", ROUTES)
-        table.upsert(routes, ["ticket_id"], remove_if=F.isnull("comment_id"))
+        with (
+            kept(first_customer_comments(batch)) as arrived,
+            kept(_earlier_than_stored(arrived, routed)) as firsts,
+        ):
+            routes.upsert(_routes(firsts, model), ["ticket_id"], remove_if=F.isnull("comment_id"))
+            routed.upsert(firsts.drop("first_comment"), ["ticket_id"])
+
+    return start(ROUTES, _arriving_comments(landing, pace), write, warehouse, pace)
+
+
+def _routes(firsts: DataFrame, model: CategoryModel) -> DataFrame:
+    """The recommendation for each first comment. One without a body loses its ``comment_id``."""
+    has_body = F.col("first_comment").isNotNull()
+    comments = firsts.withColumn("comment_id", F.when(has_body, F.col("comment_id")))
+    return model.predict(comments.fillna({"first_comment": ""})).select(
+        "ticket_id",
+        "comment_id",
+        "predicted_category",
+        "category_confidence",
+        rules.recommended_team(F.col("predicted_category")).alias("recommended_team"),
+    )
+
 
-    return start(ROUTES, _first_comments(landing, pace), write, warehouse, pace)
+def _earlier_than_stored(arrived: DataFrame, table: Table) -> DataFrame:
+    """The comments that rank before the one stored for their ticket, or whose ticket has none."""
+    if not table.exists():
+        return arrived
+    rank = F.struct(*comment_order())
+    stored = table.read(named_in(arrived, "ticket_id")).select("ticket_id", rank.alias("to_beat"))
+    wins = F.isnull("to_beat") | (rank < F.col("to_beat"))
+    return arrived.join(stored, "ticket_id", "left").where(wins).drop("to_beat")
 
 
-def _first_comments(landing: Landing, pace: Pace) -> DataFrame:
-    arriving = landing.stream("ticket_comments", pace.batch_bytes)
-    return first_customer_comments(stage("ticket_comments", arriving))
+def _arriving_comments(landing: Landing, pace: Pace) -> DataFrame:
+    return stage("ticket_comments", landing.stream("ticket_comments", pace.batch_bytes))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +14,7 @@ from desklens.operators.staging import stage
 from desklens.operators.ticket_changes import merge_ticket_states, ticket_states
 from desklens.sources.landing import Landing
 from desklens.sources.warehouse import Warehouse
+from desklens.streaming.batches import kept, named_in
 from desklens.streaming.copies import unseen
 from desklens.streaming.runner import UNTIL_DRAINED, Pace, start
 
@@ -24,7 +22,6 @@ TICKET_STATE, SLA_DAILY, CUSTOMER_HEALTH = "ticket_state", "sla_daily", "custome
 SEEN_UPDATES = "seen_ticket_updates"
 
 _MONTH = "update_month"
-_BROADCAST_KEYS = 500_000
 
 
 def track_ticket_state(
@@ -40,12 +37,12 @@ def track_ticket_state(
     states, seen = warehouse.table("live", TICKET_STATE), warehouse.table("live", SEEN_UPDATES)
 
     def write(batch: DataFrame, number: int) -> None:
-        with _kept(unseen(batch, "update_id", seen)) as fresh:
+        with kept(unseen(batch, "update_id", seen)) as fresh:
             changed = ticket_states(fresh)
             if not states.exists():
                 states.upsert(changed, ["ticket_id"], notes={"batch": number})
             elif states.state().notes["batch"] != number:
-                earlier = states.read(_named_in(fresh, "ticket_id"))
+                earlier = states.read(named_in(fresh, "ticket_id"))
                 merged = merge_ticket_states(changed.unionByName(earlier))
                 states.upsert(merged, ["ticket_id"], notes={"batch": number})
             seen.append(fresh.select("update_id", _MONTH), [_MONTH])
@@ -100,32 +97,13 @@ def track_customer_health(
     customers = landing.read("customers").select("customer_id", "plan", "mrr")
 
     def write(batch: DataFrame, _number: int) -> None:
-        with _kept(batch) as changed:
-            accounts = customers.transform(_named_in(changed, "customer_id"))
+        with kept(batch) as changed:
+            accounts = customers.transform(named_in(changed, "customer_id"))
             health = accounts.join(changed, "customer_id")
             warehouse.table("live", CUSTOMER_HEALTH).upsert(health, ["customer_id"])
 
     return start(CUSTOMER_HEALTH, totals, write, warehouse, pace)
 
 
-@contextmanager
-def _kept(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def _named_in(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Narrows a table to a batch's keys, without shuffling the table unless the batch is large.
-
-    Counting reads the batch in full, which also commits the state of a stream that has any.
-    """
-    keys = batch.select(key).distinct()
-    wanted = F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
-    return lambda table: table.join(wanted, key, "semi")
-
-
 def _arriving_tickets(landing: Landing, pace: Pace) -> DataFrame:
     return ticket_facts(stage("tickets", landing.stream("tickets", pace.batch_bytes)))

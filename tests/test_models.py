@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -239,6 +240,9 @@ def test_streamed_routes_equal_batch_predictions(spark, trained, messy_dir, tmp_
     arriving = sorted(messy.tables()["ticket_comments"], key=lambda row: row["created_at"] or "")
     for batch in (arriving[len(arriving) // 2 :], arriving[: len(arriving) // 2]):
         landing = Landing(spark, land(tmp_path, ticket_comments=batch))
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with stopping_at(comments.ROUTED_COMMENTS), stopped:
+            comments.route_tickets(landing, warehouse, trained.store).awaitTermination()
         comments.route_tickets(landing, warehouse, trained.store).awaitTermination()
 
     first = first_customer_comments(SupportData(spark, messy_dir).staged("ticket_comments"))

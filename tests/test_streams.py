@@ -132,3 +132,23 @@ def test_updates_to_one_ticket_leave_one_row_of_state(spark, tmp_path, warehouse
         assert stream.lastProgress.stateOperators == []
     state = warehouse.read("live", tickets.TICKET_STATE)
     assert state.select("last_update_id", "versions").collect() == [(79, 80)]
+
+
+def test_only_an_earlier_comment_is_written_and_no_body_is_kept_as_state(
+    spark, tmp_path, warehouse
+):
+    table = warehouse.table("live", comments.FIRST_COMMENTS)
+    for day, first_day in ((5, 5), (7, 5), (5, 5), (3, 3)):
+        comment = {
+            "comment_id": f"c{day}",
+            "ticket_id": "t",
+            "author_type": "customer",
+            "body": f"day {day}",
+            "created_at": f"2024-05-0{day}T09:00:00",
+        }
+        landing = Landing(spark, land(tmp_path, ticket_comments=[comment]))
+        stream = comments.track_first_comments(landing, warehouse)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators == []
+        assert table.read().select("first_comment").collect() == [(f"day {first_day}",)]
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 2
