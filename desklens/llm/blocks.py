@@ -2,8 +2,8 @@
 
 A corpus has about as many windows as words or bytes, too many to shuffle as rows. Each block
 therefore sorts its windows' fingerprints and sends every distinct one once, packed, to the bucket
-that owns it. The bucket answers with one bit per fingerprint. A passage that a third of all
-documents share thus costs one entry per block.
+that owns it. The buckets' replies are gathered into one bit per fingerprint. A passage that a third
+of all documents share thus costs one entry per block.
 """
 
 from __future__ import annotations
@@ -17,17 +17,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklens.llm.arrays import offsets_of, run_bounds, run_minima
+from desklens.llm.arrays import offsets_of, run_bounds, run_minima, window_hashes
 from desklens.llm.corpus import LAST_ID, keyed_texts
-from desklens.llm.tasks import Columns, map_batches, map_groups, portions, store
+from desklens.llm.exchange import FAN_OUT, PARCELS, Exchange, Records
+from desklens.llm.tasks import Columns, map_batches, portions, store
 
 BLOCK_BYTES = 4 * 1024**2
 
 _BLOCKS_PER_BUCKET = 2
-_QUESTIONS = "bucket long, block long, entries int, prints binary, owners binary"
+_SCREEN = {"block": "i8", "entry": "i4", "short_print": "u4"}
+_DECISION = {"block": "i8", "entry": "i4", "owner": "i8", "prints": ("u8", 2)}
 
 
 @dataclass(frozen=True)
@@ -68,33 +71,36 @@ class Tally:
         self._distinct = np.column_stack([lane[self._bounds[:-1]] for lane in lanes])
         self._first_owners = np.minimum.reduceat(self._owners, self._bounds[:-1])
 
-    def questions(self, block: int, buckets: int) -> Columns:
-        """One row for each bucket that owns some of the fingerprints."""
+    def questions(self, block: int, buckets: Exchange) -> Columns:
+        """Parcels that take each fingerprint to its bucket, with the fields that it asks for."""
         leading = self._distinct[:, 0]
-        bucket = ((leading >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        bounds = run_bounds(bucket)
-        is_screen = self._distinct.shape[1] == 1
-        prints = leading.astype(np.uint32) if is_screen else self._distinct
-        parts = [slice(first, end) for first, end in pairwise(bounds)]
-        return {
-            "bucket": bucket[bounds[:-1]].astype(np.int64),
-            "block": np.full(len(parts), block),
-            "entries": np.diff(bounds),
-            "prints": [prints[part].tobytes() for part in parts],
-            "owners": [None if is_screen else self._first_owners[part].tobytes() for part in parts],
-        }
+        return buckets.send(
+            block,
+            to=((leading >> np.uint64(32)) * np.uint64(buckets.receivers)) >> np.uint64(32),
+            block=np.full(len(leading), block),
+            entry=np.arange(len(leading), dtype=np.int32),
+            owner=self._first_owners,
+            short_print=leading.astype(np.uint32),
+            prints=self._distinct,
+        )
 
     def shared(self, answers: Sequence[dict[str, Any]]) -> np.ndarray:
         """After a screen: which windows may also stand in another document."""
         last_owners = np.maximum.reduceat(self._owners, self._bounds[:-1])
-        found = _flags(answers) | (last_owners > self._first_owners)
+        found = self._flags(answers) | (last_owners > self._first_owners)
         return self._unsorted(np.repeat(found, np.diff(self._bounds)))
 
     def preceded(self, answers: Sequence[dict[str, Any]]) -> np.ndarray:
         """After a decision: which windows also stand in a document with a smaller id."""
         sizes = np.diff(self._bounds)
         in_this_block = self._owners > np.repeat(self._first_owners, sizes)
-        return self._unsorted(in_this_block | np.repeat(_flags(answers), sizes))
+        return self._unsorted(in_this_block | np.repeat(self._flags(answers), sizes))
+
+    def _flags(self, answers: Sequence[dict[str, Any]]) -> np.ndarray:
+        flags = np.zeros(len(self._distinct), bool)
+        for answer in answers:
+            flags[np.flatnonzero(np.unpackbits(np.frombuffer(answer["flags"], np.uint8)))] = True
+        return flags
 
     def _unsorted(self, flags: np.ndarray) -> np.ndarray:
         restored = np.empty_like(flags)
@@ -102,10 +108,36 @@ class Tally:
         return restored
 
 
+class Replies:
+    """Carries values of one type back to blocks, each of which gets its own as a single note."""
+
+    def __init__(self, receivers: int, kind: DTypeLike, fan_out: int) -> None:
+        self._exchange = Exchange(receivers, {"block": "i8", "value": kind}, fan_out)
+
+    def send(self, sender: int, blocks: np.ndarray, values: np.ndarray) -> Columns:
+        """Parcels that take each value to its block."""
+        to = (window_hashes(blocks, 1) >> np.uint64(32)) % np.uint64(self._exchange.receivers)
+        return self._exchange.send(sender, to, block=blocks, value=values)
+
+    def notes(
+        self, parcels: DataFrame, name: str, pack: Callable[[np.ndarray], bytes]
+    ) -> DataFrame:
+        """Each ``block`` that was sent any values, and in column ``name`` what ``pack`` makes."""
+
+        def by_block(_receiver: int, records: Records) -> Iterator[Columns]:
+            blocks = np.unique(records["block"])
+            packed = [pack(records["value"][records["block"] == block]) for block in blocks]
+            yield {"block": blocks, name: packed}
+
+        return self._exchange.receive(parcels, by_block, f"block long, {name} binary")
+
+
 class BlockTable:
     """All documents, written to the shared folder in blocks of about ``block_bytes`` of text."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+    ) -> None:
         def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
             for rows in portions(batch, "text", block_bytes):
                 texts = rows["text"].cast(pa.binary()).to_pylist()
@@ -125,6 +157,7 @@ class BlockTable:
             math.ceil(total / (block_bytes * _BLOCKS_PER_BUCKET)),
             docs.sparkSession.sparkContext.defaultParallelism,
         )
+        self._fan_out = fan_out
 
     def map(
         self, notes: DataFrame | None, work: Callable[[Block], Iterable[Columns]], schema: str
@@ -149,28 +182,31 @@ class BlockTable:
 
         return map_batches(rows, each_block, schema)
 
-    def ask(self, notes: DataFrame | None, tally: Callable[[Block], Tally]) -> DataFrame:
-        """Hold each block's tally against all others, and return the answers as notes."""
-        buckets = self._buckets
-        questions = self.map(
-            notes, lambda block: [tally(block).questions(block.number, buckets)], _QUESTIONS
-        )
-        schema = "block long, bucket long, entries int, flags binary"
-        return map_groups(questions, ["bucket"], _answer, schema)
+    def replies(self, kind: DTypeLike) -> Replies:
+        """A way for any task to send values of this type to the blocks."""
+        return Replies(self._buckets, kind, self._fan_out)
 
+    def ask(
+        self, notes: DataFrame | None, tally: Callable[[Block], Tally], decisive: bool = False
+    ) -> DataFrame:
+        """Hold each block's tally against all others, and return the answers as notes.
 
-def _answer(batch: pa.RecordBatch, buckets: list[slice]) -> Iterator[Columns]:
-    for bucket in buckets:
-        rows = batch[bucket]
-        prints = b"".join(rows["prints"].to_pylist())
-        if rows["owners"].null_count:
-            flags = _repeated(np.frombuffer(prints, np.uint32))
-        else:
-            owners = np.frombuffer(b"".join(rows["owners"].to_pylist()), np.int64)
-            flags = _preceded(np.frombuffer(prints, np.uint64).reshape(-1, 2), owners)
-        parts = np.split(flags, offsets_of(rows["entries"].to_numpy())[1:-1])
-        carried = {name: rows[name] for name in ("block", "bucket", "entries")}
-        yield carried | {"flags": [np.packbits(part).tobytes() for part in parts]}
+        The tallies are a screen unless ``decisive``. A block without any match gets no note.
+        """
+        buckets = Exchange(self._buckets, _DECISION if decisive else _SCREEN, self._fan_out)
+        replies = self.replies("i4")
+
+        def answer(bucket: int, asked: Records) -> Iterator[Columns]:
+            if decisive:
+                found = _preceded(asked["prints"], asked["owner"])
+            else:
+                found = _repeated(asked["short_print"])
+            yield replies.send(bucket, asked["block"][found], asked["entry"][found])
+
+        questions = self.map(
+            notes, lambda block: [tally(block).questions(block.number, buckets)], PARCELS
+        )
+        return replies.notes(buckets.receive(questions, answer, PARCELS), "flags", _bitmap)
 
 
 def _repeated(prints: np.ndarray) -> np.ndarray:
@@ -190,9 +226,5 @@ def _preceded(prints: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _flags(answers: Sequence[dict[str, Any]]) -> np.ndarray:
-    parts = (
-        np.unpackbits(np.frombuffer(answer["flags"], np.uint8), count=answer["entries"])
-        for answer in sorted(answers, key=lambda answer: answer["bucket"])
-    )
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(bool)
+def _bitmap(entries: np.ndarray) -> bytes:
+    return np.packbits(np.bincount(entries) > 0).tobytes()

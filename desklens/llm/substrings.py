@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from desklens.llm.arrays import offsets_of, window_hashes, window_minima, word_hashes
 from desklens.llm.blocks import BLOCK_BYTES, Block, BlockTable, Tally
+from desklens.llm.exchange import FAN_OUT
 from desklens.llm.tasks import Columns, store
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    first_level: int = 4,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every word in ``window`` consecutive words that a document with a smaller id has too.
 
@@ -30,8 +35,8 @@ def remove_repeated_passages(
 
     A null or empty text has no words, and a text of any length is searched whole. Repeats within
     a document or between rows that share an id stay, a null id ranks after all others, and no rows
-    give no rows. Whole windows are compared by 128-bit fingerprints. ``first_level`` and
-    ``block_bytes`` change only the cost.
+    give no rows. Whole windows are compared by 128-bit fingerprints. ``first_level``,
+    ``block_bytes`` and ``fan_out`` change only the cost.
     """
     if window < 1 or first_level < 1:
         raise ValueError("window and first_level must be at least 1")
@@ -39,14 +44,15 @@ def remove_repeated_passages(
     while levels[-1] < window:
         levels.append(min(2 * levels[-1], window))
 
-    blocks = BlockTable(docs, block_bytes)
+    blocks = BlockTable(docs, block_bytes, fan_out)
     answers = None
     for reached, length in enumerate(levels, start=1):
-        tally = partial(_tally, levels=levels[:reached], decisive=length == window)
-        level = store(blocks.ask(answers, tally).withColumn("length", F.lit(length)))
+        decisive = length == window
+        tally = partial(_tally, levels=levels[:reached], decisive=decisive)
+        level = store(blocks.ask(answers, tally, decisive).withColumn("length", F.lit(length)))
         answers = level if answers is None else answers.union(level)
         if level.isEmpty():
-            break
+            break  # No two blocks share a window, so each can finish the doubling alone.
     schema = "doc_id long, n_words long, n_removed long, text string"
     return blocks.map(answers, partial(_rewrite, levels=levels), schema)
 

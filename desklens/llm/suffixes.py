@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklens.llm.arrays import run_bounds, run_minima, window_hashes, window_minima
-from desklens.llm.blocks import BLOCK_BYTES, Block, BlockTable, Tally
+from desklens.llm.blocks import BLOCK_BYTES, Block, BlockTable, Replies, Tally
+from desklens.llm.exchange import FAN_OUT, PARCELS, Exchange, Records
 from desklens.llm.groups import with_group_figures
 from desklens.llm.multikey import common_prefixes, multikey_quicksort
-from desklens.llm.tasks import Columns, map_batches, map_groups, store
+from desklens.llm.tasks import Columns, map_batches, store
 
 BUCKET_SUFFIXES = 128 * 1024
 
@@ -40,7 +41,8 @@ _MAX_SAMPLES = 2**21
 _SCAN_BYTES = 32 * 1024
 _PLACE_MASK = np.uint64(2**17 - 1)
 _SUFFIXES_PER_ROW = 256 * 1024
-_MATCHES = "block long, spans binary, string binary, owner long"
+# A row is either a parcel of removed spans or a string at the boundary of a range.
+_MATCHES = f"{PARCELS}, block long, spans binary, string binary, owner long"
 
 
 def remove_repeated_bytes(
@@ -48,6 +50,7 @@ def remove_repeated_bytes(
     min_length: int = 50,
     bucket_suffixes: int = BUCKET_SUFFIXES,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every byte in ``min_length`` consecutive bytes that a document with a smaller id has.
 
@@ -57,30 +60,30 @@ def remove_repeated_bytes(
 
     A null text is empty, and a text of any length is searched whole. Repeats within a document or
     between rows that share an id stay, a null id ranks after all others, and no rows give no rows.
-    ``bucket_suffixes`` and ``block_bytes`` change only the cost.
+    ``bucket_suffixes``, ``block_bytes`` and ``fan_out`` change only the cost.
     """
     if not 1 <= min_length <= _SCAN_BYTES:
         raise ValueError(f"min_length must be 1 to {_SCAN_BYTES}")
     shape = _Shape(min_length)
-    blocks = BlockTable(docs, block_bytes)
+    blocks = BlockTable(docs, block_bytes, fan_out)
     answers = store(blocks.ask(None, lambda block: _Anchors(block, shape).tally))
     schema = "block long, count long, suffixes binary, sample array<binary>"
     extract = partial(_shared_suffixes, shape=shape, rate=_SAMPLES_PER_BUCKET / bucket_suffixes)
     suffixes = store(blocks.map(answers, extract, schema))
 
-    splitters = docs.sparkSession.sparkContext.broadcast(
-        _splitters(suffixes, shape, bucket_suffixes)
-    )
-    dealt = map_batches(
-        suffixes.select("block", "suffixes"),
-        partial(_deal, shape=shape, splitters=splitters),
-        "bucket long, block long, suffixes binary",
-    )
-    matches = store(map_groups(dealt, ["bucket"], partial(_search_buckets, shape=shape), _MATCHES))
+    keys = _splitters(suffixes, shape, bucket_suffixes)
+    splitters = docs.sparkSession.sparkContext.broadcast(keys)
+    ranges = Exchange(len(keys) + 1, {"block": "i8", "suffix": shape.record}, fan_out)
+    deal = partial(_deal, shape=shape, splitters=splitters, ranges=ranges)
+    dealt = map_batches(suffixes.select("block", "suffixes"), deal, PARCELS)
+    replies = blocks.replies(("u4", 2))
+    search = partial(_search_range, shape=shape, replies=replies)
+    matches = store(ranges.receive(dealt, search, _MATCHES))
 
     at_boundaries = matches.where(F.col("string").isNotNull())
     across = with_group_figures(at_boundaries, ["string"], ["block", "spans"], first=F.min("owner"))
-    within = matches.where(F.col("string").isNull()).select("block", "spans")
+    parcels = matches.select(dealt.columns).dropna()
+    within = replies.notes(parcels, "spans", np.ndarray.tobytes)
     repeats = within.union(across.where("owner > first").select("block", "spans"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return blocks.map(repeats, _cut, schema)
@@ -179,42 +182,25 @@ def _splitters(suffixes: DataFrame, shape: _Shape, bucket_suffixes: int) -> np.n
     return keys[np.arange(1, buckets) * len(keys) // buckets]
 
 
-def _unpack(packed: pa.BinaryScalar, shape: _Shape) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed.as_buffer()), shape.record)
-
-
-def _deal(batch: pa.RecordBatch, shape: _Shape, splitters: Broadcast) -> Iterator[Columns]:
-    compressor = zstandard.ZstdCompressor(level=1)
+def _deal(
+    batch: pa.RecordBatch, shape: _Shape, splitters: Broadcast, ranges: Exchange
+) -> Iterator[Columns]:
     for block, packed in zip(batch["block"].to_pylist(), batch["suffixes"]):
-        suffixes = _unpack(packed, shape)
-        buckets = np.searchsorted(splitters.value, shape.range_keys(suffixes, block))
-        order = np.argsort(buckets, kind="stable")
-        bounds = run_bounds(buckets[order])
-        parts = np.split(suffixes.take(order), bounds[1:-1])
-        yield {
-            "bucket": buckets[order[bounds[:-1]]],
-            "block": np.full(len(parts), block),
-            "suffixes": [compressor.compress(part.tobytes()) for part in parts],
-        }
+        suffixes = np.frombuffer(zstandard.decompress(packed.as_buffer()), shape.record)
+        to = np.searchsorted(splitters.value, shape.range_keys(suffixes, block))
+        yield ranges.send(block, to, block=np.full(len(to), block), suffix=suffixes)
 
 
-def _search_buckets(
-    batch: pa.RecordBatch, buckets: list[slice], shape: _Shape
+def _search_range(
+    number: int, dealt: Records, shape: _Shape, replies: Replies
 ) -> Iterator[Columns]:
-    for bucket in buckets:
-        parts = [_unpack(packed, shape) for packed in batch["suffixes"][bucket]]
-        blocks = np.repeat(batch["block"][bucket].to_numpy(), [len(part) for part in parts])
-        suffixes = np.frombuffer(b"".join(parts), shape.record)
-        order = multikey_quicksort(suffixes["ahead"])
-        yield from _search_sorted(suffixes.take(order), blocks[order], shape)
-
-
-def _search_sorted(suffixes: np.ndarray, blocks: np.ndarray, shape: _Shape) -> Iterator[Columns]:
-    """The spans that repeat within a sorted range, and the strings that may go on in the next.
+    """Sort a range; give the spans that repeat in it, and the strings that the next may have.
 
     Two strings that start ``back`` bytes before their anchors are equal if the suffixes share
     ``length - back`` bytes and the reversed texts before them share ``back``.
     """
+    by_ahead = multikey_quicksort(dealt["suffix"]["ahead"])
+    suffixes, blocks = dealt["suffix"].take(by_ahead), dealt["block"][by_ahead]
     owners, positions, nearest, farthest = (
         suffixes[name].astype(np.int64) for name in ("owner", "position", "nearest", "farthest")
     )
@@ -243,14 +229,9 @@ def _search_sorted(suffixes: np.ndarray, blocks: np.ndarray, shape: _Shape) -> I
             yield _boundary_strings(suffixes.take(outer), blocks[outer], back, shape)
 
     repeats = np.flatnonzero(spans[:, 1])
-    repeats = repeats[np.argsort(blocks[repeats])]
-    bounds = run_bounds(blocks[repeats])
-    yield {
-        "block": blocks[repeats[bounds[:-1]]],
-        "spans": [spans[repeats[first:end]].tobytes() for first, end in pairwise(bounds)],
-        "string": pa.nulls(len(bounds) - 1),
-        "owner": pa.nulls(len(bounds) - 1),
-    }
+    parcels = replies.send(number, blocks[repeats], spans[repeats])
+    absent = pa.nulls(len(parcels["content"]))
+    yield {**parcels, **dict.fromkeys(("block", "spans", "string", "owner"), absent)}
 
 
 def _boundary_strings(
@@ -260,6 +241,7 @@ def _boundary_strings(
     strings = np.hstack([before, suffixes["ahead"][:, : shape.length - back]])
     starts = suffixes["position"] - back
     return {
+        **dict.fromkeys(("stop", "team", "content"), pa.nulls(len(blocks))),
         "block": blocks,
         "spans": [span.tobytes() for span in np.column_stack([starts, starts + shape.length])],
         "string": [string.tobytes() for string in strings],

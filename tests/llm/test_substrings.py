@@ -51,7 +51,26 @@ def test_doubling_ends_when_no_candidate_survives(spark, monkeypatch):
     rows = [(number, prose(random.Random(number), 300)) for number in range(5)]
     found = remove_repeated_passages(frame(spark, rows), window=128)
     assert bag(found, *COLUMNS) == brute_force(rows, 128)
-    assert len(asked) == 2
+    assert len(asked) == 1
+
+    # Ten words in two blocks survive the levels of 4 and 8 words, but not that of 16.
+    asked.clear()
+    rows.append((5, " ".join(rows[0][1].split()[:10])))
+    found = remove_repeated_passages(frame(spark, rows), window=128, block_bytes=1)
+    assert bag(found, *COLUMNS) == brute_force(rows, 128)
+    assert len(asked) == 3
+
+
+def test_repeats_inside_the_only_block_are_found(spark):
+    rows = borrowing(8)
+    found = remove_repeated_passages(frame(spark, rows, partitions=1))
+    assert bag(found, *COLUMNS) == brute_force(rows, 13)
+
+
+def test_windows_relayed_over_several_hops(spark):
+    rows = [*borrowing(7, vocabulary=6), *ODD_ROWS]
+    found = remove_repeated_passages(frame(spark, rows), block_bytes=300, fan_out=3)
+    assert bag(found, *COLUMNS) == brute_force(rows, 13)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -45,6 +45,13 @@ def test_borrowed_strings_and_odd_rows(spark, length, bucket_suffixes, block_byt
     assert results(cleaned) == brute_force(rows, length)
 
 
+def test_suffixes_and_spans_relayed_over_several_hops(spark):
+    rows = [*borrowing(7), *ODD_ROWS]
+    docs = frame(spark, rows)
+    cleaned = remove_repeated_bytes(docs, bucket_suffixes=9, block_bytes=500, fan_out=3)
+    assert results(cleaned) == brute_force(rows, 50)
+
+
 def test_a_two_letter_alphabet_with_zero_bytes(spark):
     rng = random.Random(4)
     rows = [(number, "".join(rng.choices("a\0", k=rng.randrange(90)))) for number in range(80)]
