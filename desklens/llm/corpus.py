@@ -48,7 +48,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_key`` in ``keys``."""
+    """One row of ``docs``, with all its columns, for each ``doc_key`` in ``keys``.
+
+    Rows with one id and one text are the same document; if they differ elsewhere, any one stays.
+    """
     key = f"key_{uuid.uuid4().hex}"
     # Stored keys have nullable fields. Left to the join, this cast would shuffle the texts again.
     distinct = docs.select("*", document_key().cast(KEY_TYPE).alias(key)).dropDuplicates([key])

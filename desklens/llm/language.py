@@ -107,6 +107,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     counts = map_batches(labelled, count, "lang string, ngram long, count long")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("count").alias("total"))
+    # For a size of up to 1,000, Spark cuts each task's ranking before it gathers a language.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("total"), "ngram"))
     best = totals.withColumn("place", place).where(F.col("place") <= size)
     entries = best.limit(MAX_PROFILE_ENTRIES + 1).toArrow()
