@@ -8,8 +8,11 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from desklens.data import SupportData
 from desklens.ml.category import CategoryModel
-from desklens.ml.escalation import EscalationModel
+from desklens.ml.curve import boost_until_auc_stalls
+from desklens.ml.escalation import Boosting, EscalationModel
+from desklens.ml.split import TEST, TRAIN, with_split
 from desklens.ml.store import ModelStore
 from desklens.queries import models, streams
 from desklens.sources.warehouse import Warehouse
@@ -128,6 +131,14 @@ def test_escalation_training_curve(spark, sample_dir, stored):
     assert stored.model(EscalationModel).pipeline.stages[-1].getNumTrees == best["boosting_round"]
 
 
+def test_the_first_trees_reach_the_curves_floor_on_twenty_thousand_tickets(spark, large_dir):
+    examples, stop_words = SupportData(spark, large_dir).training_inputs()
+    split = with_split(examples, "is_escalated")
+    train, held_out = (split.where(split["split"] == side) for side in (TRAIN, TEST))
+    curve = boost_until_auc_stalls(train, held_out, stop_words, Boosting(max_rounds=20))
+    assert max(curve.aucs) >= 0.82
+
+
 def test_train_score_publish(spark, sample_dir, stored):
     result = models.train_score_publish(spark, sample_dir)
     decisions = "escalation_prediction bigint, escalation_risk_tier string, scored_at timestamp"
@@ -146,14 +157,16 @@ def test_score_with_saved_models(spark, sample_dir):
     assert min(accuracy(rows), auc_by_pairs(rows)) >= 0.75
 
 
-def test_train_from_warehouse(spark, sample_dir, stored):
+@pytest.mark.parametrize(("data_set", "least_auc"), [("sample_dir", 0.70), ("large_dir", 0.82)])
+def test_train_from_warehouse(spark, stored, request, data_set, least_auc):
+    data_dir = request.getfixturevalue(data_set)
     columns = (
         "model string, labelled bigint, unlabelled bigint, classes bigint, train_rows bigint, "
         "test_rows bigint, terms bigint, test_score double"
     )
-    rows = checked(models.train_from_warehouse(spark, sample_dir), columns, "model")
-    examples = records(by_sql("ml_training_set", sample_dir))
-    expected = ((CategoryModel, "category", 0.75), (EscalationModel, "is_escalated", 0.70))
+    rows = checked(models.train_from_warehouse(spark, data_dir), columns, "model")
+    examples = records(by_sql("ml_training_set", data_dir))
+    expected = ((CategoryModel, "category", 0.75), (EscalationModel, "is_escalated", least_auc))
     for row, (kind, label, floor) in zip(rows, expected, strict=True):
         labels = Counter(example[label] for example in examples)
         assert (row["model"], row["unlabelled"]) == (kind.name, labels.pop(None))
