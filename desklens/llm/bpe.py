@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from desklens.llm.arrays import offsets_of, run_bounds
 from desklens.llm.corpus import KEY_TYPE, id_of, keyed_texts
-from desklens.llm.groups import every_part
+from desklens.llm.groups import with_repeats
 from desklens.llm.tasks import Columns, map_batches, portions, ship_library, store
 
 # Pre-tokens: contractions, then letters, digits or other signs after an optional space, then space.
@@ -75,10 +75,10 @@ class BytePairCodec:
             self._encode_pieces(pieces.repartition("doc_key", "start"))
             .groupBy("doc_key", "repeats")
             .agg(F.flatten(in_order["ids"]).alias("ids"))
-            .withColumn("start", F.explode(every_part(F.col("repeats"))))
         )
-        encoded = self._encode_pieces(short).unionByName(stitched)
-        return encoded.select(id_of(F.col("doc_key")).alias("doc_id"), "ids")
+        columns = [id_of(F.col("doc_key")).alias("doc_id"), "ids"]
+        long = with_repeats(stitched, "doc_key").select(columns)
+        return self._encode_pieces(short).select(columns).union(long)
 
     def decode(self, ids: Column) -> Column:
         """The tokens' bytes, concatenated. Null gives null, and an unknown id is an error."""
@@ -182,10 +182,13 @@ def merge_pairs(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def _pieces(texts: DataFrame, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
     """The ``bytes`` between seams, with their ``start`` and the ``repeats`` of their row."""
+    distinct = store(
+        texts.groupBy("doc_key").agg(F.first("bytes").alias("bytes"), F.count("*").alias("repeats"))
+    )
     starts = F.sequence(F.lit(0), F.length("bytes") - 1, F.lit(chunk_bytes))
     overlapping = F.transform(starts, lambda at: _stretch(at, at + chunk_bytes + overlap_bytes))
     scans = map_batches(
-        texts.select("doc_key", F.inline(overlapping)).repartition("doc_key", "start"),
+        distinct.select("doc_key", F.inline(overlapping)).repartition("doc_key", "start"),
         partial(_scan_chunks, chunk_bytes=chunk_bytes, overlap_bytes=overlap_bytes),
         f"doc_key {KEY_TYPE}, border int, ending array<int>, starting array<int>",
     )
@@ -198,9 +201,6 @@ def _pieces(texts: DataFrame, chunk_bytes: int, overlap_bytes: int) -> DataFrame
     between = F.zip_with(
         F.array_prepend("seams", 0), F.array_append("seams", F.length("bytes")), _stretch
     )
-    distinct = texts.groupBy("doc_key").agg(
-        F.first("bytes").alias("bytes"), F.count("*").alias("repeats")
-    )
     return distinct.join(seams, "doc_key").select("doc_key", "repeats", F.inline(between))
 
 

@@ -47,12 +47,22 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``doc_key`` and ``text``, once for each key. Repeats go before the texts are shuffled."""
+    keyed = docs.select(_stored_key().alias("doc_key"), whole_text().alias("text"))
+    return keyed.dropDuplicates(["doc_key"])
+
+
 def keep_one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``keys``.
 
     Rows with one id and one text are the same document; if they differ elsewhere, any one stays.
     """
     key = f"key_{uuid.uuid4().hex}"
-    # Stored keys have nullable fields. Left to the join, this cast would shuffle the texts again.
-    distinct = docs.select("*", document_key().cast(KEY_TYPE).alias(key)).dropDuplicates([key])
+    distinct = docs.select("*", _stored_key().alias(key)).dropDuplicates([key])
     return distinct.join(keys.select(F.col("doc_key").alias(key)), key, "left_semi").drop(key)
+
+
+def _stored_key() -> Column:
+    # Stored keys have nullable fields. Left to a join, this cast would shuffle the texts again.
+    return document_key().cast(KEY_TYPE)

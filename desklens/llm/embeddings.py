@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from desklens.llm.components import connected_components, local_roots
 from desklens.llm.corpus import KEY_TYPE, id_of, row_key
-from desklens.llm.groups import every_part, spread, with_group_figures
+from desklens.llm.groups import every_part, spread, with_group_figures, with_repeats
 from desklens.llm.tasks import Columns, map_batches, map_groups, store
 
 CELL_VECTORS = 512
@@ -92,9 +92,9 @@ def near_duplicate_vectors(
         ["key"],
         n_links=F.max(F.coalesce("links", F.lit(0)) + F.col("copies") - 1),
         component=F.min(F.coalesce("root", "node")),
-    ).withColumn("repeat", F.explode(every_part(F.col("repeats"))))
+    ).select("key", "repeats", "n_links", "component")
     alone = rows.where(~_is_usable()).select("key", F.lit(0), F.col("key").alias("component"))
-    return linked.select("key", "n_links", "component").union(alone).select(
+    return with_repeats(linked, "key").select("key", "n_links", "component").union(alone).select(
         id_of(F.col("key")).alias("vec_id"),
         "n_links",
         id_of(F.col("component")).alias("component_id"),

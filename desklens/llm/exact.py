@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.llm.corpus import KEY_TYPE, id_of, keep_one_row_per_key, keyed_texts
-from desklens.llm.groups import every_part, spread, with_group_figures
+from desklens.llm.corpus import KEY_TYPE, distinct_texts, id_of, keep_one_row_per_key, keyed_texts
+from desklens.llm.groups import every_part, spread, with_group_figures, with_repeats
 from desklens.llm.tasks import Columns, map_batches, store
 
 PRIME = 2**31 - 1
@@ -45,20 +45,9 @@ def exact_duplicates(
     and no rows give no rows. Fingerprints only propose groups, so ``modulus`` and ``chunk_bytes``
     change the cost and never the result.
     """
-    texts = keyed_texts(docs)
-    unsettled = store(fingerprints(docs, chunk_bytes, modulus))
-    settled = []
-    while True:
-        compared = _compare_with_leaders(unsettled, texts, chunk_bytes)
-        settled.append(compared.where("equal"))
-        # Texts that merely share their leader's fingerprint go on to pick a leader of their own.
-        unsettled = compared.where("NOT equal").select(*unsettled.columns)
-        if unsettled.isEmpty():
-            break
-
-    members = reduce(DataFrame.union, settled).select("doc_key", "leader", "repeats")
+    members = _members(docs, chunk_bytes, modulus)
     sized = with_group_figures(members, ["leader"], ["doc_key"], group_size=F.sum("repeats"))
-    return sized.withColumn("repeat", F.explode(every_part(F.col("repeats")))).select(
+    return with_repeats(sized, "doc_key").select(
         "doc_key",
         id_of(F.col("doc_key")).alias("doc_id"),
         id_of(F.col("leader")).alias("keep_id"),
@@ -69,7 +58,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns unchanged."""
-    return keep_one_row_per_key(docs, exact_duplicates(docs).where("kept"))
+    return keep_one_row_per_key(docs, _members(docs, CHUNK_BYTES, PRIME).where("doc_key = leader"))
 
 
 def fingerprints(
@@ -96,6 +85,20 @@ def fingerprints(
     )
 
 
+def _members(docs: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
+    """Each ``doc_key`` with its ``repeats`` and ``leader``, the first key with an equal text."""
+    texts = distinct_texts(docs)
+    unsettled = store(fingerprints(docs, chunk_bytes, modulus))
+    settled = []
+    while True:
+        compared = _compare_with_leaders(unsettled, texts, chunk_bytes)
+        settled.append(compared.where("equal"))
+        # Texts that merely share their leader's fingerprint go on to pick a leader of their own.
+        unsettled = compared.where("NOT equal").select(*unsettled.columns)
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, settled).select("doc_key", "leader", "repeats")
+
+
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """Replace ``text`` by ``n_bytes``, ``start`` and ``chunk``. An empty text has one chunk."""
     carried = [name for name in texts.columns if name != "text"]
@@ -146,7 +149,7 @@ def _compare_with_leaders(prints: DataFrame, texts: DataFrame, chunk_bytes: int)
         )
     )
     suspects = led.where("members > 1").select("doc_key", "leader", "members")
-    chunks = store(_chunks(suspects.join(texts.drop("doc_id"), "doc_key"), chunk_bytes))
+    chunks = store(_chunks(suspects.join(texts, "doc_key"), chunk_bytes))
 
     lanes = F.ceil(F.col("members") / _COMPARISONS_PER_LANE)
     leads = F.col("doc_key") == F.col("leader")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 2048
+_REPEATS_PER_LOT = 4096
 
 
 def with_group_figures(
@@ -29,6 +30,21 @@ def with_group_figures(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def with_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Each row as often as its ``repeats`` says, numbered from 0 in ``repeat``.
+
+    The repeats are made in lots that are dealt over the tasks, so that neither one array nor one
+    task holds all those of a ``key``.
+    """
+    last = F.col("repeats") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_LOT))
+    numbers = F.sequence("_first", F.least(F.col("_first") + _REPEATS_PER_LOT - 1, last))
+    # A lot is a single row here, so without a count Spark would merge them into one partition.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = rows.withColumn("_first", F.explode(firsts)).repartition(tasks, key, "_first")
+    return lots.withColumn("repeat", F.explode(numbers)).drop("_first")
+
+
 def spread(parts: Column | int, *by: Column | str) -> Column:
     """An evenly drawn number below ``parts``, which a retried task draws again."""
     return F.pmod(F.xxhash64(*by), F.lit(parts)).cast("int")

@@ -29,7 +29,7 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs of nodes that connect exactly what all linked pairs within groups would connect.
 
-    ``members`` has ``group``, ``node`` and ``n_bytes``, the size of the node's row in ``payloads``
+    ``members`` has ``group``, ``node`` and ``n_bytes``, the size of its one row in ``payloads``
     (``node``, ``payload``). A group is dealt into cells, each with a copy of its leader, and a task
     links up one cell at a time. That settles small groups, and in a large group of near copies it
     connects almost everything to the leader, who is drawn by a hash and so is seldom an outlier.

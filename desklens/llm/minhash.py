@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from desklens.llm.arrays import offsets_of, ranges, run_bounds, window_hashes, word_hashes
 from desklens.llm.components import Linked, connected_components
-from desklens.llm.corpus import KEY_TYPE, id_of, keep_one_row_per_key, keyed_texts
-from desklens.llm.groups import every_part, with_group_figures
+from desklens.llm.corpus import KEY_TYPE, distinct_texts, id_of, keep_one_row_per_key, keyed_texts
+from desklens.llm.groups import every_part, with_group_figures, with_repeats
 from desklens.llm.linking import CELL_BYTES, spanning_links
 from desklens.llm.tasks import Columns, map_batches, store
 
@@ -126,8 +126,25 @@ def near_duplicates(
     compared whole. Repeated rows get the same result, rows that only share an id are separate
     documents, a null id ranks last, and no rows give no rows. ``cell_bytes`` changes only the cost.
     """
-    texts = keyed_texts(docs).select("doc_key", F.col("text").cast("binary").alias("payload"))
-    signed = store(_signatures(texts, minhash))
+    return with_repeats(_members(docs, minhash, cell_bytes), "doc_key").select(
+        "doc_key",
+        id_of(F.col("doc_key")).alias("doc_id"),
+        "n_shingles",
+        "component",
+        id_of(F.col("component")).alias("component_id"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The first row of each group of ``near_duplicates``, with all its columns unchanged."""
+    firsts = _members(docs, minhash, CELL_BYTES).where("doc_key = component")
+    return keep_one_row_per_key(docs, firsts)
+
+
+def _members(docs: DataFrame, minhash: MinHash, cell_bytes: int) -> DataFrame:
+    """Each ``doc_key`` with its ``repeats``, ``n_shingles`` and ``component``."""
+    payload = F.col("text").cast("binary").alias("payload")
+    signed = store(_signatures(keyed_texts(docs).select("doc_key", payload), minhash))
     # Documents with equal sets are one node, so groups of exact copies cost nothing below.
     worded = signed.where("n_shingles > 0")
     sets = store(with_group_figures(worded, ["digest"], ["doc_key"], node=F.min("doc_key")))
@@ -144,7 +161,7 @@ def near_duplicates(
     )
     confirmed = spanning_links(
         neighbourhoods.distinct().join(nodes.select("node", "n_bytes"), "node"),
-        texts.withColumnRenamed("doc_key", "node"),
+        distinct_texts(docs).select(F.col("doc_key").alias("node"), payload),
         minhash.compare_texts,
         cell_bytes,
     )
@@ -154,18 +171,7 @@ def near_duplicates(
     grouped = with_group_figures(rooted, ["node"], ["doc_key"], component=smallest)
     alone = signed.where("n_shingles = 0").withColumn("component", F.col("doc_key"))
     rows = grouped.unionByName(alone, allowMissingColumns=True)
-    return rows.withColumn("repeat", F.explode(every_part(F.col("repeats")))).select(
-        "doc_key",
-        id_of(F.col("doc_key")).alias("doc_id"),
-        "n_shingles",
-        "component",
-        id_of(F.col("component")).alias("component_id"),
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The first row of each group of ``near_duplicates``, with all its columns unchanged."""
-    return keep_one_row_per_key(docs, near_duplicates(docs, minhash).where("doc_key = component"))
+    return rows.select("doc_key", "repeats", "n_shingles", "component")
 
 
 def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:

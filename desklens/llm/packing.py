@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from desklens.llm.arrays import offsets_of
 from desklens.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
 from desklens.llm.corpus import KEY_TYPE, keyed_texts
+from desklens.llm.groups import with_repeats
 from desklens.llm.tasks import Columns, map_batches, map_groups, portions, store
 from desklens.llm.word_tokens import load_tokenizer
 
 SHARD_TOKENS = 2**20
 
 _SHARD_DOCUMENTS = 2048
+# The repeats of a row stay together while they take up no more than this share of a shard.
+_REPEATS_SHARE = 1 / 16
 _TEXT_PORTION_BYTES = 32 * 1024**2
 _ID_PORTION_BYTES = 512 * 1024
 _SEQUENCE_BITS = 32
@@ -120,14 +123,28 @@ def _statistics(tokenized: DataFrame, dtype: np.dtype, vocabulary: int) -> Corpu
 def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end and cut at even distances, so that a hot one fills many shards.
 
-    There are no more topics than terms in the vocabulary, which bounds the broadcast.
+    There are no more topics than terms in the vocabulary, which bounds the broadcast. A row's key
+    draws its place in its topic; where repeats would crowd a shard, each draws a place of its own.
     """
     weight = F.greatest("n_tokens", F.lit(shard_tokens // _SHARD_DOCUMENTS))
-    topics = tokenized.groupBy("topic").agg(F.sum(weight).alias("width")).toArrow().sort_by("topic")
+    crowds = F.sum(weight) - F.max(weight) > _REPEATS_SHARE * shard_tokens
+    topics = (
+        tokenized.groupBy("topic", "doc_key")
+        .agg(F.sum(weight).alias("width"), crowds.alias("crowded"))
+        .groupBy("topic")
+        .agg(F.sum("width").alias("width"), F.bool_or("crowded").alias("crowded"))
+        .toArrow()
+        .sort_by("topic")
+    )
     layout = topics.append_column("origin", [offsets_of(topics["width"].to_numpy())[:-1]])
-    place = F.col("origin") + F.pmod(F.xxhash64("doc_key"), "width")
+    is_crowded = F.col("topic").isin(topics["topic"].filter(topics["crowded"]).to_pylist())
+    counted = tokenized.where(is_crowded).groupBy(tokenized.columns).count()
+    numbered = with_repeats(counted.withColumnRenamed("count", "repeats"), "doc_key")
+    place = F.col("origin") + F.pmod(F.xxhash64("doc_key", "repeat"), "width")
     return (
-        tokenized.join(F.broadcast(tokenized.sparkSession.createDataFrame(layout)), "topic")
+        tokenized.where(~is_crowded)
+        .unionByName(numbered, allowMissingColumns=True)
+        .join(F.broadcast(tokenized.sparkSession.createDataFrame(layout)), "topic")
         .withColumn("shard", F.floor(place / shard_tokens))
         .select("shard", "doc_key", "doc_id", "ids")
     )
