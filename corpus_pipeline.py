@@ -34,8 +34,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars`` up to date."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a placeholder, and count ``n_chars`` anew in the texts that have one."""
+    is_redacted = F.col("text").contains(secrets.PLACEHOLDER)
+    n_chars = F.when(is_redacted, F.length("text")).otherwise(F.col("n_chars"))
+    return secrets.redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

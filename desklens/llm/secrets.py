@@ -16,6 +16,7 @@ from desklens.llm.expressions import let, running_sums
 RANDOM = "random"
 KINDS = ("assign", "access", "hex", RANDOM)
 FALSE_DISCOVERY_RATE = 0.02
+PLACEHOLDER = "<SECRET>"
 
 # A value given to a credential's name, a cloud access key id, and a long hexadecimal number.
 _ASSIGNMENT = (
@@ -76,7 +77,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     return docs.select("doc_id", secret_spans(whole_text(), false_discovery_rate).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "<SECRET>") -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows, with each run of overlapping or touching secrets in ``text`` replaced.
 
     Texts without a secret, null texts and all other columns stay as they are.

@@ -135,3 +135,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 def test_the_pipeline_on_an_empty_corpus(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_redaction_changes_no_column_of_a_clean_document(spark):
+    # The password is made up for the test.
+    rows = [(1, "clean", None), (2, "clean", 99), (3, None, 0), (4, "password=made-up-1", 18)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    redacted = corpus_pipeline.redact(spark, docs, "")
+    assert redacted.dtypes == docs.dtypes
+    assert sorted(map(tuple, redacted.collect())) == [*rows[:3], (4, "<SECRET>", 8)]
