@@ -8,8 +8,6 @@ together with a hash of its content, so only repeats of one row share a key.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,11 +54,13 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 def keep_one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``keys``.
 
-    Rows with one id and one text are the same document; if they differ elsewhere, any one stays.
+    Rows with one id and one text are the same document. If they differ elsewhere, the one stays
+    whose other columns sort first as JSON text, so a retried task makes the same choice.
     """
-    key = f"key_{uuid.uuid4().hex}"
-    distinct = docs.select("*", _stored_key().alias(key)).dropDuplicates([key])
-    return distinct.join(keys.select(F.col("doc_key").alias(key)), key, "left_semi").drop(key)
+    keyed = docs.select(_stored_key().alias("doc_key"), F.struct("*").alias("row"))
+    others = F.to_json(F.col("row").dropFields("text"))
+    firsts = keyed.groupBy("doc_key").agg(F.min_by("row", others).alias("row"))
+    return firsts.join(keys.select("doc_key"), "doc_key", "left_semi").select("row.*")
 
 
 def _stored_key() -> Column:

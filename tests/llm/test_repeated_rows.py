@@ -1,19 +1,24 @@
-"""One row that is repeated, id and all, for most of a table overloads no task."""
+"""Rows with one id and one text get a defined result, and overload no task however many."""
 
 from __future__ import annotations
 
+import io
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
 from desklens.llm import queries
 from desklens.llm.bpe import BytePairCodec
+from desklens.llm.corpus import keep_one_row_per_key, keyed_texts
 from desklens.llm.embeddings import near_duplicate_vectors
-from desklens.llm.exact import exact_duplicates
+from desklens.llm.exact import drop_exact_duplicates, exact_duplicates
 from desklens.llm.groups import with_repeats
 from desklens.llm.minhash import MinHash, near_duplicates
 from desklens.llm.packing import pack_documents
+from desklens.llm.tasks import store
+from tests.helpers import session_settings
 from tests.llm.corpora import bag, frame, prose
 
 REPEATS = 10_000
@@ -39,6 +44,22 @@ def test_exact_duplicates_keep_one_of_the_repeats(spark):
     }
 
 
+def test_the_other_columns_decide_which_row_of_a_document_stays(spark):
+    rows = [(3, TEXT, source, {"host": source}) for source in "bac"]
+    schema = "doc_id long, text string, row string, `dotted.name` map<string, string>"
+    left = drop_exact_duplicates(spark.createDataFrame(rows, schema).coalesce(1))
+    assert [tuple(row) for row in left.collect()] == [rows[1]]
+
+
+def test_choosing_the_rows_that_stay_shuffles_texts_and_keys_once_each(spark):
+    docs = store(frame(spark, [(3, TEXT)] * 2))
+    keys = store(keyed_texts(docs))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings), redirect_stdout(io.StringIO()) as plan:
+        keep_one_row_per_key(docs, keys).explain()
+    assert plan.getvalue().count("Exchange") == 2
+
+
 def test_minhash_compares_a_repeated_text_once(spark):
     class Watchful(MinHash):
         def compare_texts(self, texts):
