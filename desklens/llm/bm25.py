@@ -1,8 +1,9 @@
-"""One shard of a BM25 inverted index whose terms are token ids."""
+"""BM25 over token ids: the weights of one shard, and its scores for many queries at once."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -10,7 +11,9 @@ from desklens.llm.arrays import offsets_of, ranges, run_bounds
 
 # BM25's usual k1 and b.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-_FREQUENT_SHARE = 1 / 16
+# A term is frequent if more than this share of all pairs of a query and a document have it.
+_FREQUENT_SHARE = 1 / 512
+_MATCHES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -40,40 +43,61 @@ def term_counts(
 
 
 class Bm25Index:
-    """Scores all documents of a shard against any one of them, whose terms are the query.
-
-    The long posting lists of frequent terms are kept as dense rows and scored for all queries in
-    one matrix product, so no term has to be left out of a query to make it fast.
-    """
+    """The distinct ``terms`` of each document of a shard, and their BM25 ``weights`` in it."""
 
     def __init__(self, documents: list[np.ndarray], corpus: CorpusStatistics) -> None:
-        count, vocabulary = len(documents), len(corpus.idf)
-        owners, terms, counts = term_counts(documents, vocabulary)
+        self._vocabulary = len(corpus.idf)
+        owners, terms, counts = term_counts(documents, self._vocabulary)
         lengths = np.array([len(ids) for ids in documents], np.float32) / corpus.mean_length
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths)
         counts = counts.astype(np.float32)
         weights = corpus.idf[terms] * counts * (_SATURATION + 1) / (counts + damping[owners])
+        cuts = np.searchsorted(owners, np.arange(1, len(documents)))
+        self.terms, self.weights = np.split(terms, cuts), np.split(weights.astype(np.float32), cuts)
+
+    def scores(self, query: int) -> np.ndarray:
+        """The BM25 score of every document for the distinct terms of document ``query``."""
+        return Queries([self.terms[query]], self._vocabulary).scores(self.terms, self.weights)[0]
+
 
-        sizes = np.bincount(terms, minlength=vocabulary)
-        is_frequent = sizes > _FREQUENT_SHARE * count
+class Queries:
+    """Sets of distinct terms, inverted once so that any shard can be scored against them all.
+
+    The long posting lists of frequent terms are kept as dense rows and scored for all queries in
+    one matrix product, so no term has to be left out of a query to make it fast.
+    """
+
+    def __init__(self, queries: list[np.ndarray], vocabulary: int) -> None:
+        owners, terms = _flattened(queries)
+        self._sizes = np.bincount(terms, minlength=vocabulary)
+        self._starts = offsets_of(self._sizes)
+        self._posted = owners[np.argsort(terms, kind="stable")]
+        self._rows = np.cumsum(self._sizes > 0) - 1
+        self._holds = np.zeros((self._rows[-1] + 1, len(queries)), bool)
+        self._holds[self._rows[terms], owners] = True
+
+    def scores(self, documents: list[np.ndarray], term_weights: list[np.ndarray]) -> np.ndarray:
+        """A row of scores for each query, from the documents' distinct terms and their weights."""
+        (owners, terms), weights = _flattened(documents), np.concatenate(term_weights)
+        pairs = np.bincount(terms, minlength=len(self._sizes)) * self._sizes
+        is_frequent = pairs > _FREQUENT_SHARE * len(documents) * self._holds.shape[1]
         # Rare terms all land in column 0, which is then left out.
         column = np.cumsum(is_frequent) * is_frequent
-        dense = np.zeros((count, column.max() + 1), np.float32)
+        dense = np.zeros((len(documents), column.max() + 1), np.float32)
         dense[owners, column[terms]] = weights
-        self._frequent_scores = (dense[:, 1:] > 0).astype(np.float32) @ dense[:, 1:].T
+        scores = dense[:, 1:] @ self._holds[self._rows[is_frequent]].astype(np.float32)
 
         rare = np.flatnonzero(~is_frequent[terms])
-        self._rare_terms = terms[rare].astype(documents[0].dtype)
-        self._term_offsets = offsets_of(np.bincount(owners[rare], minlength=count))
-        postings = rare[np.argsort(self._rare_terms, kind="stable")]
-        self._posted_owners, self._posted_weights = owners[postings], weights[postings]
-        self._posting_sizes = sizes * ~is_frequent
-        self._posting_starts = offsets_of(self._posting_sizes)
-
-    def scores(self, query: int) -> np.ndarray:
-        """The BM25 score of every document for the distinct terms of document ``query``."""
-        terms = self._rare_terms[self._term_offsets[query] : self._term_offsets[query + 1]]
-        postings = ranges(self._posting_starts[terms], self._posting_sizes[terms])
-        frequent = self._frequent_scores[query]
-        owners, weights = self._posted_owners[postings], self._posted_weights[postings]
-        return frequent + np.bincount(owners, weights, len(frequent))
+        lots = offsets_of(self._sizes[terms[rare]])[:-1] // _MATCHES_AT_ONCE
+        for first, end in pairwise(run_bounds(lots)):
+            lot = rare[first:end]
+            sizes = self._sizes[terms[lot]]
+            cells = self._posted[ranges(self._starts[terms[lot]], sizes)]
+            cells += np.repeat(owners[lot] * scores.shape[1], sizes)
+            np.add.at(scores.reshape(-1), cells, np.repeat(weights[lot], sizes))
+        return scores.T
+
+
+def _flattened(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    owners = np.repeat(np.arange(len(lists)), [len(values) for values in lists])
+    return owners, np.concatenate(lists).astype(np.intp)

@@ -1,9 +1,9 @@
 """Packing documents into training sequences, each filled with lexically related documents.
 
-Documents are dealt into shards of bounded size by a MinHash of their terms, so those with similar
-vocabulary tend to meet. A shard is one part of a BM25 index, weighted by statistics of the whole
-corpus. A window starts with a seed document and is filled with the seed's best unused neighbours
-in its shard. The document that overflows is cut, and seeds the next window.
+Documents are dealt into shards of bounded size. A shard is one part of a BM25 index, weighted by
+statistics of the whole corpus. A window starts with a seed document and is filled with the seed's
+best unused neighbours in all shards. The document that overflows is cut, and seeds a later window.
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
 from __future__ import annotations
@@ -11,20 +11,24 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.llm.arrays import offsets_of
-from desklens.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
+from desklens.llm.bm25 import CorpusStatistics, term_counts
 from desklens.llm.corpus import KEY_TYPE, keyed_texts
 from desklens.llm.groups import with_repeats
+from desklens.llm.retrieval import ShardedIndex, unpacked
 from desklens.llm.tasks import Columns, map_batches, map_groups, portions, store
+from desklens.llm.windows import SEARCH_SEEDS, Piece, fill_windows
 from desklens.llm.word_tokens import load_tokenizer
+from desklens.sources.scratch import scratch_path
 
 SHARD_TOKENS = 2**20
 
@@ -33,7 +37,8 @@ _SHARD_DOCUMENTS = 2048
 _REPEATS_SHARE = 1 / 16
 _TEXT_PORTION_BYTES = 32 * 1024**2
 _ID_PORTION_BYTES = 512 * 1024
-_SEQUENCE_BITS = 32
+_PLACEMENTS_AT_ONCE = 2**19
+_PLACEMENT = ("shard", "place", "start", "length", "sequence_id", "offset")
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -46,27 +51,38 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = SHARD_TOKENS,
+    search_seeds: int = SEARCH_SEEDS,
 ) -> DataFrame:
     """Lay every document's token ids, followed by ``end_id``, into sequences of ``window`` ids.
 
     Returns one row per piece: ``doc_id``, ``start`` within the document, ``length``,
-    ``doc_tokens``, ``sequence_id`` (unique, not consecutive), ``offset`` within the sequence, and
-    ``ids`` as little-endian unsigned 32-bit integers. Only a shard's last sequence is not full.
+    ``doc_tokens``, ``sequence_id`` (from 0, in the order of filling), ``offset`` within the
+    sequence, and ``ids`` as little-endian unsigned 32-bit integers. Every sequence but the last is
+    full, unless a window of more than 2,048 ids comes to hold 2,048 documents first.
+
+    The index is searched for up to ``search_seeds`` seeds at once. That decides which documents
+    become seeds, but not how far their neighbours are sought. When unused documents run short, the
+    rests of cut documents are offered as neighbours too.
 
     A null or empty text is ``end_id`` alone, and a long one runs over as many sequences as it
-    needs. Every row is packed, whether repeated or without an id. Equal scores go to the smaller
-    id, so the result does not depend on how the input is partitioned. No rows give no rows.
+    needs. Every row is packed, whether repeated or without an id. Equal scores go to the earlier
+    shard and there to the smaller id, so the result does not depend on how the input is
+    partitioned. No rows give no rows.
     """
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
-    if window < 1 or shard_tokens < 1 or not 0 <= end_id < tokenizer.size:
+    if min(window, shard_tokens, search_seeds) < 1 or not 0 <= end_id < tokenizer.size:
         raise ValueError("sizes must be at least 1, and end_id must be an id of the tokenizer")
 
     tokenized = store(_tokenized(docs, context.broadcast(definition), end_id))
-    corpus = context.broadcast(_statistics(tokenized, tokenizer.dtype, tokenizer.size))
-    pack = partial(_pack_shards, corpus=corpus, dtype=tokenizer.dtype, window=window)
-    return map_groups(_sharded(tokenized, shard_tokens), ["shard"], pack, _PIECES, ["doc_key"])
+    corpus = _statistics(tokenized, tokenizer.dtype, tokenizer.size)
+    sharded = _sharded(tokenized, shard_tokens)
+    index = ShardedIndex(sharded, corpus, tokenizer.dtype)
+    placements = _placements(docs.sparkSession, index, fill_windows(index, window, search_seeds))
+    both = sharded.unionByName(placements, allowMissingColumns=True)
+    cut = partial(_cut_shards, dtype=tokenizer.dtype)
+    return map_groups(both, ["shard"], cut, _PIECES, ["place", "doc_key"])
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -100,15 +116,11 @@ def _tokenized(docs: DataFrame, definition: Broadcast, end_id: int) -> DataFrame
     return map_batches(keyed_texts(docs), tokenize, schema)
 
 
-def _unpacked(ids: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
-    return [np.frombuffer(packed, dtype) for packed in ids.to_pylist()]
-
-
 def _statistics(tokenized: DataFrame, dtype: np.dtype, vocabulary: int) -> CorpusStatistics:
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         holders = np.zeros(vocabulary, np.int64)
         for rows in portions(batch, "ids", _ID_PORTION_BYTES):
-            _, terms, _ = term_counts(_unpacked(rows["ids"], dtype), vocabulary)
+            _, terms, _ = term_counts(unpacked(rows["ids"], dtype), vocabulary)
             holders += np.bincount(terms, minlength=vocabulary)
         yield {"term": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
@@ -150,41 +162,34 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     )
 
 
-def _pack_shards(
-    batch: pa.RecordBatch, shards: list[slice], corpus: Broadcast, dtype: np.dtype, window: int
-) -> Iterator[Columns]:
+def _placements(spark: SparkSession, index: ShardedIndex, pieces: Iterator[Piece]) -> DataFrame:
+    """The pieces as a scratch table, written in lots so that they are never all in memory."""
+    path = scratch_path(spark, "placements")
+    while True:
+        lot = np.fromiter(islice(pieces, _PLACEMENTS_AT_ONCE), np.dtype((np.int64, 5)))
+        numbers, *rest = lot.T
+        table = pa.table([*index.locate(numbers), *rest], names=_PLACEMENT)
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        if len(lot) < _PLACEMENTS_AT_ONCE:
+            return spark.read.parquet(path)
+
+
+def _cut_shards(batch: pa.RecordBatch, shards: list[slice], dtype: np.dtype) -> Iterator[Columns]:
+    """Give each placement its ids. A shard's documents have no ``place``, so they come first."""
     for shard in shards:
         rows = batch[shard]
-        documents = _unpacked(rows["ids"], dtype)
-        lengths = np.array([len(ids) for ids in documents])
-        order = np.fromiter(_fill(Bm25Index(documents, corpus.value), lengths, window), np.int64)
-
-        ids = np.concatenate([documents[number] for number in order], dtype="<u4")
-        origins = offsets_of(lengths[order])
-        cuts = np.union1d(origins, np.arange(0, len(ids), window))
-        starts = cuts[:-1]
-        placed = np.searchsorted(origins, starts, side="right") - 1
-        buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids)]
+        count = rows["place"].null_count
+        documents, pieces = unpacked(rows["ids"][:count], dtype), rows[count:]
+        places, starts, lengths = (pieces[name].to_numpy() for name in ("place", "start", "length"))
         yield {
-            "doc_id": rows["doc_id"].take(order[placed]),
-            "start": starts - origins[placed],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[order[placed]],
-            "sequence_id": (rows["shard"][0].as_py() << _SEQUENCE_BITS) + starts // window,
-            "offset": starts % window,
-            "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+            "doc_id": rows["doc_id"].take(places),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": [len(documents[place]) for place in places],
+            "sequence_id": pieces["sequence_id"],
+            "offset": pieces["offset"],
+            "ids": [
+                documents[place][start : start + length].astype("<u4").tobytes()
+                for place, start, length in zip(places, starts, lengths)
+            ],
         }
-
-
-def _fill(index: Bm25Index, lengths: np.ndarray, window: int) -> Iterator[int]:
-    """The documents in the order in which they fill the windows."""
-    unused = np.ones(len(lengths), bool)
-    filled, scores = 0, None
-    for _ in range(len(lengths)):
-        document = (np.where(unused, scores, -1) if filled else unused).argmax()
-        yield document
-        unused[document] = False
-        is_seed = filled == 0 or filled + lengths[document] > window
-        filled = (filled + lengths[document]) % window
-        if is_seed:
-            scores = index.scores(document)

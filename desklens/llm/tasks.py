@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -33,6 +34,13 @@ def map_batches(
     return _map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+def map_partitions(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, but ``work`` is applied once to all the batches of a task."""
+    return _map_partitions(rows, lambda batches: [work(batches)], schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,13 +78,15 @@ def portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.Recor
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+
+def fetch(rows: DataFrame) -> pa.Table:
+    """Collect a bounded number of ``rows``, and free the shuffle files that made them."""
+    with _releasing_shuffles(rows.sparkSession):
+        # The setting is read when a DataFrame is made.
+        return rows.select("*").toArrow()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -95,6 +105,16 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(context)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _map_partitions(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable[Columns]]],

@@ -89,6 +89,42 @@ def test_windows_hold_one_subject_however_the_input_is_partitioned(spark):
     assert bag(again, "*") == bag(pieces, "*")
 
 
+def plain_scores(texts):
+    counts = [Counter([*ids, 1]) for ids in library_ids(PACKING_TOKENIZER, texts)]
+    holders = Counter(term for terms in counts for term in terms)
+    mean_length = sum(terms.total() for terms in counts) / len(counts)
+
+    def weight(term, terms):
+        idf = math.log(1 + (len(counts) - holders[term] + 0.5) / (holders[term] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * terms.total() / mean_length)
+        return idf * terms[term] * 2.2 / (terms[term] + damping)
+
+    return [[sum(weight(t, terms) for t in seed & terms) for terms in counts] for seed in counts]
+
+
+@pytest.mark.parametrize("options", [{}, {"search_seeds": 24}])
+def test_each_neighbour_is_the_best_unused_one_in_all_shards(spark, options):
+    rng = random.Random(5)
+    texts = [prose(rng, rng.randrange(1, 30), 300) for _ in range(60)] + ["a hot text " * 4] * 20
+    rows, scores = list(enumerate(texts)), plain_scores(texts)
+    pieces = pack(frame(spark, rows), window=64, shard_tokens=400, **options)
+
+    unused, placed = set(range(len(texts))), Counter()
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        assert (piece.sequence_id, piece.offset) == divmod(placed.total(), 64)
+        assert piece.start == placed[piece.doc_id]
+        placed[piece.doc_id] += piece.length
+        unused.discard(piece.doc_id)
+        if piece.offset == 0:
+            of_seed = scores[piece.doc_id]
+        else:
+            assert all(of_seed[other] <= of_seed[piece.doc_id] * (1 + 1e-5) for other in unused)
+    encoded = library_ids(PACKING_TOKENIZER, texts)
+    assert placed == {number: len(ids) + 1 for number, ids in enumerate(encoded)}
+    again = pack(frame(spark, rows[::-1], partitions=5), window=64, shard_tokens=400, **options)
+    assert bag(again, "*") == bag(pieces, "*")
+
+
 def test_padded_sequences(spark):
     sequences = padded_sequences(pack(frame(spark, [(1, "a b c d e")]), window=4), 4, pad_id=9)
     rows = sequences.orderBy("sequence_id").collect()
