@@ -27,6 +27,11 @@ _HEX = r"[0-9a-f]{24,}"
 _SHORTEST_VALUE = 6
 # Twenty characters or more from the alphabets of all encodings.
 _TOKEN = r"[\w+/-]{20,}"
+# No encoding has both kinds of signs, so a token that mixes them is tested in parts. Each reading
+# takes unmixed tokens whole, and of the others what fits base62, base64 or base64url.
+_MIXED_SIGNS = r"[+/][A-Za-z0-9]*+[-_]|[-_][A-Za-z0-9]*+[+/]"
+_PARTS = (r"[A-Za-z0-9]{20,}+", r"[A-Za-z0-9+/]{20,}+", r"[\w-]{20,}+")
+_READINGS = [rf"(?<![\w+/-])(?:{'|'.join(_PARTS)})(?![\w+/-])|{part}" for part in _PARTS]
 
 
 def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
@@ -55,14 +60,12 @@ def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RAT
         kind = F.lit(list(KINDS))[span["kind"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    encoded = F.filter(
-        _matches(text, _TOKEN), lambda match: randomness.alphabet_of(match["text"]).isNotNull()
-    )
+    tested = F.transform(_encoded_tokens(text), with_p_value)
     found = (
         F.filter(_matches(text, _ASSIGNMENT), has_value),
         _matches(text, _ACCESS_KEY),
         _matches(text, _HEX),
-        randomness.not_dismissed(F.transform(encoded, with_p_value), false_discovery_rate),
+        _merged(randomness.not_dismissed(tested, false_discovery_rate)),
     )
     spans = F.concat(*(sortable(kind, matches) for kind, matches in enumerate(found)))
     return F.transform(F.sort_array(spans), named)
@@ -107,6 +110,36 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return docs.withColumn("text", let(secret_spans(whole_text()), redacted))
 
 
+def _encoded_tokens(text: Column) -> Column:
+    """Each long token, or part of a mixed one, that some encoding spells, once."""
+
+    def distinct(tokens: Column) -> Column:
+        def is_wanted(token: Column, i: Column) -> Column:
+            is_new = (i == 0) | (token != tokens[i - 1])
+            return is_new & randomness.alphabet_of(token["text"]).isNotNull()
+
+        return F.filter(tokens, is_wanted)
+
+    in_parts = F.sort_array(F.concat(*(_matches(text, reading) for reading in _READINGS)))
+    tokens = F.when(text.rlike(_MIXED_SIGNS), in_parts).otherwise(_matches(text, _TOKEN))
+    return let(tokens, distinct)
+
+
+def _merged(spans: Column) -> Column:
+    """``start`` and ``end`` of each run of overlapping spans."""
+
+    def runs(edges: Column) -> Column:
+        starts, ends = edges[0], edges[1]
+        firsts = F.filter(starts, lambda start, i: (i == 0) | (start >= ends[i - 1]))
+        lasts = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end <= starts[i + 1]))
+        return F.arrays_zip(firsts.alias("start"), lasts.alias("end"))
+
+    def sorted_edges(found: Column) -> Column:
+        return F.array(F.sort_array(found["start"]), F.sort_array(found["end"]))
+
+    return let(let(spans, sorted_edges), runs)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """``text``, ``start`` and ``end`` of each leftmost, non-overlapping match."""
 

@@ -64,6 +64,31 @@ def test_the_battery_finds_generated_keys_in_every_encoding(spark):
     assert sum(spans == [(2, 2 + len(key))] for key, spans in zip(keys, found)) > 0.95 * len(keys)
 
 
+def test_keys_are_found_and_redacted_in_tokens_that_mix_encodings(spark):
+    # The addresses and the keys are made up for the test.
+    rng = random.Random(3)
+    settings = [
+        ("é https://example.com/web-hooks/", "base62", ""),
+        ("é https://example.com/", "base64url", "/a_b"),
+        ("é a/b-", "base64", "_c"),
+        ("é " + "a/" * 30, "hex", "-b" * 30),
+    ]
+    cases = [
+        (before, "".join(rng.choices(randomness.ENCODINGS[name], k=32)), after)
+        for before, name, after in settings * 50
+    ]
+    texts = ["".join(case) for case in cases]
+    found = random_spans(spark, texts)
+    redacted = redact_secrets(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    hidden = 0
+    for (before, key, _), spans, row in zip(cases, found, redacted):
+        assert all(one[1] <= other[0] for one, other in pairwise(spans))
+        covered = any(start <= len(before) <= end - len(key) for start, end in spans)
+        hidden += covered and key not in row.text
+    assert hidden > 0.95 * len(cases)
+    assert random_spans(spark, ["docs/api-2024/AbstractSingletonProxyFactoryBean2"]) == [[]]
+
+
 def test_the_battery_leaves_structured_tokens_alone(spark):
     texts = [
         "Donaudampfschifffahrtsgesellschaft",
