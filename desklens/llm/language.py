@@ -132,11 +132,15 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.1) -> DataFrame:
+def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, that have a letter and score at least ``min_score``.
 
-    The default turns away text in scripts that no profile knows. If no language was learned, there
-    is nothing to hold a text against, and only texts without a letter go.
+    The default lies under the scores of held-out clean texts, even of one word, and over those of
+    unknown scripts and of eight or more words of random letters. Shorter gibberish may stay. It
+    was set on alphabetic languages and profiles of 1,000 n-grams; others may need their own.
+
+    If no language was learned, there is nothing to hold a text against, and only texts without a
+    letter go.
     """
     if not profiles.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import groupby
+from string import ascii_lowercase
 
 import pytest
 
@@ -68,6 +69,22 @@ def test_the_filter_turns_away_unknown_scripts_and_texts_without_letters(spark):
     assert bag(left, "doc_id") == Counter([(1,), (2,), (3,), (4,), (None,)])
 
 
+def test_the_filter_keeps_unseen_clean_texts_however_short_and_drops_gibberish(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    profiles = language.learn_profiles(docs.where("doc_id % 4 != 0"))
+    unseen = [row.text for row in docs.where("doc_id % 4 = 0").collect()]
+    openings = [" ".join(text.split()[:count]) for text in unseen for count in (1, 2, 3, 8)]
+    clean = [text for text in unseen + openings if any(map(str.isalpha, text))]
+    # The gibberish is made up for the test.
+    rng = random.Random(1)
+    gibberish = [
+        " ".join("".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(count))
+        for count in (8, 20, 200, 1000) * 10
+    ]
+    left = language.keep_known_languages(frame(spark, list(enumerate(clean + gibberish))), profiles)
+    assert bag(left, "text") == Counter((text,) for text in clean)
+
+
 def test_without_labels_nothing_is_determined_and_texts_with_letters_stay(spark):
     docs = frame(spark, [(1, "some words"), (2, "42")])
     profiles = language.learn_profiles(docs)
