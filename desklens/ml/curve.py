@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.ml.escalation import DEFAULT_BOOSTING, Boosting, EscalationModel, TrainingRows
+from desklens.ml.bins import Block, binned_blocks
+from desklens.ml.boosting import Booster, Boosting
+from desklens.ml.escalation import DEFAULT_BOOSTING, EscalationModel, TrainingRows
 from desklens.ml.text import apply_stages
+from desklens.ml.trees import Tree, margins_after
 from desklens.operators.bounded import literal_rows
 from desklens.operators.evaluation import roc_auc, roc_counts
-from desklens.sources.scratch import scratch_path
+from desklens.sources.scratch import materialize
 
 # Boosting ends once this many trees in a row have brought no better ROC-AUC.
 PATIENCE = 20
@@ -48,17 +48,28 @@ def boost_until_auc_stalls(
 ) -> TrainingCurve:
     """Boost on ``train`` until ROC-AUC on ``validation`` has not improved for ``patience`` trees.
 
-    MLlib can neither stop on ROC-AUC nor continue a fit, so all trees are grown in one fit, which
-    is then cut back to the stop.
+    The trees up to the earliest possible stop are grown and then measured together, so no tree is
+    grown in vain or measured twice.
     """
     if validation.dropna(subset="is_escalated").select("is_escalated").distinct().count() < 2:
         raise ValueError("ROC-AUC needs both escalated and other tickets among the held-out rows")
     rows = TrainingRows.prepare(train, stop_words)
-    trees = boosting.learner(boosting.max_rounds).fit(rows.vectors)
-    saved = _SavedTrees(train.sparkSession, trees)
-    held_out = apply_stages(rows.stages, validation)
-    aucs = until_stalled(_auc_after_each_tree(trees, saved.leaf_values(), held_out), patience)
-    return TrainingCurve(aucs, rows.model(saved.first(_best_count(aucs))))
+    vectors = apply_stages(rows.stages, validation.dropna(subset="is_escalated")).select(
+        "features",
+        F.col("is_escalated").cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
+        F.lit(True).alias("stopping"),
+    )
+    with Booster(rows.vectors, boosting) as booster:
+        held_out = materialize(binned_blocks(vectors, booster.borders))
+        aucs, best = [], 1
+        while len(aucs) < (stop := min(best + patience, boosting.max_rounds)):
+            for _ in range(len(aucs), stop):
+                booster.grow()
+            measured = _auc_after_each_tree(booster.trees, len(aucs), held_out)
+            aucs = until_stalled([*aucs, *measured], patience)
+            best = _best_count(aucs)
+        return TrainingCurve(aucs, rows.model(booster.model(best)))
 
 
 def until_stalled(aucs: Sequence[float], patience: int) -> Sequence[float]:
@@ -69,53 +80,23 @@ def until_stalled(aucs: Sequence[float], patience: int) -> Sequence[float]:
     return aucs
 
 
-def _auc_after_each_tree(
-    trees: GBTClassificationModel, leaf_values: np.ndarray, vectors: DataFrame
-) -> list[float]:
-    """The exact ROC-AUC of the first tree, the first two and so on, in one pass over the rows."""
+def _auc_after_each_tree(trees: Sequence[Tree], known: int, blocks: DataFrame) -> list[float]:
+    """The exact ROC-AUC after each tree but the first ``known``, in one pass over the rows."""
 
-    @F.pandas_udf("array<double>")
-    def running_margins(leaves: pd.Series) -> pd.Series:
-        reached = np.stack(leaves.to_numpy()).astype(np.intp)
-        return pd.Series(list(leaf_values[np.arange(len(leaf_values)), reached].cumsum(axis=1)))
+    def running_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (Block.unpack(packed) for batch in batches for packed in batch.to_pylist()):
+            margins, labels = margins_after(block, trees[:known]), pa.array(block.signs > 0)
+            for number in range(known, len(trees)):
+                margins = margins_after(block, [trees[number]], margins)
+                numbers = np.full(len(margins), number, np.int32)
+                yield pa.record_batch({"tree": numbers, "is_escalated": labels, "margin": margins})
 
-    margins = running_margins(vector_to_array(F.col("leaves")))
+    scored = blocks.mapInArrow(running_margins, "tree int, is_escalated boolean, margin double")
     # A margin orders tickets exactly as its probability does.
-    staged = trees.transform(vectors, {trees.leafCol: "leaves"}).select(
-        "is_escalated", F.posexplode(margins).alias("tree", "escalation_probability")
-    )
+    staged = scored.withColumnRenamed("margin", "escalation_probability")
     per_tree = roc_auc(roc_counts(staged, ["tree"]), ["tree"])
     return [auc for _, auc in sorted(per_tree.select("tree", "roc_auc").collect())]
 
 
 def _best_count(aucs: Sequence[float]) -> int:
     return int(np.argmax(aucs)) + 1
-
-
-class _SavedTrees:
-    """An ensemble in MLlib's saved form: a table of nodes, a table of trees and a JSON header."""
-
-    def __init__(self, spark: SparkSession, trees: GBTClassificationModel) -> None:
-        self._spark, self._weights = spark, np.array(trees.treeWeights)
-        self._path = scratch_path(spark, "trees")
-        trees.write().session(spark).save(self._path)
-
-    def leaf_values(self) -> np.ndarray:
-        """What each leaf of each tree adds to the margin. Node ids run in ``leafCol``'s order."""
-        nodes = self._spark.read.parquet(f"{self._path}/data").select("treeID", "nodeData.*")
-        leaves = nodes.where("leftChild < 0").select("treeID", "id", "prediction").toPandas()
-        leaves["leaf"] = leaves.groupby("treeID")["id"].rank()
-        values = leaves.pivot(index="treeID", columns="leaf", values="prediction")
-        return values.to_numpy() * self._weights[:, None]
-
-    def first(self, count: int) -> GBTClassificationModel:
-        """The ensemble of the first ``count`` trees."""
-        read, shortened = self._spark.read, scratch_path(self._spark, "trees")
-        for table in ("data", "treesMetadata"):
-            rows = read.parquet(f"{self._path}/{table}")
-            tree_number = rows[0]
-            rows.where(tree_number < count).write.parquet(f"{shortened}/{table}")
-        header = json.loads(read.text(f"{self._path}/metadata").first()[0]) | {"numTrees": count}
-        lines = literal_rows(self._spark, [[json.dumps(header)]], "value string")
-        lines.write.text(f"{shortened}/metadata")
-        return GBTClassificationModel.read().session(self._spark).load(shortened)

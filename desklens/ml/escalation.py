@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.ml.boosting import Booster, Boosting
 from desklens.ml.fitting import SCORE_DECIMALS, TicketModel, for_many_passes
 from desklens.ml.split import SEED
 from desklens.ml.text import TfIdf, VocabularyRule, apply_stages
@@ -26,41 +28,14 @@ VOCABULARY = VocabularyRule(size=500)
 # The label under which a missing priority, channel or category is coded.
 MISSING_LABEL = "None"
 
-# The tree learner holds about 2 KB per row.
-_ROWS_PER_TASK = range(10_000, 100_000)
-
-_log = logging.getLogger(__name__)
-
+DEFAULT_BOOSTING = Boosting()
 
-@dataclass(frozen=True)
-class Boosting:
-    """How the trees are grown."""
-
-    max_rounds: int = 200
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    # Smaller leaves memorise single, heavily weighted escalations.
-    min_leaf_rows: int = 20
-    # A term is mostly present or absent and a field has few labels; more bins only add traffic.
-    max_bins: int = 8
-    # The share of training rows that decides when to stop, and the relative gain it must show.
-    stopping_share: float = 0.15
-    stopping_gain: float = 0.0005
-
-    def learner(self, rounds: int) -> GBTClassifier:
-        """An MLlib learner that grows at most ``rounds`` trees."""
-        return GBTClassifier(
-            maxIter=rounds,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            weightCol="weight",
-            seed=SEED,
-        )
+_ROWS_PER_TASK = range(10_000, 100_000)
 
+# Below this loss, the gain that a tree must show shrinks no further.
+_SMALL_LOSS = 0.01
 
-DEFAULT_BOOSTING = Boosting()
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -188,14 +163,21 @@ class EscalationModel(TicketModel):
         Test rows thus have no say in when to stop, and figures measured on them stay honest.
         """
         rows = TrainingRows.prepare(train, stop_words, boosting.stopping_share)
-        learner = boosting.learner(boosting.max_rounds)
-        if rows.can_stop_early:
-            learner.setParams(
-                validationIndicatorCol="stopping", validationTol=boosting.stopping_gain
-            )
-        else:
+        vectors = rows.vectors
+        if not rows.can_stop_early:
             _log.warning("too few rows to stop early: growing all %d trees", boosting.max_rounds)
-        return rows.model(learner.fit(rows.vectors))
+            vectors = vectors.withColumn("stopping", F.lit(False))
+        with Booster(vectors, boosting) as booster:
+            kept, least_loss = 0, math.inf
+            while kept < boosting.max_rounds:
+                booster.grow()
+                if rows.can_stop_early:
+                    loss = booster.stopping_loss()
+                    if least_loss - loss < boosting.stopping_gain * max(loss, _SMALL_LOSS):
+                        break
+                    least_loss = loss
+                kept += 1
+            return rows.model(booster.model(kept))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the probability of escalation."""
