@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from desklens.operators import checks, marts, scores
 from desklens.operators.bounded import literal_rows
+from desklens.operators.joins import is_small
 from desklens.operators.staging import staging_name, staging_query
 from desklens.parallel import in_parallel
 from desklens.plans.quality import keep_results, run_checks
@@ -33,10 +34,12 @@ def publish_staging_view(table: str, raw_name: str, warehouse: Warehouse) -> Dat
     return warehouse.publish_view("staging", staging_name(table), staging_query(table, raw_name))
 
 
-def publish_mart(name: str, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def publish_mart(
+    name: str, rows: DataFrame, warehouse: Warehouse, shuffled: bool = False
+) -> DataFrame:
     """Replace a mart. The ticket facts are laid out by month, which most readers filter on."""
     partition_by = ("ticket_year", "ticket_month") if name == "fct_tickets" else ()
-    return warehouse.publish("marts", name, rows, partition_by)
+    return warehouse.publish("marts", name, rows, partition_by, shuffled)
 
 
 def publish_support_marts(
@@ -51,8 +54,9 @@ def publish_support_marts(
     mart is skipped if one of its inputs is not in ``staged`` or was not admitted.
     """
 
-    def publish(**definitions: DataFrame) -> Mapping[str, DataFrame]:
-        writes = {n: partial(publish_mart, n, rows, warehouse) for n, rows in definitions.items()}
+    def publish(shuffled: bool = False, **definitions: DataFrame) -> Mapping[str, DataFrame]:
+        write = partial(publish_mart, warehouse=warehouse, shuffled=shuffled)
+        writes = {name: partial(write, name, rows) for name, rows in definitions.items()}
         return admit(in_parallel(warehouse.spark, writes))
 
     models = dict(staged)
@@ -64,7 +68,8 @@ def publish_support_marts(
     if not {"dim_agents", "stg_tickets", "stg_customers"} <= models.keys():
         return
     agents, customers = materialize(marts.current_agents(*people)), models["stg_customers"]
-    models |= publish(fct_tickets=marts.fct_tickets(models["stg_tickets"], agents, customers))
+    facts = marts.fct_tickets(models["stg_tickets"], agents, customers)
+    models |= publish(fct_tickets=facts, shuffled=not (is_small(agents) and is_small(customers)))
 
     if "fct_tickets" in models:
         publish(

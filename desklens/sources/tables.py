@@ -7,6 +7,7 @@ merge. So each write here is an ordinary Parquet write into a new folder, publis
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -16,14 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from desklens.operators.groups import last_per_key
-from desklens.operators.joins import broadcast_if_small
+from desklens.operators.joins import without_keys
 from desklens.sources.files import Location
 from desklens.sources.schemas import enforce
+from desklens.sources.sizes import MEGABYTE, input_bytes
 from desklens.sources.versions import VERSION, VersionedFolder
 
 # Appends and upserts are merged in runs of this length, once each, so that reads open few files.
 MERGE_RUN = 64
 
+# Unlike Spark's default, this codec also shortens ids and other text that does not repeat.
+_CODEC = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+# A task that writes a file for every partition is given about this much of the stored input.
+_WRITER_BYTES = 32 * MEGABYTE
+
 _REMOVED = "_removed"
 
 
@@ -102,9 +110,8 @@ class Table:
         if not state.key or len(versions) == 1:
             return narrow(self._scan(state, versions)).select(state.schema.names)
         full, changes = (narrow(self._scan(state, part)) for part in (versions[:1], versions[1:]))
-        same_key = [full[column].eqNullSafe(changes[column]) for column in state.key]
         changed = last_per_key(changes, state.key, [VERSION]).where(~F.col(_REMOVED))
-        untouched = full.join(broadcast_if_small(changes), same_key, "anti")
+        untouched = without_keys(full, changes, state.key)
         return untouched.unionByName(changed).select(state.schema.names)
 
     def replace(
@@ -113,8 +120,13 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
+        shuffled: bool = False,
     ) -> None:
-        """Make ``rows`` the whole table. ``notes`` are published in the same step as the rows."""
+        """Make ``rows`` the whole table. ``notes`` are published in the same step as the rows.
+
+        Rows that a join has just ``shuffled`` are not shuffled again by partition. A partition then
+        has more files, but no more than there are shuffle partitions.
+        """
         state = TableState(
             versions=[],
             settled=1,
@@ -123,7 +135,7 @@ class Table:
             partition_by=list(partition_by),
             notes=dict(notes or {}),
         )
-        self._write(rows, state)
+        self._write(rows, state, shuffled)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows, creating the table with the given partitioning if it does not exist."""
@@ -181,11 +193,21 @@ class Table:
         reader = self.location.spark.read.schema(state.stored_schema)
         return reader.option("basePath", self.location.path).parquet(*folders)
 
-    def _write(self, rows: DataFrame, state: TableState) -> None:
+    def _write(self, rows: DataFrame, state: TableState, shuffled: bool = False) -> None:
         number = self.folder.next_number()
-        if state.partition_by:
+        if state.partition_by and shuffled:
+            rows = rows.coalesce(_writers(rows))
+        elif state.partition_by:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *state.partition_by)
-        rows.write.partitionBy(*state.partition_by).parquet(self.folder.location(number).path)
+        writer = rows.write.options(**_CODEC).partitionBy(*state.partition_by)
+        writer.parquet(self.folder.location(number).path)
         published = dataclasses.replace(state, versions=[*state.versions, number])
         self.folder.publish(number, dataclasses.asdict(published))
+
+
+def _writers(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    by_size = math.ceil(input_bytes(rows) / _WRITER_BYTES)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(by_size, spark.sparkContext.defaultParallelism), most)

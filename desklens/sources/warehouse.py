@@ -58,11 +58,16 @@ class Warehouse:
         return self.table(layer, name).read()
 
     def publish(
-        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        shuffled: bool = False,
     ) -> DataFrame:
         """Replace a table in full, point its catalog name at it, and return it as read back."""
         table = self.table(layer, name)
-        table.replace(rows, partition_by=partition_by)
+        table.replace(rows, partition_by=partition_by, shuffled=shuffled)
         self.attach(layer, name)
         return table.read()
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from desklens.cli import main
+from desklens.operators import joins
 from desklens.plans import feeds
 from desklens.queries import marts, plain_sql
 from tests.helpers import Stopped, assert_same, by_sql, keyed, run_sql, stopping_at
@@ -55,6 +56,31 @@ def test_the_listed_changes(spark, messy_dir):
     assert {change[2] for change in found} == {"insert", "update", "delete"}
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_large_ticket_facts_are_not_shuffled_again_for_writing(spark, messy_dir, monkeypatch):
+    frame, rebalanced = type(spark.range(0)), set()
+    hint = frame.hint
+
+    def noted(rows, name, *columns):
+        rebalanced.update(columns)
+        return hint(rows, name, *columns)
+
+    monkeypatch.setattr(frame, "hint", noted)
+    found = sorted(marts.apply_feeds_to_marts(spark, messy_dir).collect())
+    assert found == sorted(change for mart in KEYS for change in differences(mart, messy_dir))
+    assert rebalanced == {"created_month"}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("words", [1, 32, 2**19])
+def test_changed_keys_are_left_out_exactly_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    rows = spark.range(3000).selectExpr("id", "nullif(id % 500, 0) a", "nullif(id % 3, 0) b")
+    kept = joins.without_keys(rows, rows.where("id < 400"), ["a", "b"])
+    assert kept.columns == rows.columns
+    assert sorted(row.id for row in kept.collect()) == [n for n in range(3000) if n % 1500 >= 400]
+
+
 def test_a_stopped_run_can_be_repeated_and_a_second_one_changes_nothing(messy_dir, warehouse):
     where = ["--warehouse", warehouse.root.path]
     apply = ["apply-feeds", "--input", messy_dir, "--as-of", "2025-12-31", *where]
