@@ -125,6 +125,19 @@ def test_each_neighbour_is_the_best_unused_one_in_all_shards(spark, options):
     assert bag(again, "*") == bag(pieces, "*")
 
 
+def test_placements_are_not_handed_to_spark_as_a_local_row_each(spark, monkeypatch):
+    docs, local_rows, create = frame(spark, [(1, "a " * 69_999)]), [], spark.createDataFrame
+
+    def counting(rows):
+        local_rows.append(len(rows))
+        return create(rows)
+
+    monkeypatch.setattr(spark, "createDataFrame", counting)
+    pieces = pack(docs, window=1).toArrow().sort_by("start")
+    assert pieces["start"].to_pylist() == pieces["sequence_id"].to_pylist() == list(range(70_000))
+    assert sum(local_rows) < 10
+
+
 def test_padded_sequences(spark):
     sequences = padded_sequences(pack(frame(spark, [(1, "a b c d e")]), window=4), 4, pad_id=9)
     rows = sequences.orderBy("sequence_id").collect()
