@@ -36,16 +36,21 @@ class TicketModel:
         return len(self.feature_names) - len(self.ticket_fields)
 
 
-def for_many_passes(rows: DataFrame, count: int, rows_per_task: range) -> DataFrame:
+def for_many_passes(
+    rows: DataFrame, count: int, rows_per_task: range, whole_waves: bool = False
+) -> DataFrame:
     """Spread ``count`` feature rows evenly by ticket and checkpoint them for an iterative fit.
 
     Each pass waits for its slowest task and pays for every task it starts, so all cores are used
     only if each gets a worthwhile share. The checkpoint keeps the text stages out of every task's
     closure, and lets a lost executor's rows be read back rather than derived again. Sorting makes
-    the fit independent of how the input was laid out.
+    the fit independent of how the input was laid out. With ``whole_waves``, more tasks than cores
+    are rounded up to a multiple of the cores, so that no pass ends with most of them idle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(count / rows_per_task.start))
     tasks = max(worthwhile, math.ceil(count / rows_per_task.stop))
+    if whole_waves and tasks > cores:
+        tasks = cores * math.ceil(tasks / cores)
     spread = rows.repartition(tasks, "ticket_id").sortWithinPartitions("ticket_id")
     return freeze(spread.drop("ticket_id"))

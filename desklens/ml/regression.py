@@ -48,7 +48,8 @@ def fit_regression(vectors: DataFrame, count: int, terms: int) -> PipelineModel:
     )
     real = _twice().transform(vectors).select("ticket_id", "features", "label", F.lit(1.0))
     rows = _ballast(vectors.sparkSession, terms).union(real)
-    return PipelineModel([_twice(), learner.fit(for_many_passes(rows, count, _ROWS_PER_TASK))])
+    laid_out = for_many_passes(rows, count, _ROWS_PER_TASK, whole_waves=True)
+    return PipelineModel([_twice(), learner.fit(laid_out)])
 
 
 def coefficients(regression: LogisticRegressionModel) -> np.ndarray:
