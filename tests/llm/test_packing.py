@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import math
 import random
 from collections import Counter, defaultdict
@@ -51,6 +52,26 @@ def test_ids_are_those_of_the_library(name, by_word):
     assert found == library_ids(name, texts)
 
 
+def test_distinct_words_are_encoded_without_a_call_for_each():
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("aAenrstéÜß", k=rng.randrange(1, 30))) for _ in range(30_000)]
+    tokenizer = WordTokenizer(tokenizer_file(PACKING_TOKENIZER).read_text(encoding="utf-8"))
+    with cProfile.Profile() as profile:
+        packed = tokenizer.encode(pa.array(texts))
+    found = [np.frombuffer(ids, tokenizer.dtype).tolist() for ids in packed.to_pylist()]
+    assert found == library_ids(PACKING_TOKENIZER, texts)
+    assert sum(entry.callcount for entry in profile.getstats()) < len(texts)
+
+
+def test_ids_of_empty_texts_and_of_long_runs_of_one_sign():
+    runs = [sign * count for sign in ("a", "ha", "é", ".", "!?") for count in range(1, 70)]
+    tokenizer = WordTokenizer(tokenizer_file(PACKING_TOKENIZER).read_text(encoding="utf-8"))
+    for texts in ([], [""], ["東京"], ["a"], runs):
+        packed = tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
+        found = [np.frombuffer(ids, tokenizer.dtype).tolist() for ids in packed]
+        assert found == library_ids(PACKING_TOKENIZER, texts)
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     rng = random.Random(2)
     rows = [*ODD_ROWS, *((n, prose(rng, rng.randrange(60))) for n in range(200))]
