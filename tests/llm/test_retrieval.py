@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from desklens.llm import retrieval
+from desklens.llm import bm25, retrieval
 from desklens.llm.bm25 import Bm25Index, CorpusStatistics, Postings, alike_lots, term_counts
 from desklens.llm.tasks import fetch, map_batches, small_batches
 
@@ -67,6 +67,64 @@ def test_documents_that_cannot_reach_the_best_hits_are_not_scored(corpus, monkey
     assert sum(scored) < count * 3 / 4
 
 
+def test_a_search_does_not_invert_the_common_terms_again(corpus, monkeypatch):
+    count, statistics = len(corpus.rows), SimpleNamespace(value=corpus.statistics)
+    blocks, inverted = list(retrieval._build(corpus.rows, [slice(0, count)], statistics, DTYPE)), []
+
+    def counting(sizes, terms, weights):
+        inverted.append(len(terms))
+        return Postings(sizes, terms, weights)
+
+    monkeypatch.setattr(retrieval, "Postings", counting)
+    unused, firsts = np.packbits(np.ones(count, bool)), np.arange(0, count + 1, 500)
+    request = SimpleNamespace(value=(corpus.terms[:1], unused, firsts))
+    (found,) = retrieval._scan(map(pa.record_batch, blocks), request, count, DTYPE, VOCABULARY)
+    assert len(np.frombuffer(found["hits"][0], np.int64)) == count
+    assert sum(inverted) < np.count_nonzero(corpus.weights) / 4
+
+
+def test_a_sample_that_sets_the_floors_too_high_loses_no_hit(spark, corpus, monkeypatch):
+    monkeypatch.setattr(retrieval, "_sample_rank", lambda depth: 1)
+    sharded = spark.createDataFrame(pa.table(corpus.rows))
+    index = retrieval.ShardedIndex(sharded, corpus.statistics, DTYPE)
+    seeds = np.arange(0, index.size, 97)
+    found = index.search(seeds, np.ones(index.size, bool), depth=40)
+    for seed, scores in zip(seeds, (corpus.weights[seeds] > 0) @ corpus.weights.T):
+        numbers = found[seed].numbers
+        assert len(set(numbers)) == 40
+        assert scores[numbers] == pytest.approx(np.sort(scores)[:-41:-1], rel=1e-5)
+
+
+def test_copies_in_different_blocks_come_in_the_order_of_their_numbers(spark, corpus):
+    copies = corpus.rows["ids"].take(np.arange(len(corpus.rows)) % 1000)
+    sharded = spark.createDataFrame(pa.table(corpus.rows).set_column(2, "ids", copies))
+    index = retrieval.ShardedIndex(sharded, corpus.statistics, DTYPE)
+    seeds = np.arange(0, 1000, 5)
+    found = index.search(seeds, np.ones(index.size, bool), depth=20)
+    for seed in seeds:
+        assert found[seed].numbers[:12].tolist() == list(range(seed, 12_000, 1000))
+
+
+@pytest.mark.parametrize("groups", [1, 2, 7])
+def test_no_score_exceeds_its_ceiling_even_with_counts_beyond_a_byte(corpus, groups):
+    documents = retrieval.unpacked(corpus.rows["ids"][:200], DTYPE)
+    documents += [np.repeat(documents[0], 300), np.empty(0, DTYPE)]
+    index = Bm25Index(documents, corpus.statistics)
+    plain = np.zeros((len(documents), VOCABULARY))
+    for row, terms, values in zip(plain, index.terms, index.weights):
+        row[terms] = values
+    scores = np.array([index.scores(query) for query in range(len(documents))])
+    assert scores == pytest.approx((plain > 0) @ plain.T, rel=1e-5)
+
+    block = bm25.Block.of(index.terms, index.counts, index.damping, corpus.statistics.idf)
+    numbers = np.arange(len(documents))
+    queries = bm25.Queries(index.terms, VOCABULARY, numbers % groups)
+    for wanted in (numbers >= 0, numbers % 2 == 1, numbers == 5, numbers == 200):
+        weights, rare = block.weights(wanted)
+        ceilings = queries.ceilings(block.common, weights, Postings(*rare))
+        assert (scores[:, wanted].max(axis=1) <= ceilings).all()
+
+
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_lots_hold_every_document_once_and_keep_vocabularies_apart(kinds):
     documents = [np.arange(40) + number % kinds * 100 for number in range(1001)]
