license_scan: split each text into words once, and cheaply

Symptom: The licence scan took 307 CPU seconds a GB on 0.51 GB of documents, nearly all of it for splitting texts into words.
Evidence: Two stages split the whole corpus, with 83 and 62 JVM CPU seconds, the second only to count words. Most of a split went into a pattern that Java tests range by range, and into translate() on texts beyond ASCII.
Fix: The pass that finds the tokens also notes each text's last word. It uses named character classes, lower() wherever that cannot change a match, and a one-word filter before the join of pairs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 757 -> 299 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 68 -> 69 MB; at 6 GB of input CPU 6179 -> 1004 s, shuffle 0.22 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.15 GB, longest task 71 -> 25 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 339 -> 237 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -30,6 +30,8 @@ MAX_TOKENS = 200_000
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same words of a lowered text. Java tests a class range by range, so named ones are faster.
+_JAVA_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def scan_licenses(
@@ -52,15 +54,19 @@ def scan_licenses(
         raise ValueError("the threshold must be above 0 and at most 1")
     vocabulary: dict[tuple[str, str], int] = {}
     exact, similar = (_tokenized(wordings, vocabulary) for wordings in (phrases, templates))
-    worded = keyed_texts(docs).select("doc_key", "doc_id", _words(F.col("text")).alias("words"))
-    hits = materialize(_token_hits(worded, vocabulary))
+    words = _words(F.col("text"), all("".join(pair).isascii() for pair in vocabulary))
+    worded = keyed_texts(docs).select("doc_key", "doc_id", words.alias("words"))
+    places = materialize(_token_hits(worded, vocabulary), partition_by="is_end")
+    hits = places.where(~F.col("is_end")).select("doc_key", "word", "token")
+    n_words = F.coalesce(F.col("word") + 1, F.lit(0)).cast("long")
 
     def listed(found: DataFrame, name: str) -> DataFrame:
         entry = F.struct(*found.drop("doc_key").columns)
         return found.groupBy("doc_key").agg(F.sort_array(F.collect_set(entry)).alias(name))
 
     return (
-        worded.select("doc_key", "doc_id", F.size("words").cast("long").alias("n_words"))
+        places.where("is_end")
+        .select("doc_key", "doc_id", n_words.alias("n_words"))
         .join(listed(_phrase_places(hits, exact), "phrases"), "doc_key", "left")
         .join(listed(_similar_blocks(hits, similar, threshold), "notices"), "doc_key", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("phrases", "notices")})
@@ -68,12 +74,17 @@ def scan_licenses(
     )
 
 
-def _words(text: Column) -> Column:
-    # lower() is much faster than translate(), but would also change letters beyond A-Z.
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+def _words(text: Column, ascii_wordings: bool) -> Column:
+    # lower() is much faster than translate(), but also changes letters beyond A-Z. Wordings in
+    # ASCII notice that only for the Kelvin sign, which becomes a plain k.
+    is_ascii = F.length(text) == F.octet_length(text)
+    harmless = ~text.contains("\N{KELVIN SIGN}") if ascii_wordings else is_ascii
+    # The collation keeps the JVM's locale out of the result.
+    all_lower = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    lowered = F.when(harmless, all_lower).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(lowered, F.lit(_JAVA_WORD), 0)
 
 
 def _tokenized(
@@ -91,7 +102,11 @@ def _tokenized(
 
 
 def _token_hits(worded: DataFrame, vocabulary: dict[tuple[str, str], int]) -> DataFrame:
-    """Where the wordings' tokens stand. No other token adds to a containment, so none is kept."""
+    """Where the wordings' tokens stand. No other token adds to a containment, so none is kept.
+
+    Each text also gives one row with ``is_end`` and the place of its last word, null if it has
+    none. That counts its words without splitting it again.
+    """
     known = constant_table(
         worded.sparkSession,
         [{"one": one, "next": other, "token": token} for (one, other), token in vocabulary.items()],
@@ -99,12 +114,15 @@ def _token_hits(worded: DataFrame, vocabulary: dict[tuple[str, str], int]) -> Da
     )
     following = F.slice("words", 2, F.size("words"))
     pairs = F.arrays_zip(F.col("words").alias("one"), following.alias("next"))
+    is_end = F.isnull("next")
     return (
-        worded.select("doc_key", F.posexplode_outer(pairs).alias("word", "pair"))
-        .select("doc_key", "word", "pair.*")
-        .join(F.broadcast(known), ["one", "next"])
-        .select("doc_key", "word", "token")
-        .distinct()
+        worded.select("doc_key", "doc_id", F.posexplode_outer(pairs).alias("word", "pair"))
+        .select("doc_key", "doc_id", "word", "pair.*")
+        # Looking up one word is cheaper than joining the pair, and rules out most of them.
+        .where(is_end | F.col("next").isin(sorted({other for _, other in vocabulary})))
+        .join(F.broadcast(known), ["one", "next"], "left")
+        .where(is_end | F.isnotnull("token"))
+        .select("doc_key", "doc_id", "word", "token", is_end.alias("is_end"))
     )
 
 
@@ -123,8 +141,9 @@ def _phrase_places(hits: DataFrame, phrases: list[tuple[str, list[int]]]) -> Dat
         hits.join(F.broadcast(parts), "token")
         .withColumn("word", F.col("word") - F.col("place"))
         .groupBy("doc_key", "word", "phrase", "label", "size")
-        .count()
-        .where("count = size")
+        # Repeats of a row share its key, so a hit may come several times.
+        .agg(F.size(F.collect_set("place")).alias("found"))
+        .where("found = size")
         .select("doc_key", "word", "label")
     )
 

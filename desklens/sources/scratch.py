@@ -38,15 +38,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return (scratch_folder(spark, purpose) / "data").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor.
 
-    Later readers all see the same rows, read only the columns they need, and plan their joins on
-    the true size. The table's folder is made here, and is removed when the application ends.
+    Later readers all see the same rows, read only the columns and partitions they need, and plan
+    their joins on the true size. The table's folder is made here, and is removed when the
+    application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

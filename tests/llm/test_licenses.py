@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import sys
 from collections import Counter
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pytest
 
@@ -65,6 +67,39 @@ def test_damaged_notices_odd_rows_and_a_very_long_text(spark, threshold):
     assert found == Counter((doc_id, *brute_force(text, threshold)) for doc_id, text in rows)
 
 
+def test_texts_are_not_read_again_to_count_their_words(spark, tmp_path):
+    notice = "All rights reserved: the MIT License"
+    rows = [(1, None), (2, ""), (3, "?!"), (4, "one"), (5, "cc by")]
+    rows += [(5, notice), (None, notice), (None, None)] * 2
+    frame(spark, rows).write.parquet(str(tmp_path / "texts"))
+    docs = spark.read.parquet(str(tmp_path / "texts"))
+    report = scan_licenses(docs)
+    assert set(report.inputFiles()).isdisjoint(docs.inputFiles())
+    found = Counter(
+        (row.doc_id, row.n_words, tuple(row.phrases), tuple(row.notices))
+        for row in report.collect()
+    )
+    assert found == Counter((doc_id, *brute_force(text, 0.8)) for doc_id, text in rows)
+
+
+def test_only_ascii_parts_words_and_only_its_letters_match_in_any_case(spark):
+    cased = [sign for sign in map(chr, range(128, sys.maxunicode + 1)) if sign.lower() != sign]
+    signs = [*map(chr, range(256)), *cased, "\N{LINE SEPARATOR}", "\N{GRINNING FACE}"]
+    rows = [(number, f"é X {sign} 0") for number, sign in enumerate(signs)]
+    phrases = [(letter, f"x {letter}") for letter in ascii_lowercase]
+    report = scan_licenses(frame(spark, rows), phrases=phrases).orderBy("doc_id").collect()
+    for sign, row in zip(signs, report, strict=True):
+        assert row.n_words == 3 + len(split(sign))
+        assert row.phrases == ([(1, sign.lower())] if sign.isascii() and sign.isalpha() else [])
+
+
+def test_letters_beyond_ascii_in_a_wording_match_in_their_own_case_only(spark):
+    rows = [(1, "TOUS DROITS RÉSERVÉS"), (2, "Tous Droits Réservés")]
+    phrases = [("small", "droits réservés"), ("capital", "droits RÉSERVÉS")]
+    report = scan_licenses(frame(spark, rows), phrases=phrases).select("doc_id", "phrases")
+    assert dict(report.collect()) == {1: [(1, "capital")], 2: [(1, "small")]}
+
+
 def test_no_rows(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
 
