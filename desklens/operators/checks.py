@@ -22,6 +22,9 @@ RESULT_SCHEMA = (
     "failures bigint, passed boolean"
 )
 
+# These layers have the same keys, so checked together they share one scan and shuffle of them.
+_SAME_KEYS = {"source", "staging"}
+
 
 @dataclass(frozen=True)
 class Check:
@@ -34,8 +37,10 @@ class Check:
     accepted: tuple[str, ...] = ()
 
     def fault(self) -> Column:
-        """Whether a row fails a ``not_null`` or ``accepted_values`` check."""
+        """Whether a row fails the check; for ``unique``, whether it would if its value recurs."""
         value = F.col(self.column)
+        if self.kind == UNIQUE:
+            return value.isNotNull()
         return value.isNull() if self.kind == NOT_NULL else ~value.isin(*self.accepted)
 
     def value(self) -> Column:
@@ -127,11 +132,16 @@ def summarize(results: DataFrame) -> DataFrame:
 
 
 def _failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Failing values and their row counts, by the check's position in ``checks``."""
+    """Failing values and their row counts, by the check's position in ``checks``.
+
+    The scan for a table's keys serves its other checks too, unless another layer shares that scan.
+    """
+    shared = _SAME_KEYS if _SAME_KEYS.issubset(check.layer for check in checks) else set()
+    scanned = {c.table for c in checks if c.kind == UNIQUE and c.layer not in shared}
     keys_by_layer: dict[str, dict[int, Check]] = {}
     others_by_table: dict[str, dict[int, Check]] = {}
     for number, check in enumerate(checks):
-        if check.kind == UNIQUE:
+        if check.kind == UNIQUE or check.table in scanned:
             keys_by_layer.setdefault(check.layer, {})[number] = check
         else:
             others_by_table.setdefault(check.table, {})[number] = check
@@ -144,22 +154,23 @@ def _failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
 
 def _repeated_keys(tables: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> DataFrame:
-    """One shuffle for a layer's keys.
+    """One shuffle for a layer's keys, and for any other faults that their scans look for.
 
     They are tagged by their place within the layer, so while staging passes the raw keys through
     unchanged, both layers have the same plan and Spark shuffles the keys only once.
     """
-    keys = (
-        tables[check.table].select(F.lit(place).alias("place"), check.value())
-        for place, check in enumerate(checks.values())
-    )
-    counts = stack(keys).where(F.isnotnull("value")).groupBy("place", "value").count()
+    by_table: dict[str, dict[int, Check]] = {}
+    for place, check in enumerate(checks.values()):
+        by_table.setdefault(check.table, {})[place] = check
+    values = stack(_faults(tables[table], placed) for table, placed in by_table.items())
+    counts = values.withColumnRenamed("check", "place").groupBy("place", "value").count()
     number = F.lit(list(checks))[F.col("place")]
-    return counts.where(F.col("count") > 1).select(number.alias("check"), "value", "count")
+    allowed = F.lit([1 if check.kind == UNIQUE else 0 for check in checks.values()])[F.col("place")]
+    return counts.where(F.col("count") > allowed).select(number.alias("check"), "value", "count")
 
 
 def _faults(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """One filtered scan for a table's other checks; clean row groups are skipped unread."""
+    """One filtered scan for a table's checks; row groups that cannot fail are skipped unread."""
     faults = {number: check.fault() for number, check in checks.items()}
     entries = [F.struct(F.when(faults[n], n).alias("check"), c.value()) for n, c in checks.items()]
     faulty = rows.where(reduce(or_, faults.values()))

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from desklens import domain
 from desklens.data import SupportData
 from desklens.operators import checks
 from desklens.queries import changes, customers, features, quality, scores, sla
+from desklens.sources.scratch import materialize
 from tests.helpers import session_settings
 
 NEVER = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
@@ -85,6 +87,27 @@ def test_each_time_is_parsed_once(spark, messy_dir, plan_of, query, times):
     assert plan_of(query(spark, messy_dir)).count("timestamp_seconds") == times
 
 
+@pytest.mark.parametrize(
+    ("copies", "failures"), [(0, [0, 0, 0, 0]), (1, [1, 2, 1, 2]), (2, [3, 4, 2, 2])]
+)
+def test_one_scan_serves_all_checks_of_a_mart(spark, plan_of, copies, failures):
+    team = domain.TEAMS[0]
+    rows = [
+        ("twice", "a", team),
+        ("twice", "b", "twice"),
+        ("", "a", ""),
+        ("once", None, None),
+        (None, "a", team),
+        (None, "a", ""),
+    ]
+    columns = "agent_key string, agent_id string, assigned_team string"
+    mart = materialize(spark.createDataFrame(rows * copies, columns))
+    results = checks.evaluate({"dim_agents": mart})
+    assert plan_of(results).count("FileScan") == 1
+    found = {(row.column_name, row.check_type): row.failures for row in results.collect()}
+    assert [found[c.column, c.kind] for c in checks.checks_on(["dim_agents"])] == failures
+
+
 def test_raw_and_staging_keys_share_one_shuffle(data, plan_of):
     results = checks.evaluate({**data.raw_tables(), **data.staging_models()})
     results.collect()
