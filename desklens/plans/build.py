@@ -47,11 +47,13 @@ def publish_support_marts(
     warehouse: Warehouse,
     as_of: date,
     admit: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] = dict,
+    ticket_keys: DataFrame | None = None,
 ) -> None:
     """Replace the four support marts in dependency order, each reading the stored ones before it.
 
     ``admit`` is shown the marts as they are stored, and returns those that may be built upon. A
-    mart is skipped if one of its inputs is not in ``staged`` or was not admitted.
+    mart is skipped if one of its inputs is not in ``staged`` or was not admitted. If the staged
+    tickets are costly to compute, ``ticket_keys`` stands in for them in finding frequent keys.
     """
 
     def publish(shuffled: bool = False, **definitions: DataFrame) -> Mapping[str, DataFrame]:
@@ -68,7 +70,7 @@ def publish_support_marts(
     if not {"dim_agents", "stg_tickets", "stg_customers"} <= models.keys():
         return
     agents, customers = materialize(marts.current_agents(*people)), models["stg_customers"]
-    facts = marts.fct_tickets(models["stg_tickets"], agents, customers)
+    facts = marts.fct_tickets(models["stg_tickets"], agents, customers, ticket_keys)
     models |= publish(fct_tickets=facts, shuffled=not (is_small(agents) and is_small(customers)))
 
     if "fct_tickets" in models:

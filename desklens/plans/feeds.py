@@ -52,7 +52,8 @@ def apply_feeds(feeds: Landing, warehouse: Warehouse, as_of: date) -> DataFrame:
         "stg_tickets": tickets.drop("updated_at"),
         "stg_agent_team_history": history.withColumnRenamed("source_id", "history_id"),
     }
-    publish_support_marts(staged, warehouse, as_of)
+    versions = warehouse.table("live", merges.TICKETS).unmerged()
+    publish_support_marts(staged, warehouse, as_of, ticket_keys=versions)
     after = {name: warehouse.read("marts", name) for name in _MART_KEYS}
     keep_results(run_checks(after), warehouse)
     changes = stack(

@@ -114,6 +114,11 @@ class Table:
         untouched = without_keys(full, changes, state.key)
         return untouched.unionByName(changed).select(state.schema.names)
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows, outdated and removed ones included: a plain scan, for estimates."""
+        state = self.state()
+        return self._scan(state, state.versions).select(state.schema.names)
+
     def replace(
         self,
         rows: DataFrame,

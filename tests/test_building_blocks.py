@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from desklens.data import SupportData
 from desklens.operators.bounded import collect_small, literal_rows
 from desklens.operators.evaluation import roc_auc, roc_counts, thresholds_for_recall
-from desklens.operators.joins import look_up
+from desklens.operators.joins import _hot_shares, look_up
 from desklens.operators.ordering import with_running_totals
 from desklens.queries import changes
 from desklens.sources.scratch import materialize
@@ -41,6 +41,26 @@ def test_a_lookup_of_no_rows(spark):
     assert look_up(rows, spark.range(3).toDF("key"), "key", spread_by="id").isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_hot_keys_are_found_in_one_pass(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted_key(number):
+        passed.add(1)
+        return 7 if number % 5 == 0 else number
+
+    rows = spark.range(5000).withColumn("key", counted_key("id"))
+    look_up(rows, spark.range(9).toDF("key"), "key", spread_by="id")
+    assert passed.value == 5000
+
+
+def test_a_barely_hot_key_is_found_among_nulls_and_many_rare_ones(spark):
+    key = "if(id <= 2000, 'early', CASE id % 5 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE hex(id) END)"
+    shares = dict(_hot_shares(spark.range(200_000).select(F.expr(key).alias("key")), "key"))
+    assert shares == pytest.approx({"early": 0.01, "hot": 0.198}, abs=0.005)
+
+
 def rows_per_step(finished) -> list[int]:
     """How many rows each step of a collected frame's plan put out."""
     steps, counts = [finished._jdf.queryExecution().executedPlan()], []

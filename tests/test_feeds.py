@@ -71,6 +71,21 @@ def test_large_ticket_facts_are_not_shuffled_again_for_writing(spark, messy_dir,
     assert rebalanced == {"created_month"}
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_tickets_are_not_merged_again_to_find_hot_keys(spark, messy_dir, monkeypatch, capsys):
+    hot_shares = joins._hot_shares
+
+    def explained(rows, key):
+        if "ticket_id" in rows.columns:
+            rows.explain()
+        return hot_shares(rows, key)
+
+    monkeypatch.setattr(joins, "_hot_shares", explained)
+    marts.apply_feeds_to_marts(spark, messy_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == plans.count("Physical Plan") == 4
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("words", [1, 32, 2**19])
 def test_changed_keys_are_left_out_exactly_however_full_the_filter(spark, monkeypatch, words):
