@@ -32,6 +32,9 @@ _CODEC = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # A task that writes a file for every partition is given about this much of the stored input.
 _WRITER_BYTES = 32 * MEGABYTE
 
+# How Spark names the partition of null values, and a folder that its listings pass over.
+_NULL_PARTITION, _SET_ASIDE = "__HIVE_DEFAULT_PARTITION__", "_set_aside/rows"
+
 _REMOVED = "_removed"
 
 
@@ -150,6 +153,30 @@ class Table:
         state = self._state_to_extend([])
         self._write(enforce(rows, state.schema, self.location.path), state)
 
+    def append_or_set_aside(self, rows: DataFrame, partition: str, remark: str) -> DataFrame:
+        """Add the rows that have a value in ``partition``, and return the others as read back.
+
+        One write serves both, so ``rows`` are computed once. The others are put out of the readers'
+        sight before the version is published. The column ``remark`` is theirs, not the table's.
+        """
+        if self.exists():
+            state = self._state_to_extend([])
+        else:
+            columns = rows.drop(remark).schema.toNullable().jsonValue()
+            state = TableState([], 1, columns, key=[], partition_by=[partition], notes={})
+        if state.partition_by != [partition]:
+            raise ValueError(f"{self.location.path} is not partitioned by {partition}")
+        schema = state.schema.add(rows.schema[remark])
+        rows = enforce(rows, schema, self.location.path)
+        number = self._write_files(rows, state)
+        version, others = self.folder.location(number), rows.limit(0)
+        written, aside = version / f"{partition}={_NULL_PARTITION}", version / _SET_ASIDE
+        if written.exists():
+            written.move_to(aside)
+            others = self.location.spark.read.schema(schema).parquet(aside.path)
+        self._publish(number, state)
+        return others
+
     def upsert(
         self,
         rows: DataFrame,
@@ -199,6 +226,9 @@ class Table:
         return reader.option("basePath", self.location.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, state: TableState, shuffled: bool = False) -> None:
+        self._publish(self._write_files(rows, state, shuffled), state)
+
+    def _write_files(self, rows: DataFrame, state: TableState, shuffled: bool = False) -> int:
         number = self.folder.next_number()
         if state.partition_by and shuffled:
             rows = rows.coalesce(_writers(rows))
@@ -207,6 +237,9 @@ class Table:
             rows = rows.hint("rebalance", *state.partition_by)
         writer = rows.write.options(**_CODEC).partitionBy(*state.partition_by)
         writer.parquet(self.folder.location(number).path)
+        return number
+
+    def _publish(self, number: int, state: TableState) -> None:
         published = dataclasses.replace(state, versions=[*state.versions, number])
         self.folder.publish(number, dataclasses.asdict(published))
 

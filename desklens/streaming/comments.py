@@ -34,6 +34,9 @@ def ingest_comments(
 
     A copy may come any time later, and stream state for every comment id ever seen would rival the
     table in size. But a copy has its original's time, so it is looked for in that month alone.
+
+    A rejected comment gets no month, so the write of the table sets it aside. The quarantine is
+    filled from there, without a second pass over the batch.
     """
     reason = (
         F.when(F.isnull("ticket_id"), "missing_ticket")
@@ -52,15 +55,17 @@ def ingest_comments(
         if target.exists():
             # Looking for copies reads the batch several more times.
             batch.persist()
-        accepted = (
-            batch.where(F.isnull("reason"))
-            .withColumns({"created_at": F.col("instant"), "comment_date": utc_date("instant")})
-            .withColumn(_MONTH, month_label("comment_date"))
-            .drop("instant", "reason")
-        )
-        rejected = batch.dropna(subset="reason").select(*LANDED["ticket_comments"].names, "reason")
+        rejection = F.when(F.isnotnull("reason"), F.struct("created_at", "reason"))
+        typed = batch.withColumns(
+            {"created_at": F.when(F.isnull("reason"), F.col("instant")), "rejection": rejection}
+        ).drop("instant", "reason")
         try:
-            target.append(unseen(accepted, "comment_id", target), [_MONTH])
+            fresh = unseen(_dated(typed), "comment_id", target, kind=F.isnull(_MONTH))
+            # Deriving the dates again spares sorting and shuffling them with the copies.
+            aside = target.append_or_set_aside(_dated(fresh), _MONTH, remark="rejection")
+            rejected = aside.withColumn("created_at", F.col("rejection.created_at")).select(
+                *LANDED["ticket_comments"].names, "rejection.reason"
+            )
             quarantine.append(unseen(rejected, "comment_id", quarantine))
         finally:
             batch.unpersist()
@@ -109,6 +114,11 @@ def route_tickets(
     return start(ROUTES, _arriving_comments(landing, pace), write, warehouse, pace)
 
 
+def _dated(comments: DataFrame) -> DataFrame:
+    day = utc_date("created_at")
+    return comments.withColumns({"comment_date": day, _MONTH: month_label(day)})
+
+
 def _routes(firsts: DataFrame, model: CategoryModel) -> DataFrame:
     """The recommendation for each first comment. One without a body loses its ``comment_id``."""
     has_body = F.col("first_comment").isNotNull()

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.operators.bounded import collect_small
 from desklens.sources.tables import Table
 
 
-def unseen(rows: DataFrame, key: str, table: Table) -> DataFrame:
+def unseen(rows: DataFrame, key: str, table: Table, kind: Column | None = None) -> DataFrame:
     """One row for each ``key`` that the table lacks.
 
     A copy lies in its original's partition, so only the keys of those partitions are read.
+    Rows that differ in ``kind`` are not copies of each other, even if they share a key.
     """
-    distinct = rows.dropDuplicates([key])
+    kinds = {} if kind is None else {"_kind": kind}
+    distinct = rows.withColumns(kinds).dropDuplicates([key, *kinds])
     if not table.exists():
-        return distinct
+        return distinct.drop(*kinds)
     stored = table.read()
     for column in table.state().partition_by:
         touched = collect_small(rows.select(column).distinct(), f"values of {column}")
         stored = stored.where(F.col(column).isin([value for (value,) in touched]))
     # Narrowing to the batch's keys first lets a small batch be the side that is broadcast.
     seen = stored.join(rows.select(key).distinct(), key, "semi")
-    return distinct.join(seen, key, "anti")
+    return distinct.join(seen.withColumns(kinds), [key, *kinds], "anti").drop(*kinds)

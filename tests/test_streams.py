@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from desklens.plans.ad_hoc import answer
 from desklens.sources.landing import Landing
+from desklens.sources.schemas import LANDED
 from desklens.sources.versions import VersionedFolder
 from desklens.streaming import comments, tickets
 from desklens.streaming.copies import unseen
@@ -85,6 +86,36 @@ def test_every_comment_is_either_stored_or_quarantined_with_a_reason(spark, mess
     assert {comment: row["reason"] for comment, row in outcomes.items()} == expected
 
 
+def test_a_batch_of_comments_is_read_once(spark, messy_dir, warehouse):
+    stream = comments.ingest_comments(Landing(spark, messy_dir), warehouse)
+    stream.awaitTermination()
+    read = sum(batch.numInputRows for batch in stream.recentProgress)
+    assert read == len(messy.tables()["ticket_comments"])
+
+
+@pytest.mark.parametrize("batches", [["good bad good bad", ""], ["bad", "good", "bad good"]])
+def test_a_good_and_a_bad_comment_with_one_id_are_both_kept(spark, tmp_path, warehouse, batches):
+    # Made up for the test: the bad time is deliberately unreadable.
+    times, kinds = {"good": "2024-05-01T09:00:00", "bad": "yesterday"}, set()
+    for batch in map(str.split, batches):
+        rows = [
+            {"comment_id": name, "ticket_id": "t", "body": kind, "created_at": times[kind]}
+            for kind in batch
+            for name in ("c", None)
+        ]
+        landing = Landing(spark, land(tmp_path, ticket_comments=rows))
+        comments.ingest_comments(landing, warehouse).awaitTermination()
+        kinds.update(batch)
+        stored = answer("SELECT comment_id, body FROM live.comments", warehouse).collect()
+        assert set(stored) == {(name, kind) for kind in kinds - {"bad"} for name in ("c", None)}
+    assert stored.count(("c", "good")) == 1
+    quarantine = warehouse.read("quality", comments.REJECTED_COMMENTS)
+    assert quarantine.columns == [*LANDED["ticket_comments"].names, "reason"]
+    rejected = quarantine.select("comment_id", "created_at", "reason").collect()
+    assert set(rejected) == {(name, "yesterday", "unreadable_time") for name in ("c", None)}
+    assert rejected.count(("c", "yesterday", "unreadable_time")) == 1
+
+
 def test_a_running_stream_corrects_a_past_day(spark, tmp_path, warehouse):
     def ticket(name, breached):
         return {"ticket_id": name, "created_at": "2024-05-01T09:00:00", "sla_breached": breached}
