@@ -14,6 +14,9 @@ from desklens.sources.schemas import LANDED
 # Of two versions of a ticket, the one that is greater by these is newer.
 VERSION_ORDER = ("updated_at", "update_id")
 
+# All that ``ticket_states`` needs of an update.
+STATE_INPUTS = ("ticket_id", *VERSION_ORDER, "op", "status", "priority", "agent_id", "is_escalated")
+
 
 def derived_sla_fields() -> dict[str, Column]:
     """Target, durations and breach flag of a staged ticket or update, by their column names."""

@@ -11,7 +11,7 @@ from desklens.functions.dates import month_label, utc_date
 from desklens.functions.numeric import flag_rate, rounded_mean
 from desklens.operators.marts import ticket_facts
 from desklens.operators.staging import stage
-from desklens.operators.ticket_changes import merge_ticket_states, ticket_states
+from desklens.operators.ticket_changes import STATE_INPUTS, merge_ticket_states, ticket_states
 from desklens.sources.landing import Landing
 from desklens.sources.warehouse import Warehouse
 from desklens.streaming.batches import kept, named_in
@@ -48,7 +48,8 @@ def track_ticket_state(
             seen.append(fresh.select("update_id", _MONTH), [_MONTH])
 
     dated = updates.withColumn(_MONTH, month_label(utc_date("updated_at")))
-    return start(TICKET_STATE, dated, write, warehouse, pace)
+    # Spark prunes no columns of a micro-batch, so unused ones would be parsed, shuffled and kept.
+    return start(TICKET_STATE, dated.select(*STATE_INPUTS, _MONTH), write, warehouse, pace)
 
 
 def monitor_sla(

@@ -165,6 +165,14 @@ def test_updates_to_one_ticket_leave_one_row_of_state(spark, tmp_path, warehouse
     assert state.select("last_update_id", "versions").collect() == [(79, 80)]
 
 
+def test_ticket_states_read_only_the_columns_they_need(spark, messy_dir, warehouse, capsys):
+    stream = tickets.track_ticket_state(Landing(spark, messy_dir), warehouse)
+    stream.awaitTermination()
+    stream.explain()
+    [read] = re.findall(r"FileScan parquet \[(.*?)\]", capsys.readouterr().out)
+    assert "update_id" in read and "created_at" not in read and "customer_id" not in read
+
+
 def test_only_an_earlier_comment_is_written_and_no_body_is_kept_as_state(
     spark, tmp_path, warehouse
 ):
